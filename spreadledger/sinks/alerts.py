@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import json
 import logging
+import sys
 import urllib.request
 from collections.abc import Callable, Iterable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 log = logging.getLogger("spreadledger.alerts")
@@ -44,6 +46,14 @@ def send_alerts(alerts: DataFrame, sender: Sender) -> None:
     alerts.select("response_id", "text").foreachPartition(lambda rows: deliver(rows, sender))
 
 
+class LoggingSender:
+    """Writes each message to the executor log and reports success; for dry runs and audits."""
+
+    def __call__(self, key: str, body: dict) -> bool:
+        log.info("alert %s: %s", key, body.get("text"))
+        return True
+
+
 class WebhookSender:
     """Posts ``body`` as JSON to a webhook URL given by the caller; no default endpoint exists."""
 
@@ -60,3 +70,8 @@ class WebhookSender:
         )
         with urllib.request.urlopen(request, timeout=self.timeout) as response:
             return response.status == 200
+
+
+# Delivery runs in executor Python workers; shipping this module by value means the workers need
+# only PySpark, not this package, on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
