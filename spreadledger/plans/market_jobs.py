@@ -78,3 +78,87 @@ def spread_submission_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spread_submission_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return submissions.invalid(submissions.assess_submissions(tables.spread_submissions(spark, tables_dir)))
+
+
+# Plain-SQL statements of the ticker jobs, over the landed ``ticker_responses`` table.
+TICKER_PRICING_CTES = r"""
+WITH parsed AS (
+  SELECT response_id, requested_book, received_at,
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS doc
+  FROM ticker_responses
+), fields AS (
+  SELECT response_id, requested_book, received_at,
+         CASE WHEN json_type(doc, '$.success') = 'BOOLEAN' THEN CAST(json_extract(doc, '$.success') AS BOOLEAN) END
+           AS success,
+         json_type(doc, '$.payload') = 'OBJECT' AS has_payload,
+         doc ->> '$.payload.book' AS book, doc ->> '$.payload.created_at' AS created_at,
+         doc ->> '$.payload.bid' AS bid, doc ->> '$.payload.ask' AS ask
+  FROM parsed
+), priced AS (
+  SELECT *, TRY_CAST(bid AS DOUBLE) AS bid_value, TRY_CAST(ask AS DOUBLE) AS ask_value,
+         coalesce(success, false) AND coalesce(has_payload, false) AND book IS NOT NULL
+         AND regexp_full_match(bid, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         AND regexp_full_match(ask, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         AND isfinite(TRY_CAST(bid AS DOUBLE)) AND isfinite(TRY_CAST(ask AS DOUBLE))
+         AND TRY_CAST(ask AS DOUBLE) <> 0
+         AND regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:?[0-9]{2})')
+         AND try_strptime(substr(created_at, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL AS accepted
+  FROM fields
+), spreads AS (
+  SELECT response_id, requested_book, created_at AS orderbook_timestamp, book, bid_value AS bid, ask_value AS ask,
+         (ask_value - bid_value) * 100 / ask_value AS spread
+  FROM priced WHERE accepted
+)
+"""
+
+UNWRAP_TICKER_RESPONSES_SQL = TICKER_PRICING_CTES + """
+SELECT response_id, book, created_at, bid, ask FROM fields WHERE coalesce(success, false) AND has_payload
+"""
+
+TICKER_SPREADS_SQL = TICKER_PRICING_CTES + """
+SELECT response_id, orderbook_timestamp, book, bid, ask, spread FROM spreads
+"""
+
+SPREAD_ALERTS_SQL = TICKER_PRICING_CTES + """
+SELECT response_id, orderbook_timestamp, book, bid, ask, spread FROM spreads WHERE spread > 0.1
+"""
+
+SPREAD_PARTITION_KEYS_SQL = TICKER_PRICING_CTES + """
+SELECT response_id, book, substr(orderbook_timestamp, 1, 4) AS year, substr(orderbook_timestamp, 6, 2) AS month,
+       substr(orderbook_timestamp, 9, 2) AS day, substr(orderbook_timestamp, 12, 2) AS hour,
+       'year=' || substr(orderbook_timestamp, 1, 4) || '/month=' || substr(orderbook_timestamp, 6, 2)
+       || '/day=' || substr(orderbook_timestamp, 9, 2) || '/hour=' || substr(orderbook_timestamp, 12, 2)
+       || '/book=' || book AS path
+FROM spreads
+"""
+
+PER_BOOK_THRESHOLD_ALERTS_SQL = TICKER_PRICING_CTES + """
+SELECT s.response_id, s.book, s.spread, coalesce(m.alert_threshold, 0.1) AS threshold
+FROM spreads s JOIN monitored_books m ON s.book = m.book
+WHERE m.active AND s.spread > coalesce(m.alert_threshold, 0.1)
+"""
+
+QUOTE_REJECT_SUMMARY_SQL = TICKER_PRICING_CTES + """
+SELECT requested_book, COUNT(*) AS responses, COUNT(*) FILTER (WHERE accepted) AS accepted,
+       COUNT(*) FILTER (WHERE NOT coalesce(accepted, false)) AS rejected
+FROM priced GROUP BY requested_book
+"""
+
+ALERT_COUNTS_BY_BOOK_DAY_SQL = TICKER_PRICING_CTES + """
+SELECT book, CAST(substr(orderbook_timestamp, 1, 10) AS DATE) AS quote_date, COUNT(*) AS quotes,
+       COUNT(*) FILTER (WHERE spread > 0.1) AS alerts, MAX(spread) AS max_spread
+FROM spreads GROUP BY 1, 2
+"""
+
+TICKER_SPREADS_DEDUPLICATED_SQL = TICKER_PRICING_CTES + """
+, ranked AS (
+  SELECT s.*, ROW_NUMBER() OVER (PARTITION BY s.book, s.orderbook_timestamp, s.bid, s.ask
+                                 ORDER BY p.received_at, s.response_id) AS rn
+  FROM spreads s JOIN priced p USING (response_id)
+)
+SELECT response_id, orderbook_timestamp, book, bid, ask, spread FROM ranked WHERE rn = 1
+"""
+
+TICKER_FEED_READ_SQL = TICKER_PRICING_CTES + """
+SELECT response_id, requested_book, received_at, success, book, created_at, bid, ask FROM fields
+"""

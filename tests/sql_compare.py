@@ -11,8 +11,10 @@ def _cell(value):
         if math.isnan(value):
             return ("nan",)
         return ("f", round(value, 6) if abs(value) < 1e12 else float(f"{value:.12g}"))
-    if isinstance(value, dt.datetime) and value.tzinfo is not None:
-        return ("t", value.astimezone(dt.timezone.utc).replace(tzinfo=None))
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return ("t", value)
     if isinstance(value, int) and not isinstance(value, bool):
         return ("f", float(value)) if abs(value) < 2**53 else ("i", value)
     return ("v", value)
