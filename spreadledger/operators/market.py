@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spreadledger.functions.clock import clock_date, clock_parts, has_quote_time_shape, quote_instant
 from spreadledger.functions.json_fields import json_levels, json_text
+from spreadledger.functions.once import computed_once
 from spreadledger.functions.prices import is_decimal_text, is_finite, parse_price, spread_percent
 from spreadledger.sources.feeds import envelope
 
@@ -22,11 +23,11 @@ SPREAD_COLUMNS = ["response_id", "orderbook_timestamp", "book", "bid", "ask", "s
 
 
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
-    """The label of the first failed check, or NULL when every check passes."""
-    reason = None
+    """The label of the first failed check, or NULL when every check passes; computed once per row."""
+    reason = F.lit(None).cast("string")
     for ok, label in reversed(checks):
-        reason = F.when(~ok, F.lit(label)).otherwise(reason if reason is not None else F.lit(None).cast("string"))
-    return reason
+        reason = F.when(~ok, F.lit(label)).otherwise(reason)
+    return computed_once(reason)
 
 
 def _price_ok(text: Column) -> Column:

@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadledger.functions.once import computed_once
 from spreadledger.functions.json_fields import is_object, json_boolean, json_levels, json_text, parse_body
 
 TICKER_FIELDS = ["book", "created_at", "bid", "ask"]
 
 
 def with_parsed_body(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("_doc", parse_body(F.col("body")))
+    """The raw rows with ``_doc``, the body parsed once per row (see ``computed_once``)."""
+    return raw.withColumn("_doc", computed_once(parse_body(F.col("body"))))
 
 
 def ticker_feed(raw: DataFrame) -> DataFrame:

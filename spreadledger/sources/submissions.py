@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadledger.functions.json_fields import is_object, is_string, json_text, json_type, parse_body
+from spreadledger.functions.json_fields import is_object, is_string, json_text, json_type
 from spreadledger.functions.prices import is_decimal_text
+from spreadledger.sources.feeds import with_parsed_body
 
 NUMBER_FIELDS = ["bid", "ask", "spread"]
 TEXT_FIELDS = ["orderbook_timestamp", "book"]
@@ -29,7 +30,7 @@ def _numeric(doc: Column, field: str) -> Column:
 def assess_submissions(raw: DataFrame) -> DataFrame:
     """Every submission with its typed fields and ``reject_reason`` (NULL when valid)."""
     doc = F.col("_doc")
-    parsed = raw.select("submission_id", "received_at", parse_body(F.col("body")).alias("_doc"))
+    parsed = with_parsed_body(raw).select("submission_id", "received_at", "_doc")
     checks = [(is_object(doc), "not a JSON object")]
     checks += [(is_string(doc, f"$.{f}"), f"bad {f}") for f in TEXT_FIELDS]
     checks += [(_numeric(doc, f), f"bad {f}") for f in NUMBER_FIELDS]
