@@ -1,8 +1,9 @@
 """Typed access to raw JSON bodies.
 
-Bodies are parsed once into a VARIANT with ``try_parse_json``, which yields NULL for anything that
-is not one complete JSON document (truncated text, trailing garbage, empty strings). Fields are then
-read by JSON path, with the JSON type checked where the type itself carries meaning.
+Bodies are parsed once into a VARIANT with ``try_parse_json``, which yields NULL for truncated or
+empty text. A body must also be exactly one JSON document: wrapped in brackets it has to read as an
+array of one element, which rejects text trailing after the document. Fields are then read by
+JSON path, with the JSON type checked where the type itself carries meaning.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 
 def parse_body(body: Column | str) -> Column:
-    return F.try_parse_json(body)
+    text = F.col(body) if isinstance(body, str) else body
+    one_document = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
+    return F.when(one_document, F.try_parse_json(text))
 
 
 def json_type(doc: Column, path: str = "$") -> Column:
