@@ -3,16 +3,14 @@
 The submissions are read as a stream up to what is available now. Valid records with a usable
 quote time are appended to the CSV archive and the others are set apart, each through a file sink
 with its own checkpoint, so a record is never flushed twice and a second flush with no new input
-writes nothing. The count of processed records is observed inside the queries, not recounted.
+writes nothing. The count of processed records is observed inside the queries, not recounted; a
+drained run makes few micro-batches, well within the progress reports a query keeps.
 """
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQueryListener
 
 from spreadledger.functions.clock import has_quote_time_shape
 from spreadledger.sinks.archive import archive_layout, archive_rows
@@ -20,33 +18,14 @@ from spreadledger.sources import submissions
 from spreadledger.streaming.monitor import DRAIN, Trigger, wait_all
 
 
-class ObservedCounts(StreamingQueryListener):
-    """Adds up an observed ``rows`` metric per query id across progress events."""
-
-    def __init__(self, metric: str):
-        self.metric = metric
-        self.totals: dict[str, int] = {}
-        self._lock = threading.Lock()
-
-    def onQueryStarted(self, event):
-        pass
-
-    def onQueryProgress(self, event):
-        row = event.progress.observedMetrics.get(self.metric)
+def observed_rows(query, metric: str) -> int:
+    """Sum of an observed ``rows`` metric over the progress reports of one run of a query."""
+    total = 0
+    for progress in query.recentProgress:
+        row = progress.observedMetrics.get(metric)
         if row is not None:
-            with self._lock:
-                key = str(event.progress.id)
-                self.totals[key] = self.totals.get(key, 0) + int(row["rows"])
-
-    def onQueryIdle(self, event):
-        pass
-
-    def onQueryTerminated(self, event):
-        pass
-
-    def total(self, query_ids) -> int:
-        with self._lock:
-            return sum(self.totals.get(str(q), 0) for q in query_ids)
+            total += int(row["rows"])
+    return total
 
 
 def flush_pending(
@@ -67,25 +46,20 @@ def flush_pending(
     ).repartition(*archive_layout())
     unusable = valid.where(~usable).select("submission_id", "orderbook_timestamp", "book", "bid", "ask", "spread")
 
-    listener = ObservedCounts(metric)
-    spark.streams.addListener(listener)
-    try:
-        archive_writer = (
-            to_archive.observe(metric, F.count(F.lit(1)).alias("rows"))
-            .writeStream.format("csv")
-            .option("header", True)
-            .option("path", archive)
-            .option("checkpointLocation", f"{checkpoint_root}/archive")
-            .partitionBy(*archive_layout())
-        )
-        apart_writer = (
-            unusable.observe(metric, F.count(F.lit(1)).alias("rows"))
-            .writeStream.format("parquet")
-            .option("path", set_apart)
-            .option("checkpointLocation", f"{checkpoint_root}/set_apart")
-        )
-        queries = [trigger.apply(archive_writer).start(), trigger.apply(apart_writer).start()]
-        wait_all(queries)
-        return listener.total([q.id for q in queries])
-    finally:
-        spark.streams.removeListener(listener)
+    archive_writer = (
+        to_archive.observe(metric, F.count(F.lit(1)).alias("rows"))
+        .writeStream.format("csv")
+        .option("header", True)
+        .option("path", archive)
+        .option("checkpointLocation", f"{checkpoint_root}/archive")
+        .partitionBy(*archive_layout())
+    )
+    apart_writer = (
+        unusable.observe(metric, F.count(F.lit(1)).alias("rows"))
+        .writeStream.format("parquet")
+        .option("path", set_apart)
+        .option("checkpointLocation", f"{checkpoint_root}/set_apart")
+    )
+    queries = [trigger.apply(archive_writer).start(), trigger.apply(apart_writer).start()]
+    wait_all(queries)
+    return sum(observed_rows(q, metric) for q in queries)
