@@ -3,7 +3,8 @@
 Snapshot files have a header line, but fields bind to the fixed schema by position, never by
 header name. Every field is read as text first and then cast, so the rules are explicit:
 
-- an unquoted empty field is NULL, while a quoted empty string stays an empty string;
+- an unquoted empty field is NULL, while a quoted empty string stays an empty string (in a
+  one-column file a NULL is a blank line, and is kept);
 - a timestamp written with an offset keeps its clock fields and drops the offset;
 - a value that does not fit its type fails the load of that file, at the row where it occurs.
 """
@@ -46,7 +47,17 @@ def load_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         .option("nullValue", UNUSED_NULL_MARKER)
         .csv(path)
     )
-    return text.select(*[_typed(f.name, f.dataType).alias(f.name) for f in schema.fields])
+    typed = text.select(*[_typed(f.name, f.dataType).alias(f.name) for f in schema.fields])
+    if len(schema.fields) == 1:
+        typed = typed.unionByName(_blank_lines_as_nulls(spark, path, schema))
+    return typed
+
+
+def _blank_lines_as_nulls(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """In a one-column file a NULL value is a blank line, which the CSV reader skips; count them back."""
+    (field,) = schema.fields
+    blank = spark.read.text(path).where(F.col("value") == F.lit(""))
+    return blank.select(F.lit(None).cast(field.dataType).alias(field.name))
 
 
 def load_snapshots(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
@@ -69,22 +80,20 @@ def stage_snapshots(spark: SparkSession, paths: dict[str, str], staging_dir: str
 
 
 def csv_datasets(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
-    """(dataset name, path) for each CSV file or folder of part files directly inside ``folder``.
+    """(dataset name, path) for each ``<name>.csv`` file or folder of part files inside ``folder``.
 
     Only file paths are listed (the binary-file source prunes the content column), so this reads
     no data; the list holds one entry per dataset.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path")
-    )
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path")
     root = urlparse(folder.rstrip("/")).path
     rest = F.split(F.col("path"), re.escape(root + "/"), 2).getItem(1)
     entry = F.split(rest, "/").getItem(0)
-    datasets = files.select(F.regexp_replace(entry, r"\.csv$", "").alias("dataset"), entry.alias("entry")).distinct()
+    datasets = (
+        files.select(F.regexp_replace(entry, r"\.csv$", "").alias("dataset"), entry.alias("entry"))
+        .where(F.col("entry").endswith(".csv"))
+        .distinct()
+    )
     return sorted((r["dataset"], f"{folder.rstrip('/')}/{r['entry']}") for r in datasets.collect())
 
 
