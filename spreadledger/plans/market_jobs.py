@@ -162,3 +162,8 @@ SELECT response_id, orderbook_timestamp, book, bid, ask, spread FROM ranked WHER
 TICKER_FEED_READ_SQL = TICKER_PRICING_CTES + """
 SELECT response_id, requested_book, received_at, success, book, created_at, bid, ask FROM fields
 """
+
+
+def order_book_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-book responses that yield no spread, with the first failed condition as the reason."""
+    return market.rejected(market.assess_order_books(tables.order_book_responses(spark, tables_dir)))
