@@ -85,7 +85,8 @@ def refresh_model(spark: SparkSession, snapshots: dict[str, DataFrame], model_ro
     run_id = uuid.uuid4().hex
     run = model_store.run_path(model_root, run_id)
     counts = {}
-    for name, df in build_model(snapshots).items():
+    built = build_model(snapshots)
+    for name, df in built.items():
         seen = Observation()
         observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
         if "event_date" in df.columns:
@@ -93,9 +94,8 @@ def refresh_model(spark: SparkSession, snapshots: dict[str, DataFrame], model_ro
         else:
             model_store.write_dimension(observed, f"{run}/{name}")
         counts[name] = int(seen.get["rows"])
-    user_dim = spark.read.parquet(f"{run}/user")
-    facts = {t: spark.read.parquet(f"{run}/{t}") for t in ("deposit", "withdrawal", "event")}
-    audits.orphan_key_audit(user_dim, facts).write.parquet(f"{run}/_audit_orphans")
+    facts = {t: built[t] for t in ("deposit", "withdrawal", "event")}
+    audits.orphan_key_audit(built["user"], facts).write.parquet(f"{run}/_audit_orphans")
     model_store.publish(spark, model_root, run_id)
     return run_id, counts
 
