@@ -32,8 +32,9 @@ def is_string(doc: Column, path: str) -> Column:
 
 
 def json_boolean(doc: Column, path: str) -> Column:
-    """The value at ``path`` when it is a JSON boolean, otherwise NULL."""
-    return F.when(json_type(doc, path) == F.lit("BOOLEAN"), F.try_variant_get(doc, path, "boolean"))
+    """The value at ``path`` when it is a JSON boolean, otherwise NULL (the string "true" is not one)."""
+    text = F.to_json(F.variant_get(doc, path, "variant"))
+    return F.when(text == F.lit("true"), F.lit(True)).when(text == F.lit("false"), F.lit(False))
 
 
 def json_text(doc: Column, path: str) -> Column:

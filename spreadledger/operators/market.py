@@ -14,7 +14,7 @@ from spreadledger.functions.clock import clock_date, clock_parts, has_quote_time
 from spreadledger.functions.json_fields import json_levels, json_text
 from spreadledger.functions.once import computed_once
 from spreadledger.functions.prices import is_decimal_text, is_finite, parse_price, spread_percent
-from spreadledger.sources.feeds import envelope
+from spreadledger.sources.feeds import envelope, envelope_for_pricing
 
 DEFAULT_THRESHOLD = 0.1  # percent: 0.1 means a spread of 0.1% of the ask
 DEFAULT_BOOKS = ("btc_mxn", "usd_mxn")
@@ -51,7 +51,7 @@ def assess_ticker_responses(raw: DataFrame) -> DataFrame:
     reject_reason.
     """
     doc = F.col("_doc")
-    quotes = envelope(raw).select(
+    quotes = envelope_for_pricing(raw, "book").select(
         "response_id",
         "requested_book",
         "received_at",
@@ -115,7 +115,7 @@ def assess_order_books(raw: DataFrame) -> DataFrame:
     comparison would rank 10.5 below 9.5). All work is per row, over the level arrays.
     """
     doc = F.col("_doc")
-    books = envelope(raw).select(
+    books = envelope_for_pricing(raw, "asks").select(
         "response_id",
         "requested_book",
         "received_at",

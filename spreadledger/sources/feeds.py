@@ -59,3 +59,18 @@ def envelope(raw: DataFrame) -> DataFrame:
         json_boolean(doc, "$.success").alias("success"),
         is_object(doc, "$.payload").alias("_has_payload"),
     )
+
+
+def envelope_for_pricing(raw: DataFrame, first_field: str) -> DataFrame:
+    """As ``envelope``, but the payload's type is only inspected when ``first_field`` is missing.
+
+    Pricing needs every payload field, and an absent or non-object payload leaves them all NULL,
+    so for the usual well-formed response the type check is skipped.
+    """
+    doc = F.col("_doc")
+    present = F.variant_get(doc, f"$.payload.{first_field}", "variant").isNotNull()
+    return with_parsed_body(raw).select(
+        "*",
+        json_boolean(doc, "$.success").alias("success"),
+        (present | is_object(doc, "$.payload")).alias("_has_payload"),
+    )
