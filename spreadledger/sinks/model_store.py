@@ -13,16 +13,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spreadledger.sinks.layout import DEFAULT_ROWS_PER_FILE, cluster_for_write
+
 PUBLISHED = "_published"
 
 
-def write_fact(df: DataFrame, path: str) -> None:
-    """Write a fact partitioned by ``event_date``.
+def write_fact(df: DataFrame, path: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> None:
+    """Write a fact partitioned by ``event_date``, each day in files of about ``rows_per_file`` rows.
 
-    The rebalance hint lets adaptive execution split a busy day into several tasks and merge quiet
-    days, so campaign days do not become one huge file and quiet days many tiny ones.
+    Campaign days become several files written by several tasks, quiet days one file each.
     """
-    df.hint("rebalance", "event_date").write.mode("errorifexists").partitionBy("event_date").parquet(path)
+    clustered = cluster_for_write(df, ["event_date"], rows_per_file)
+    clustered.write.mode("errorifexists").partitionBy("event_date").parquet(path)
 
 
 def write_dimension(df: DataFrame, path: str) -> None:
