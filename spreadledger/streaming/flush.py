@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spreadledger.functions.clock import has_quote_time_shape
 from spreadledger.sinks.archive import archive_layout, archive_rows
 from spreadledger.sources import submissions
-from spreadledger.streaming.monitor import DRAIN, Trigger, wait_all
+from spreadledger.streaming.monitor import DRAIN, Trigger, shuffle_partitions, wait_all
 
 
 def observed_rows(query, metric: str) -> int:
@@ -43,7 +43,7 @@ def flush_pending(
     metric = "flushed"
     to_archive = archive_rows(
         valid.where(usable).select("orderbook_timestamp", "book", "bid", "ask", "spread")
-    ).repartition(*archive_layout())
+    ).repartition(shuffle_partitions(posted), *archive_layout())
     unusable = valid.where(~usable).select("submission_id", "orderbook_timestamp", "book", "bid", "ask", "spread")
 
     archive_writer = (

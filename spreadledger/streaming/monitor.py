@@ -54,6 +54,10 @@ class Trigger:
 DRAIN = Trigger(available_now=True)
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def assessed_quotes(responses: DataFrame, books=None) -> DataFrame:
     """Every response (of the configured books, when given) with its spread or reject reason."""
     rows = responses if books is None else market.for_books(responses, books)
@@ -79,11 +83,13 @@ def start_spread_archive(assessed: DataFrame, archive: str, checkpoint: str,
                          by_book: bool = True) -> StreamingQuery:
     """Accepted spreads appended to the CSV archive, with a header in every file.
 
-    Each micro-batch is hash-partitioned on the folder keys, so a folder gets one new file per
-    batch rather than one per input task.
+    Each micro-batch is hash-partitioned on the folder keys into the session's shuffle partition
+    count, so a folder gets one new file per batch rather than one per input task. The count is
+    explicit: a repartition by columns alone is dropped from a streaming write plan.
     """
     layout = archive_layout(grain, by_book)
-    rows = archive_rows(_accepted(assessed).select(*market.SPREAD_COLUMNS), grain, by_book).repartition(*layout)
+    rows = archive_rows(_accepted(assessed).select(*market.SPREAD_COLUMNS), grain, by_book)
+    rows = rows.repartition(shuffle_partitions(assessed), *layout)
     writer = (
         rows.writeStream.format("csv")
         .option("header", True)
