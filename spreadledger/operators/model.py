@@ -115,16 +115,19 @@ def with_dense_ids(
     rest: list[str],
     id_column: str = "id",
     block_bits: int = 20,
+    hot_rows: int = 1_000_000,
 ) -> DataFrame:
     """Number rows densely from 1 in the order (leading, ts, source_id, *rest), NULLs last.
 
     The ids are a global rank, computed without a single-partition sort. Rows fall into buckets that
     follow the order: one per (leading, second of ``ts``), and for rows without a time one per
-    block of 2**block_bits source ids. Bucket sizes come from one aggregate; a running sum over days
-    (a few thousand rows) and, per day, over its seconds gives each bucket's offset. Each row's id is
-    its bucket's offset plus its row number inside the bucket, a window partitioned by bucket, so
-    the largest unit of work is one second of one table. Rows that tie on every column are
-    interchangeable; the output is the same on every run and under any partitioning.
+    block of 2**block_bits source ids. A bucket holding more than ``hot_rows`` rows (a burst of
+    events in one second, or many rows sharing one time) is split further by exact time and source
+    id block, which still follows the order. Bucket sizes come from aggregates; a running sum over
+    days (a few thousand rows) and, per day, over its buckets gives each bucket's offset. Each row's
+    id is its bucket's offset plus its row number inside the bucket, a window partitioned by bucket.
+    Rows that tie on every column are interchangeable; the output is the same on every run and
+    under any partitioning.
     """
     order = [F.col(c).asc_nulls_last() for c in [*leading, ts, source_id, *rest]]
     time = F.col(ts)
@@ -137,22 +140,36 @@ def with_dense_ids(
         .alias("_block"),
     )
     day_key = [*leading, "_day"]
-    bucket_key = [*day_key, "_second", "_block"]
-    sizes = keyed.groupBy(*bucket_key).agg(F.count(F.lit(1)).alias("_rows"))
+    coarse_key = [*day_key, "_second", "_block"]
+    hot = (
+        keyed.groupBy(*coarse_key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > F.lit(hot_rows))
+        .select(*coarse_key, F.lit(True).alias("_hot"))
+    )
+    split = F.coalesce(F.col("_hot"), F.lit(False))
+    fine = keyed.join(hot, coarse_key, "left").select(
+        *keyed.columns,
+        F.when(split, F.coalesce(time, F.lit(FAR_SECOND).cast("timestamp_ntz"))).otherwise(F.col("_second")).alias("_time"),
+        F.when(split, F.coalesce(F.shiftright(F.col(source_id), block_bits), F.lit(LAST_BLOCK)))
+        .otherwise(F.lit(0).cast("long"))
+        .alias("_id_block"),
+    )
+    fine_key = ["_second", "_block", "_time", "_id_block"]
+    bucket_key = [*day_key, *fine_key]
+    sizes = fine.groupBy(*bucket_key).agg(F.count(F.lit(1)).alias("_rows"))
     day_sizes = sizes.groupBy(*day_key).agg(F.sum("_rows").alias("_day_rows"))
     every_day = Window.orderBy(*day_key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     day_offsets = day_sizes.select(*day_key, (F.sum("_day_rows").over(every_day) - F.col("_day_rows")).alias("_day_offset"))
-    within_day = (
-        Window.partitionBy(*day_key).orderBy("_second", "_block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    within_day = Window.partitionBy(*day_key).orderBy(*fine_key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = sizes.select(*bucket_key, (F.sum("_rows").over(within_day) - F.col("_rows")).alias("_offset")).join(
         day_offsets, day_key
     )
     in_bucket = Window.partitionBy(*bucket_key).orderBy(*order)
     return (
-        keyed.join(offsets, bucket_key)
+        fine.join(offsets, bucket_key)
         .withColumn(id_column, F.col("_day_offset") + F.col("_offset") + F.row_number().over(in_bucket))
-        .drop("_day", "_second", "_block", "_day_offset", "_offset")
+        .drop(*bucket_key[len(leading):], "_day_offset", "_offset")
     )
 
 

@@ -101,3 +101,11 @@ def test_refresh_publishes_and_a_failed_run_keeps_the_previous_model(spark, scra
     capsys.readouterr()
     day.explain()
     assert "PartitionFilters: [isnotnull(event_date" in capsys.readouterr().out
+
+
+def test_hot_buckets_are_split_and_ids_stay_the_same(spark):
+    deposits = spark.read.parquet(f"{data_dir()}/odd/deposits.parquet").withColumn("_table", F.lit(0))
+    columns = ["user_id", "amount", "currency", "tx_status"]
+    usual = model.with_dense_ids(deposits, ["_table"], "event_timestamp", "id", columns)
+    split = model.with_dense_ids(deposits, ["_table"], "event_timestamp", "id", columns, hot_rows=1, block_bits=2)
+    assert usual.exceptAll(split).count() == 0 and usual.count() == deposits.count()
