@@ -167,3 +167,61 @@ SELECT response_id, requested_book, received_at, success, book, created_at, bid,
 def order_book_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order-book responses that yield no spread, with the first failed condition as the reason."""
     return market.rejected(market.assess_order_books(tables.order_book_responses(spark, tables_dir)))
+
+
+ORDER_BOOK_SPREADS_SQL = r"""
+WITH parsed AS (
+  SELECT response_id, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS doc
+  FROM order_book_responses
+), fields AS (
+  SELECT response_id,
+         coalesce(json_type(doc, '$.success') = 'BOOLEAN' AND CAST(json_extract(doc, '$.success') AS BOOLEAN), false)
+           AS ok,
+         doc ->> '$.payload.updated_at' AS orderbook_timestamp,
+         CASE WHEN json_type(doc, '$.payload.asks') = 'ARRAY' THEN CAST(json_extract(doc, '$.payload.asks') AS JSON[]) END
+           AS asks,
+         CASE WHEN json_type(doc, '$.payload.bids') = 'ARRAY' THEN CAST(json_extract(doc, '$.payload.bids') AS JSON[]) END
+           AS bids
+  FROM parsed
+), levels AS (
+  SELECT *, list_transform(asks, lambda x: x ->> '$.price') AS ask_text, list_transform(bids, lambda x: x ->> '$.price') AS bid_text,
+         asks[1] ->> '$.book' AS book
+  FROM fields
+), priced AS (
+  SELECT *, list_min(list_transform(ask_text, lambda x: TRY_CAST(x AS DOUBLE))) AS ask,
+         list_max(list_transform(bid_text, lambda x: TRY_CAST(x AS DOUBLE))) AS bid
+  FROM levels
+  WHERE ok AND len(ask_text) > 0 AND len(bid_text) > 0
+    AND list_bool_and(list_transform(ask_text, lambda x: coalesce(
+          regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(x AS DOUBLE)), false)))
+    AND list_bool_and(list_transform(bid_text, lambda x: coalesce(
+          regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(x AS DOUBLE)), false)))
+)
+SELECT response_id, orderbook_timestamp, book, bid, ask, (ask - bid) * 100 / ask AS spread
+FROM priced
+WHERE ask <> 0 AND book IS NOT NULL
+  AND regexp_full_match(orderbook_timestamp,
+        '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:?[0-9]{2})')
+  AND try_strptime(substr(orderbook_timestamp, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+"""
+
+
+SPREAD_SUBMISSION_INGEST_SQL = r"""
+WITH parsed AS (
+  SELECT submission_id, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS doc
+  FROM spread_submissions
+), typed AS (
+  SELECT submission_id, doc,
+         json_type(doc, '$.orderbook_timestamp') = 'VARCHAR' AND json_type(doc, '$.book') = 'VARCHAR' AS texts_ok,
+         list_bool_and(list_transform(['$.bid', '$.ask', '$.spread'], lambda p: coalesce(
+           json_type(doc, p) IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+           OR (json_type(doc, p) = 'VARCHAR'
+               AND regexp_full_match(doc ->> p, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')),
+           false))) AS numbers_ok
+  FROM parsed WHERE doc IS NOT NULL
+)
+SELECT submission_id, doc ->> '$.orderbook_timestamp' AS orderbook_timestamp, doc ->> '$.book' AS book,
+       TRY_CAST(doc ->> '$.bid' AS DOUBLE) AS bid, TRY_CAST(doc ->> '$.ask' AS DOUBLE) AS ask,
+       TRY_CAST(doc ->> '$.spread' AS DOUBLE) AS spread
+FROM typed WHERE coalesce(texts_ok, false) AND numbers_ok
+"""
