@@ -18,7 +18,8 @@ def midnight(day: str | dt.date) -> dt.datetime:
 
 
 def ntz(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    """A TIMESTAMP_NTZ literal built from text, so neither the session nor the process time zone applies."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def on_day(df: DataFrame, day: str | dt.date, ts: str = "event_timestamp") -> Column:

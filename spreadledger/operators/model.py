@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadledger.functions.days import calendar_date
+from spreadledger.functions.days import calendar_date, ntz
 
 TRANSACTION_COLUMNS = ["event_timestamp", "user_id", "amount", "currency_code", "tx_status_code", "type"]
 EVENT_COLUMNS = ["event_timestamp", "user_id", "event_name"]
@@ -134,7 +134,7 @@ def with_dense_ids(
     keyed = df.select(
         "*",
         F.coalesce(F.to_date(time), F.lit(FAR_DATE)).alias("_day"),
-        F.coalesce(F.date_trunc("second", time), F.lit(FAR_SECOND).cast("timestamp_ntz")).alias("_second"),
+        F.coalesce(F.date_trunc("second", time), ntz(FAR_SECOND)).alias("_second"),
         F.when(time.isNull(), F.coalesce(F.shiftright(F.col(source_id), block_bits), F.lit(LAST_BLOCK)))
         .otherwise(F.lit(0).cast("long"))
         .alias("_block"),
@@ -150,7 +150,7 @@ def with_dense_ids(
     split = F.coalesce(F.col("_hot"), F.lit(False))
     fine = keyed.join(hot, coarse_key, "left").select(
         *keyed.columns,
-        F.when(split, F.coalesce(time, F.lit(FAR_SECOND).cast("timestamp_ntz"))).otherwise(F.col("_second")).alias("_time"),
+        F.when(split, F.coalesce(time, ntz(FAR_SECOND))).otherwise(F.col("_second")).alias("_time"),
         F.when(split, F.coalesce(F.shiftright(F.col(source_id), block_bits), F.lit(LAST_BLOCK)))
         .otherwise(F.lit(0).cast("long"))
         .alias("_id_block"),

@@ -32,7 +32,7 @@ def active_users_on_day(deposits: DataFrame, withdrawals: DataFrame, day: str |
 def users_without_deposit(users_dim: DataFrame, deposits: DataFrame, null_aware: bool = True) -> DataFrame:
     """Known users who never deposited.
 
-    With ``null_aware`` (the reference's ``NOT IN`` semantics) one deposit without a user empties
+    With ``null_aware`` (the semantics of SQL's ``NOT IN``) one deposit without a user empties
     the result, since that user cannot be ruled out. The depositor side is reduced to distinct ids
     before the anti join, so a busy account contributes one row per map task, not all its deposits.
     """
