@@ -177,3 +177,22 @@ def test_submissions_pass_the_spread_through(spark):
     assert set(valid) == {1, 2, 8}
     assert invalid == {3, 4, 5, 6, 7}
     assert valid[1].spread == 0.0002 and valid[2].spread == 1.10
+
+
+def test_spreads_equal_python_arithmetic_on_random_prices(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    prices = st.decimals(min_value="0.00000001", max_value="10000000", places=8, allow_nan=False, allow_infinity=False)
+    bodies = []
+
+    @settings(max_examples=200, database=None, derandomize=True)
+    @given(prices, prices)
+    def collect(bid, ask):
+        bodies.append((str(bid), str(ask)))
+
+    collect()
+    rows = priced(spark, [ticker(bid=b, ask=a) for b, a in bodies])
+    for i, (b, a) in enumerate(bodies, start=1):
+        bid, ask = float(b), float(a)
+        assert rows[i].spread == (ask - bid) * 100 / ask
