@@ -82,6 +82,7 @@ def refresh_model(spark: SparkSession, snapshots: dict[str, DataFrame], model_ro
     failures = validation_failures(snapshots)
     if failures:
         raise ModelValidationError("; ".join(failures))
+    workspace.shared_root(spark)  # the id assignment is checkpointed there
     run_id = uuid.uuid4().hex
     run = model_store.run_path(model_root, run_id)
     counts = {}
