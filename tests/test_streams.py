@@ -157,3 +157,30 @@ def test_deduplicated_stream_equals_batch(spark, tables_root):
     streamed = monitor_jobs.ticker_spreads_deduplicated_stream(spark, sf)
     batch = market_jobs.ticker_spreads_deduplicated(spark, sf)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_monitor_run_equals_batch_pricing_with_alert_flags(spark, tables_root, scratch):
+    sf = f"{tables_root}/sf0.01"
+    result = monitor_jobs.spread_monitor_run(spark, sf, sender=RecordingSender(scratch), run=f"{scratch}/run")
+    books = market.DEFAULT_BOOKS
+    batch = market.ticker_spreads(market.for_books(tables.ticker_responses(spark, sf), books)).withColumn(
+        "alerted", F.col("spread") > F.lit(0.1)
+    )
+    assert result.exceptAll(batch).count() == 0 and batch.exceptAll(result).count() == 0
+    archived = archive.read_archive(spark, f"{scratch}/run/archive")
+    assert archived.count() == batch.count()
+
+
+def test_flush_counts_every_valid_submission_once(spark, tables_root):
+    sf = f"{tables_root}/sf0.01"
+    processed = monitor_jobs.pending_spread_flush(spark, sf).first()[0]
+    assert processed == market_jobs.spread_submission_ingest(spark, sf).count()
+
+
+def test_compaction_keeps_every_row(spark, tables_root, scratch):
+    sf = f"{tables_root}/sf0.01"
+    hourly = monitor_jobs._archive_all_quotes(spark, sf, scratch)
+    archive.compact_archive(spark, hourly, f"{scratch}/daily")
+    daily = archive.read_archive(spark, f"{scratch}/daily", grain="day")
+    source = archive.read_archive(spark, hourly).drop("hour")
+    assert daily.exceptAll(source).count() == 0 and source.exceptAll(daily).count() == 0
