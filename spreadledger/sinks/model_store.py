@@ -8,14 +8,12 @@ snapshot disappear with the old run instead of lingering as with a dynamic parti
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spreadledger.sinks.layout import DEFAULT_ROWS_PER_FILE, cluster_for_write
+from spreadledger.sinks.publish import current_run, publish, run_path
 
-PUBLISHED = "_published"
+__all__ = ["current_run", "publish", "read_model_table", "run_path", "write_dimension", "write_fact"]
 
 
 def write_fact(df: DataFrame, path: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> None:
@@ -31,28 +29,6 @@ def write_dimension(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def publish(spark: SparkSession, model_root: str, run_id: str) -> None:
-    """Make ``run_id`` the current model with one appended commit record."""
-    record = spark.range(1).select(
-        F.lit(run_id).alias("run_id"),
-        F.lit(dt.datetime.now(dt.timezone.utc).isoformat()).alias("published_at"),
-    )
-    record.coalesce(1).write.mode("append").json(f"{model_root}/{PUBLISHED}")
-
-
-def current_run(spark: SparkSession, model_root: str) -> str:
-    """The run id of the newest commit record; one small aggregate over the commit log."""
-    log = spark.read.schema("run_id string, published_at string").json(f"{model_root}/{PUBLISHED}")
-    latest = log.agg(F.max_by("run_id", "published_at").alias("run_id")).first()
-    if latest is None or latest["run_id"] is None:
-        raise FileNotFoundError(f"No published model under {model_root}")
-    return latest["run_id"]
-
-
-def run_path(model_root: str, run_id: str) -> str:
-    return f"{model_root}/runs/{run_id}"
-
-
 def read_model_table(spark: SparkSession, model_root: str, table: str, run_id: str | None = None) -> DataFrame:
     run = run_id or current_run(spark, model_root)
     return spark.read.parquet(f"{run_path(model_root, run)}/{table}")

@@ -66,7 +66,7 @@ def load_snapshots(spark: SparkSession, paths: dict[str, str]) -> dict[str, Data
 
 
 def stage_snapshots(spark: SparkSession, paths: dict[str, str], staging_dir: str) -> DataFrame:
-    """Load the snapshot files and write them as typed Parquet staging tables.
+    """Load the snapshot files and write them as typed Parquet staging tables in a new folder.
 
     Returns one row per snapshot with the rows loaded, observed while writing. A file with a bad
     value fails its own write and raises before its table is reported.
@@ -74,7 +74,7 @@ def stage_snapshots(spark: SparkSession, paths: dict[str, str], staging_dir: str
     counts = []
     for name, df in load_snapshots(spark, paths).items():
         seen = Observation()
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{staging_dir}/{name}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(f"{staging_dir}/{name}")
         counts.append((name, int(seen.get["rows"])))
     return spark.createDataFrame(counts, "snapshot string, row_count bigint")
 

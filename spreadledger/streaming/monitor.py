@@ -13,10 +13,14 @@ Queries:
   sender and logged per batch; it does not wait for the archive.
 - ``start_reject_stream``: rejected responses with their reason, kept apart.
 - ``start_spread_stats``: hourly statistics per book, a stateful aggregate without a watermark so
-  late quotes still count; its state is one row per book and hour.
+  late quotes still count; its state is one row per book and hour, and each batch appends the
+  hours it changed to a log that ``read_spread_stats`` resolves.
 - ``start_first_received``: repeated polls of a quote reduced to the first received; its state is
   one row per distinct quote.
 
+Outputs are only ever appended: files sinks commit exactly once, and the logs written from
+``foreachBatch`` are keyed by batch id so that readers drop a replayed batch's repeats.
+
 The archive and the stats are stateless or keyed by small keys; nothing in these queries collects
 data on the driver.
 """
@@ -109,10 +113,10 @@ def start_reject_stream(assessed: DataFrame, out: str, checkpoint: str, trigger:
 
 
 class _AlertBatch:
-    """Sends one micro-batch of alerts from the executors and logs it under its batch id.
+    """Sends one micro-batch of alerts from the executors and appends it to the log under its batch id.
 
-    The log write overwrites the batch's own folder, so a replayed batch replaces its log instead
-    of adding to it; the messages of a replayed batch may be sent again, under the same keys.
+    A replayed batch appends its rows again and may send its messages again, under the same keys;
+    readers of the log keep one row per response.
     """
 
     def __init__(self, sender: Sender, log_dir: str):
@@ -124,7 +128,7 @@ class _AlertBatch:
         batch.persist()
         try:
             batch.select("response_id", "text").foreachPartition(lambda rows: deliver(rows, sender))
-            batch.write.mode("overwrite").parquet(f"{self.log_dir}/batch={batch_id}")
+            batch.write.mode("append").parquet(f"{self.log_dir}/batch={batch_id}")
         finally:
             batch.unpersist()
 
@@ -138,38 +142,43 @@ def start_alert_stream(assessed: DataFrame, sender: Sender, log_dir: str, checkp
 
 
 def read_alert_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    return spark.read.parquet(log_dir).select("response_id", "text")
+    """One row per alerted response; a replayed batch's second copy of a row is dropped."""
+    return spark.read.parquet(log_dir).select("response_id", "text").dropDuplicates(["response_id"])
+
 
+class _AppendBatch:
+    """Appends each micro-batch's changed rows to its own folder under ``log_dir``.
 
-class _Overwrite:
-    """Replaces ``out`` with the complete result of each micro-batch."""
+    Nothing is ever overwritten or removed; a replayed batch only repeats rows of its own batch id.
+    """
 
-    def __init__(self, out: str):
-        self.out = out
+    def __init__(self, log_dir: str):
+        self.log_dir = log_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(self.out)
+        batch.write.mode("append").parquet(f"{self.log_dir}/batch={batch_id}")
 
 
-def start_spread_stats(assessed: DataFrame, out: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
-    """Hourly spread statistics per book, kept complete; late quotes update their own hour."""
+def start_spread_stats(assessed: DataFrame, log_dir: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
+    """Hourly spread statistics per book; each batch logs the hours it changed, late quotes included."""
     stats = market.spread_stats_by_book_hour(_accepted(assessed).select(*market.SPREAD_COLUMNS))
     writer = (
-        stats.writeStream.outputMode("complete")
-        .foreachBatch(_Overwrite(out))
+        stats.writeStream.outputMode("update")
+        .foreachBatch(_AppendBatch(log_dir))
         .option("checkpointLocation", checkpoint)
     )
     return trigger.apply(writer).start()
 
 
-class _AppendBatch:
-    """Writes each micro-batch's changed rows to its own folder under ``log_dir``; replays overwrite."""
-
-    def __init__(self, log_dir: str):
-        self.log_dir = log_dir
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.log_dir}/batch={batch_id}")
+def read_spread_stats(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The current statistics: for each book and hour, the row of the latest batch that changed it."""
+    log = spark.read.parquet(log_dir)
+    latest = F.max_by(F.struct("window_end", "quotes", "min_spread", "max_spread", "avg_spread"), "batch")
+    return (
+        log.groupBy("book", "window_start")
+        .agg(latest.alias("_s"))
+        .select("book", "window_start", "_s.window_end", "_s.quotes", "_s.min_spread", "_s.max_spread", "_s.avg_spread")
+    )
 
 
 def start_first_received(assessed: DataFrame, log_dir: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:

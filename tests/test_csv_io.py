@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from spreadledger import schemas
-from spreadledger.sinks.report_csv import export_report
+from spreadledger.sinks.report_csv import current_reports, export_report, export_reports
 from spreadledger.sources import snapshots_csv
 
 T = dt.datetime
@@ -25,7 +25,7 @@ def write_text(path: str, text: str) -> str:
 
 
 def test_fields_bind_by_position_and_keep_odd_values(spark, scratch):
-    # The header names are deliberately wrong: fields bind by position.
+    # Made-up rows for the test; the header names are deliberately wrong, since fields bind by position.
     path = write_text(
         f"{scratch}/deposits.csv",
         "a,b,c,d,e,f\n"
@@ -81,8 +81,17 @@ def test_export_keeps_header_nulls_and_microseconds(spark, scratch):
     export_report(stamps, f"{scratch}/stamps")
     assert _lines(f"{scratch}/stamps") == ["user_id,last_login", "a,2020-08-21 00:00:00.000001"]
 
-    export_report(stamps, f"{scratch}/stamps")
-    assert len(_lines(f"{scratch}/stamps")) == 2
+
+def test_each_export_run_replaces_the_current_set(spark, scratch):
+    first = spark.createDataFrame([("a", 1)], "user_id string, login_count bigint").coalesce(1)
+    second = spark.createDataFrame([("b", 2), ("c", 3)], "user_id string, login_count bigint").coalesce(1)
+    assert export_reports({"query5": first}, f"{scratch}/out") == {"query5": 1}
+    earlier = current_reports(spark, f"{scratch}/out")
+    assert export_reports({"query5": second}, f"{scratch}/out") == {"query5": 2}
+    now = current_reports(spark, f"{scratch}/out")
+    assert now != earlier
+    assert _lines(f"{now}/query5") == ["user_id,login_count", "b,2", "c,3"]
+    assert _lines(f"{earlier}/query5") == ["user_id,login_count", "a,1"]
 
 
 def test_profile_infers_types_per_dataset(spark, scratch):

@@ -111,6 +111,7 @@ def test_archive_stream_layout_and_hour_read(spark, tables_root, scratch):
 
 
 def test_flush_counts_once(spark, scratch):
+    # Made-up submissions for the test, including a deliberately truncated body.
     rows = pd.DataFrame(
         {
             "submission_id": [1, 2, 3, 4],
