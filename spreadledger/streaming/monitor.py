@@ -18,7 +18,7 @@ Queries:
 - ``start_first_received``: repeated polls of a quote reduced to the first received; its state is
   one row per distinct quote.
 
-Outputs are only ever appended: files sinks commit exactly once, and the logs written from
+Outputs are only ever appended: file sinks commit exactly once, and the logs written from
 ``foreachBatch`` are keyed by batch id so that readers drop a replayed batch's repeats.
 
 The archive and the stats are stateless or keyed by small keys; nothing in these queries collects
