@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadledger.functions.days import between_midnights, on_day, up_to_day_end
@@ -21,6 +21,20 @@ DEFAULT_CURRENCY = "mxn"
 DEFAULT_MORE_THAN = 5
 
 
+def amount_sum(decimal_scale: int | None = None) -> Column:
+    """Sum of ``amount``, skipping NULLs; NULL when there is none.
+
+    A sum of doubles depends on the order rows are added in, so its last bits can change with
+    the partitioning. With ``decimal_scale`` the amounts are added as exact decimals with that many
+    fraction digits and the total converted back, which makes it repeatable; choose a scale fine
+    enough for the smallest amounts, since finer digits are rounded away.
+    """
+    if decimal_scale is None:
+        return F.sum("amount")
+    exact = F.sum(F.col("amount").cast(f"decimal(38,{decimal_scale})"))
+    return exact.cast("double")
+
+
 def active_users_on_day(deposits: DataFrame, withdrawals: DataFrame, day: str | dt.date = DEFAULT_DAY) -> DataFrame:
     """Distinct users with a deposit or a withdrawal that day; logins do not count."""
     users = deposits.where(on_day(deposits, day)).select("user_id").unionByName(
@@ -85,29 +99,34 @@ def withdrawal_currency_count(withdrawals: DataFrame, day: str | dt.date = DEFAU
 
 
 def deposit_total_on_day(
-    deposits: DataFrame, day: str | dt.date = DEFAULT_DAY, currency: str = DEFAULT_CURRENCY
+    deposits: DataFrame,
+    day: str | dt.date = DEFAULT_DAY,
+    currency: str = DEFAULT_CURRENCY,
+    decimal_scale: int | None = None,
 ) -> DataFrame:
     """Sum of one currency's deposits that day; one row, NULL when nothing matches."""
     rows = deposits.where(on_day(deposits, day) & (F.col("currency_code") == F.lit(currency)))
-    return rows.agg(F.sum("amount").alias("total_amount_deposited"))
+    return rows.agg(amount_sum(decimal_scale).alias("total_amount_deposited"))
 
 
-def daily_deposit_totals(deposits: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
+def daily_deposit_totals(
+    deposits: DataFrame, currency: str = DEFAULT_CURRENCY, decimal_scale: int | None = None
+) -> DataFrame:
     """Deposit total per day in one currency, largest first with NULL totals first."""
     return (
         deposits.where(F.col("currency_code") == F.lit(currency))
         .groupBy(F.col("event_date").alias("day"))
-        .agg(F.sum("amount").alias("total_amount_deposited"))
+        .agg(amount_sum(decimal_scale).alias("total_amount_deposited"))
         .orderBy(F.col("total_amount_deposited").desc_nulls_first(), F.col("day").asc_nulls_first())
     )
 
 
-def daily_deposit_totals_by_currency(deposits: DataFrame) -> DataFrame:
+def daily_deposit_totals_by_currency(deposits: DataFrame, decimal_scale: int | None = None) -> DataFrame:
     """Deposit count and total for every day and currency; NULL times are ignored."""
     return (
         deposits.where(F.col("event_date").isNotNull())
         .groupBy("event_date", "currency_code")
-        .agg(F.count(F.lit(1)).alias("deposit_count"), F.sum("amount").alias("total_amount_deposited"))
+        .agg(F.count(F.lit(1)).alias("deposit_count"), amount_sum(decimal_scale).alias("total_amount_deposited"))
     )
 
 

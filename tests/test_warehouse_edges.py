@@ -142,3 +142,15 @@ def test_user_profile_lists_every_known_user(snapshots):
     assert set(rows) == {"a", "b", "c", "d"}
     assert (rows["a"].deposit_count, rows["a"].withdrawal_count, rows["a"].login_count) == (6, 1, 3)
     assert rows["d"].deposit_count == 0 and rows["d"].last_login is None
+
+
+def test_decimal_totals_do_not_depend_on_partitioning(spark):
+    from tests.conftest import data_dir
+
+    deposits = model.deposit_fact(spark.read.parquet(f"{data_dir()}/sf0.01/deposits.parquet"))
+    one = reports.daily_deposit_totals(deposits, decimal_scale=8).collect()
+    other = reports.daily_deposit_totals(deposits.repartition(7, "user_id"), decimal_scale=8).collect()
+    assert one == other
+    plain = {r.day: r.total_amount_deposited for r in reports.daily_deposit_totals(deposits).collect()}
+    for r in one:
+        assert r.total_amount_deposited == pytest.approx(plain[r.day], rel=1e-9)
