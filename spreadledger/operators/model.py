@@ -116,22 +116,30 @@ def with_dense_ids(
     id_column: str = "id",
     block_bits: int = 20,
     hot_rows: int = 1_000_000,
+    chunk_rows: int = 1_000_000,
 ) -> DataFrame:
     """Number rows densely from 1 in the order (leading, ts, source_id, *rest), NULLs last.
 
-    The ids are a global rank, computed without a single-partition sort. Rows fall into buckets that
-    follow the order: one per (leading, second of ``ts``), and for rows without a time one per
-    block of 2**block_bits source ids. A bucket holding more than ``hot_rows`` rows (a burst of
-    events in one second, or many rows sharing one time) is split further by exact time and source
-    id block, which still follows the order. Bucket sizes come from aggregates; a running sum over
-    days (a few thousand rows) and, per day, over its buckets gives each bucket's offset. Each row's
-    id is its bucket's offset plus its row number inside the bucket, a window partitioned by bucket.
-    Rows that tie on every column are interchangeable; the output is the same on every run and
-    under any partitioning.
+    The ids are a global rank, computed without a single-partition sort:
+
+    - Exact copies are collapsed first (a partial-then-final count), so a row repeated many times
+      is ranked once and later expanded into a consecutive range of ids.
+    - Rows fall into buckets that follow the order: one per (leading, second of ``ts``), and for
+      rows without a time one per block of 2**block_bits source ids. A bucket holding more than
+      ``hot_rows`` rows is split further by exact time and source id block.
+    - Bucket sizes come from aggregates; a running sum over days (a few thousand rows) and, per
+      day, over its buckets gives each bucket's offset, and a running sum of copies inside the
+      bucket gives each row's first id.
+    - Rows with up to ``chunk_rows`` copies expand in place; a row with more is cut into chunks
+      that are spread over tasks before expanding.
+
+    Copies are interchangeable, so the output is the same on every run and under any partitioning.
     """
     order = [F.col(c).asc_nulls_last() for c in [*leading, ts, source_id, *rest]]
+    columns = df.columns
     time = F.col(ts)
-    keyed = df.select(
+    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    keyed = copies.select(
         "*",
         F.coalesce(F.to_date(time), F.lit(FAR_DATE)).alias("_day"),
         F.coalesce(F.date_trunc("second", time), ntz(FAR_SECOND)).alias("_second"),
@@ -143,7 +151,7 @@ def with_dense_ids(
     coarse_key = [*day_key, "_second", "_block"]
     hot = (
         keyed.groupBy(*coarse_key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
+        .agg(F.sum("_copies").alias("_rows"))
         .where(F.col("_rows") > F.lit(hot_rows))
         .select(*coarse_key, F.lit(True).alias("_hot"))
     )
@@ -157,7 +165,7 @@ def with_dense_ids(
     )
     fine_key = ["_second", "_block", "_time", "_id_block"]
     bucket_key = [*day_key, *fine_key]
-    sizes = fine.groupBy(*bucket_key).agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = fine.groupBy(*bucket_key).agg(F.sum("_copies").alias("_rows"))
     day_sizes = sizes.groupBy(*day_key).agg(F.sum("_rows").alias("_day_rows"))
     every_day = Window.orderBy(*day_key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     day_offsets = day_sizes.select(*day_key, (F.sum("_day_rows").over(every_day) - F.col("_day_rows")).alias("_day_offset"))
@@ -165,12 +173,27 @@ def with_dense_ids(
     offsets = sizes.select(*bucket_key, (F.sum("_rows").over(within_day) - F.col("_rows")).alias("_offset")).join(
         day_offsets, day_key
     )
-    in_bucket = Window.partitionBy(*bucket_key).orderBy(*order)
-    return (
-        fine.join(offsets, bucket_key)
-        .withColumn(id_column, F.col("_day_offset") + F.col("_offset") + F.row_number().over(in_bucket))
-        .drop(*bucket_key[len(leading):], "_day_offset", "_offset")
+    in_bucket = Window.partitionBy(*bucket_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = fine.join(offsets, bucket_key).select(
+        *columns,
+        "_copies",
+        (F.col("_day_offset") + F.col("_offset") + F.sum("_copies").over(in_bucket) - F.col("_copies") + F.lit(1)).alias(
+            "_first"
+        ),
+    )
+    few = ranked.where(F.col("_copies") <= F.lit(chunk_rows)).select(
+        *columns, F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1)).alias(id_column)
+    )
+    chunked = (
+        ranked.where(F.col("_copies") > F.lit(chunk_rows))
+        .select(*columns, "_copies", "_first", F.explode(F.sequence(F.lit(0).cast("long"),
+                F.floor((F.col("_copies") - 1) / F.lit(chunk_rows)).cast("long"))).alias("_chunk"))
+        .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_first", "_chunk")
     )
+    chunk_start = F.col("_first") + F.col("_chunk") * F.lit(chunk_rows)
+    chunk_end = F.least(chunk_start + F.lit(chunk_rows), F.col("_first") + F.col("_copies")) - 1
+    many = chunked.select(*columns, F.explode(F.sequence(chunk_start, chunk_end)).alias(id_column))
+    return few.unionByName(many)
 
 
 def transaction_surrogate_ids(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:

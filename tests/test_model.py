@@ -106,6 +106,19 @@ def test_refresh_publishes_and_a_failed_run_keeps_the_previous_model(spark, scra
 def test_hot_buckets_are_split_and_ids_stay_the_same(spark):
     deposits = spark.read.parquet(f"{data_dir()}/odd/deposits.parquet").withColumn("_table", F.lit(0))
     columns = ["user_id", "amount", "currency", "tx_status"]
-    usual = model.with_dense_ids(deposits, ["_table"], "event_timestamp", "id", columns)
-    split = model.with_dense_ids(deposits, ["_table"], "event_timestamp", "id", columns, hot_rows=1, block_bits=2)
+    usual = model.with_dense_ids(deposits, ["_table"], "event_timestamp", "id", columns, id_column="rank")
+    split = model.with_dense_ids(
+        deposits, ["_table"], "event_timestamp", "id", columns, id_column="rank", hot_rows=1, block_bits=2
+    )
     assert usual.exceptAll(split).count() == 0 and usual.count() == deposits.count()
+
+
+def test_many_copies_expand_into_consecutive_ids(spark):
+    row = (1, T(2020, 8, 20, 10, 0, 0), "a", 1.0, "mxn", "ok")
+    other = (2, T(2020, 8, 20, 10, 0, 0), "b", 2.0, "mxn", "ok")
+    deposits = spark.createDataFrame([row] * 25 + [other] * 3, schemas.DEPOSITS).withColumn("_table", F.lit(0))
+    numbered = model.with_dense_ids(
+        deposits, ["_table"], "event_timestamp", "id", ["user_id"], id_column="rank", chunk_rows=4
+    ).collect()
+    assert sorted(r.rank for r in numbered) == list(range(1, 29))
+    assert {r.rank for r in numbered if r.user_id == "a"} == set(range(1, 26))
