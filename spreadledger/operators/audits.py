@@ -21,19 +21,17 @@ def primary_key_audit(keyed: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Keys that are NULL or occur in more than one row, per table.
 
     ``keyed`` maps a table name to (table, key column). Returns table_name, key_value (as text,
-    NULL for the NULL key) and occurrences.
+    NULL for the NULL key) and occurrences. The keys of all tables go through one aggregate, so
+    the audit is a single shuffle; repeated keys are combined map-side.
     """
-    frames = []
-    for name, (df, key) in keyed.items():
-        counts = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("occurrences"))
-        frames.append(
-            counts.where(F.col("_key").isNull() | (F.col("occurrences") > 1)).select(
-                F.lit(name).alias("table_name"),
-                F.col("_key").cast("string").alias("key_value"),
-                "occurrences",
-            )
-        )
-    return _union_all(frames)
+    keys = _union_all(
+        [
+            df.select(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("key_value"))
+            for name, (df, key) in keyed.items()
+        ]
+    )
+    counts = keys.groupBy("table_name", "key_value").agg(F.count(F.lit(1)).alias("occurrences"))
+    return counts.where(F.col("key_value").isNull() | (F.col("occurrences") > 1))
 
 
 def orphan_key_audit(users_dim: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
