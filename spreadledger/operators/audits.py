@@ -37,15 +37,14 @@ def primary_key_audit(keyed: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 def orphan_key_audit(users_dim: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
     """Fact rows whose non-NULL user is missing from the user dimension, counted per user.
 
-    Facts are aggregated by user before the anti join, so a busy user contributes one row; the
-    orphans are only reported, never removed from the facts.
+    The users of all facts are counted in one aggregate before a single anti join, so a busy user
+    contributes one row per table; the orphans are only reported, never removed from the facts.
     """
-    frames = []
-    for name, df in facts.items():
-        per_user = df.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
-        orphans = per_user.join(users_dim.select("user_id"), "user_id", "left_anti")
-        frames.append(orphans.select(F.lit(name).alias("table_name"), "user_id", "rows"))
-    return _union_all(frames)
+    users = _union_all(
+        [df.select(F.lit(name).alias("table_name"), "user_id") for name, df in facts.items()]
+    ).where(F.col("user_id").isNotNull())
+    per_user = users.groupBy("table_name", "user_id").agg(F.count(F.lit(1)).alias("rows"))
+    return per_user.join(users_dim.select("user_id"), "user_id", "left_anti").select("table_name", "user_id", "rows")
 
 
 def subtype_rule_audit(deposits_fact: DataFrame, withdrawals_fact: DataFrame, logins_fact: DataFrame) -> DataFrame:
