@@ -122,3 +122,15 @@ def test_many_copies_expand_into_consecutive_ids(spark):
     ).collect()
     assert sorted(r.rank for r in numbered) == list(range(1, 29))
     assert {r.rank for r in numbered if r.user_id == "a"} == set(range(1, 26))
+
+
+def test_ad_hoc_sql_takes_named_parameters(spark):
+    from spreadledger.plans import warehouse_refresh
+
+    snaps = warehouse_refresh.staging_snapshots(spark, f"{data_dir()}/sf0.001")
+    views = {"deposit": model.deposit_fact(snaps["deposits"])}
+    result = warehouse_refresh.run_sql_report(
+        spark, views, "SELECT COUNT(*) AS n FROM deposit WHERE currency_code = :currency", {"currency": "mxn"}
+    )
+    expected = snaps["deposits"].where(F.col("currency") == "mxn").count()
+    assert result.columns == ["n"] and result.first().n == expected
