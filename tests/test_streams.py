@@ -185,3 +185,18 @@ def test_compaction_keeps_every_row(spark, tables_root, scratch):
     daily = archive.read_archive(spark, f"{scratch}/daily", grain="day")
     source = archive.read_archive(spark, hourly).drop("hour")
     assert daily.exceptAll(source).count() == 0 and source.exceptAll(daily).count() == 0
+
+
+def test_archive_restart_adds_no_rows(spark, tables_root, scratch):
+    sf = f"{tables_root}/sf0.001"
+
+    def drain():
+        assessed = monitor.assessed_quotes(tables.stream_ticker_responses(spark, sf))
+        monitor.wait_all(
+            [monitor.start_spread_archive(assessed, f"{scratch}/archive", f"{scratch}/progress", trigger=monitor.DRAIN)]
+        )
+        return archive.read_archive(spark, f"{scratch}/archive").count()
+
+    first = drain()
+    assert first == market_jobs.ticker_spreads(spark, sf).count()
+    assert drain() == first
