@@ -200,3 +200,14 @@ def test_archive_restart_adds_no_rows(spark, tables_root, scratch):
     first = drain()
     assert first == market_jobs.ticker_spreads(spark, sf).count()
     assert drain() == first
+
+
+def test_order_book_archive_reads_back_every_priced_snapshot(spark, tables_root):
+    sf = f"{tables_root}/sf0.01"
+    back = monitor_jobs.order_book_spread_archive(spark, sf)
+    priced = market_jobs.order_book_spreads(spark, sf)
+    keyed = market.with_partition_keys(priced).select(
+        "orderbook_timestamp", "book", "bid", "ask", "spread",
+        *[F.col(c).cast("int").alias(c) for c in ("year", "month", "day", "hour")],
+    )
+    assert back.exceptAll(keyed).count() == 0 and keyed.exceptAll(back).count() == 0
