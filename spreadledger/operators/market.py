@@ -192,14 +192,16 @@ def with_partition_keys(spreads: DataFrame) -> DataFrame:
 def per_book_threshold_alerts(spreads: DataFrame, monitored: DataFrame, default: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Quotes above their book's own threshold, for active monitored books only.
 
-    The monitored-book list has one row per book (a configuration table whose size is the number
-    of listed books, not the data volume), so it is broadcast and the quotes are never shuffled.
+    The monitored-book list has one row per book, a configuration table whose size is the number
+    of listed books, not the data volume. No hint forces a broadcast: the planner broadcasts it
+    after checking its size against the broadcast threshold, so the quotes are not shuffled, and it
+    would fall back to a shuffled join if the list ever grew past that size.
     """
     thresholds = monitored.where(F.col("active")).select(
         "book", F.coalesce(F.col("alert_threshold"), F.lit(float(default))).alias("threshold")
     )
     return (
-        spreads.join(F.broadcast(thresholds), "book")
+        spreads.join(thresholds, "book")
         .where(F.col("spread") > F.col("threshold"))
         .select("response_id", "book", "spread", "threshold")
     )
