@@ -22,7 +22,7 @@ from spreadledger.llm.words import Words, find_words, mix, run_hashes, slices
 #: Words in the runs that anchors are chosen from.
 ANCHOR_WORDS = 12
 #: Bytes of corpus text for each shard; about a quarter of it is repeated and gets indexed.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 #: Anchors of more documents than this have their windows dealt out one by one.
 CROWDED = 1_000_000
 
