@@ -1,13 +1,14 @@
-"""Web pages in WARC archives that are read by byte ranges through an index.
+"""Web pages in compressed WARC archives that are read by byte ranges through an index.
 
-The index comes first: record lengths follow from the pages' narrow columns, so every record's
-archive, offset, length, URL and digest is known and written before any archive is. The archives are
-then written in index order, one file each. A reader needs the index rows of the pages it wants and
-fetches neighbouring records with one read.
+Every record is a gzip member of its own. The index comes first: once the members' lengths are
+known, each record's archive, offset, length, URL and digest is written before any archive is. The
+archives then follow in index order, one file each. A reader needs the index rows of the pages it
+wants and fetches neighbouring records with one read.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -19,15 +20,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadledger.llm.tables import column, saved
+from spreadledger.llm.words import slices
 from spreadledger.workspace import new_run_dir
 
 END = "\r\n"
+#: What Spark's text writer puts after each record: a gzip member without content, which readers skip.
+SEPARATOR = gzip.compress(b"", mtime=0)
 #: Payloads shorter than this are stored every time.
 SMALLEST_REVISIT = 1000
 #: Ranges less than ``GAP`` bytes apart are fetched together, up to ``READ_BYTES`` at a time.
 GAP, READ_BYTES = 64 << 10, 8 << 20
 
-RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
+LISTED = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
 def write_archives(
@@ -64,31 +68,32 @@ def write_archives(
         rows.join(repeated, ["payload_digest", "payload_bytes"], "left")
         .withColumn("refers_to", F.when(~F.col("response").eqNullSafe(F.col("page_id")), F.col("response")))
         .withColumn("record_type", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit"))
-        .withColumn("header", _header(date))
-        .withColumn("body", F.when(F.col("record_type") == "response", F.col("html")).otherwise(""))
-        .withColumn("length", (F.octet_length("header") + F.octet_length("body")).cast("long"))
+        .withColumn("record", F.concat(_header(date), F.when(F.col("record_type") == "response", F.col("html")).otherwise("")))
     )
-    listed = saved(typed.drop("html", "header", "body", "response"), "web-archive")
-    n_archives = int((listed.agg(F.sum("length")).first()[0] or 0) // archive_bytes) + 1
+    members = saved(
+        typed.select("page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "record").mapInArrow(
+            _compress, f"{LISTED}, length long, member binary"
+        ),
+        "web-archive",
+    )
+    n_archives = int((members.agg(F.sum("length")).first()[0] or 0) // archive_bytes) + 1
 
     # Rows that are alike in the order's columns have equal records, so both uses of it agree.
     order = ["page_id", "url", "payload_digest"]
-    archive = F.pmod(F.xxhash64(*order), F.lit(n_archives)).cast("int")
+    placed = members.withColumn("archive", F.pmod(F.xxhash64(*order), F.lit(n_archives)).cast("int"))
     before = Window.partitionBy("archive").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    stored = F.col("length") + 2 * len(END)
-    index = saved(
-        listed.withColumn("archive", archive).withColumn("offset", F.coalesce(F.sum(stored).over(before), F.lit(0))),
-        "web-archive",
-    )
+    stored = F.col("length") + len(SEPARATOR)
+    index = saved(placed.drop("member").withColumn("offset", F.coalesce(F.sum(stored).over(before), F.lit(0))), "web-archive")
     folder = new_run_dir(pages.sparkSession, "web-archive")
     (
-        typed.select(archive.alias("archive"), *order, F.concat("header", "body").alias("value"))
+        placed.select("archive", *order, "member")
         .repartition(n_archives, "archive")
         .sortWithinPartitions("archive", *order)
-        .select("archive", "value")
+        .select("archive", F.col("member").cast("string").alias("value"))
         .write.partitionBy("archive")
         .option("maxRecordsPerFile", 0)
-        .text(folder, lineSep=END * 2)
+        .option("encoding", "ISO-8859-1")
+        .text(folder, lineSep=SEPARATOR.decode("latin-1"))
     )
     return folder, index
 
@@ -101,11 +106,11 @@ def read_records(folder: str, selected: DataFrame) -> DataFrame:
     that doesn't have its record's digest is an error.
     """
     wanted = selected.select("archive", "offset", "length")
-    near = F.floor(F.col("offset") / READ_BYTES)
+    n_reads = int((wanted.agg(F.sum("length")).first()[0] or 0) // READ_BYTES) + 1
     return (
-        wanted.repartition("archive", near)
+        wanted.repartition(n_reads, "archive", F.floor(F.col("offset") / READ_BYTES))
         .sortWithinPartitions("archive", "offset")
-        .mapInArrow(lambda batches: _read(batches, folder), RECORD)
+        .mapInArrow(lambda batches: _read(batches, folder), f"{LISTED}, payload binary")
     )
 
 
@@ -141,6 +146,17 @@ def _header(date: str) -> Column:
     )
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, "record"):
+            members = [gzip.compress(f"{x}{END * 2}".encode(), mtime=0) for x in part.column("record").to_pylist()]
+            names = [name for name in part.schema.names if name != "record"]
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(name) for name in names), pa.array([len(x) for x in members]), pa.array(members, pa.binary())],
+                [*names, "length", "member"],
+            )
+
+
 def _open(folder: str, archive: int) -> pa.NativeFile:
     """The one file of an archive, on whatever storage the folder's address names."""
     address = re.sub("^file:/(?!/)", "file:///", folder)
@@ -183,8 +199,8 @@ SCHEMA = pa.schema(
 )
 
 
-def _record(data: bytes) -> dict:
-    head, http, payload = data.split(END.encode() * 2, 2)
+def _record(member: bytes) -> dict:
+    head, http, payload = gzip.decompress(member).removesuffix(END.encode() * 2).split(END.encode() * 2, 2)
     fields = dict(line.split(": ", 1) for line in head.decode().split(END)[1:])
     sent = dict(line.split(": ", 1) for line in http.decode().split(END)[1:])
     page, digest = fields["WARC-Record-ID"][10:-1], fields["WARC-Payload-Digest"].removeprefix("sha1:")
