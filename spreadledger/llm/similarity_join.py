@@ -6,6 +6,9 @@ so with ``AGREEING`` (or more) classes beyond that number they have the same pre
 ``AGREEING`` orders. Documents that share a prefix are brought together, pairs that don't agree
 under enough orders are dropped, and the rest are verified on their whole sets.
 
+Shingles that many documents have are last in every order: a class without any other shingle says
+little and is left out, unless a document consists mostly of such classes.
+
 Equal sets are joined once, as one class of documents. A group of near copies is never expanded
 into pairs of rows: its sets are compared inside tasks, block against block, and each task returns
 only links that join parts not yet joined. Sets are compared by 64-bit hashes of their shingles.
@@ -29,7 +32,11 @@ from spreadledger.llm.words import find_words, mix, run_hashes, slices
 #: Orders under which two documents must agree before they are verified.
 AGREEING = 2
 #: Documents are compared within size levels, each this many times as wide as the one below.
-LEVEL_WIDTH = 1.5
+LEVEL_WIDTH = 1.25
+#: Frequent shingles that the orders know, at most; their number changes the work, not the result.
+FREQUENT = 200_000
+#: They are counted in blocks of so many bytes of text, where those seen less often are left out.
+COUNTED_BYTES, COUNTED_TIMES = 16 << 20, 3
 #: Shingles in one side of a comparison task; larger groups are cut into blocks.
 BLOCK_SHINGLES = 2_000_000
 
@@ -50,9 +57,10 @@ def near_duplicates(
     """
     threshold = Fraction(similarity_percent, 100)
     rows = texts(docs, id_column, text_column)
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(rows, shingle_words))
     sets = saved(
         rows.mapInArrow(
-            lambda batches: _signatures(batches, shingle_words, threshold),
+            lambda batches: _signatures(batches, shingle_words, threshold, frequent.value),
             "doc_id long, n_shingles long, set_id long, prefixes array<long>",
         ),
         "similarity-join",
@@ -67,7 +75,7 @@ def near_duplicates(
     compared = firsts.join(gathered.withColumnRenamed("node", "set_id"), "set_id")
     members = saved(
         rows.join(compared.withColumnRenamed("component", "gathering"), "doc_id").mapInArrow(
-            lambda batches: _shingle_sets(batches, shingle_words, threshold),
+            lambda batches: _shingle_sets(batches, shingle_words, threshold, frequent.value),
             "gathering long, set_id long, n_shingles long, shingles binary, prefixes binary",
         ),
         "similarity-join",
@@ -99,6 +107,24 @@ def near_duplicates(
     )
 
 
+def _frequent(rows: DataFrame, shingle_words: int) -> np.ndarray:
+    """The hashes of the most frequent shingles, sorted; at most ``FREQUENT`` of them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in slices(batch, limit=COUNTED_BYTES):
+                found = [x for part in slices(block) for x in shingle_sets(part.column("text"), shingle_words)]
+                values, times = np.unique(np.concatenate(found), return_counts=True)
+                often = times >= COUNTED_TIMES
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values[often].view(np.int64)), pa.array(times[often])], ["shingle", "n"]
+                )
+
+    counted = rows.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    top = counted.orderBy(F.desc("n"), "shingle").limit(FREQUENT).select("shingle").toArrow()
+    return np.sort(top.column("shingle").to_numpy().view(np.uint64))
+
+
 def _blocks(members: DataFrame) -> DataFrame:
     """Each set once for every pair of blocks that its own block is in."""
     sizes = members.groupBy("gathering").agg(
@@ -122,28 +148,30 @@ def shingle_sets(column: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
         yield np.unique(run_hashes(words.hashes[a:b], min(shingle_words, b - a))) if b > a else words.hashes[:0]
 
 
-def class_prefixes(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
+def class_prefixes(shingles: np.ndarray, threshold: Fraction, frequent: np.ndarray) -> np.ndarray:
     """The document's prefix under every order, each as one hash.
 
     A pair is compared at the level of its smaller set, so a set also has prefixes for lower levels
     that hold sets within the threshold of it. There, ``most`` is the largest number of shingles in
-    which such a pair can differ. Empty classes give no prefix, unless so many are empty that a
-    pair could agree on those alone.
+    which such a pair can differ. Classes that are empty or have frequent shingles only give no
+    prefix, unless there are so many that a pair could agree on those alone.
     """
     size, found = len(shingles), []
     level = int(math.log(size, LEVEL_WIDTH) + 1e-9) if size else -1
     codes = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(shingles + np.uint64(1)))])
+    place = np.minimum(np.searchsorted(frequent, shingles), max(len(frequent) - 1, 0))
+    rare = np.cumsum(np.concatenate([[False], frequent[place] != shingles if len(frequent) else np.ones(size, dtype=bool)]))
     while level >= 0 and (top := math.ceil(LEVEL_WIDTH ** (level + 1))) > threshold * size:
         most = int(top * (1 - threshold) / threshold)
-        spare = AGREEING + most // 8
+        spare = AGREEING + 1 + most // 7
         orders = most + spare
         # Sorted hashes fall into the classes one after the other.
         edges = (np.arange(orders + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(orders)
         at = np.searchsorted(shingles >> np.uint64(32), edges)
         at[-1] = size
         hashes = mix((codes[at[1:]] - codes[at[:-1]]) ^ mix(np.arange(orders, dtype=np.uint64) + np.uint64(level << 32)))
-        full = at[1:] > at[:-1]
-        found.append(hashes if orders - full.sum() > spare - AGREEING else hashes[full])
+        telling = rare[at[1:]] > rare[at[:-1]]
+        found.append(hashes if orders - telling.sum() > spare - AGREEING else hashes[telling])
         level -= 1
     return np.concatenate(found) if found else shingles[:0]
 
@@ -152,11 +180,13 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles)))[0].view(np.int64))
 
 
-def _signatures(batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
+def _signatures(
+    batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: Fraction, frequent: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             found = list(shingle_sets(part.column("text"), shingle_words))
-            prefixes = [class_prefixes(x, threshold).view(np.int64) for x in found]
+            prefixes = [class_prefixes(x, threshold, frequent).view(np.int64) for x in found]
             ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -170,7 +200,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingle_words: int, threshold
 
 
 def _shingle_sets(
-    batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: Fraction
+    batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: Fraction, frequent: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """The sets to compare. Where an id repeats with different texts, only the wanted set is taken."""
     for batch in batches:
@@ -179,7 +209,7 @@ def _shingle_sets(
             wanted = zip(part.column("gathering").to_pylist(), part.column("set_id").to_pylist(), strict=True)
             for (gathering, set_id), x in zip(wanted, shingle_sets(part.column("text"), shingle_words), strict=True):
                 if _set_id(x) == set_id:
-                    out.append((gathering, set_id, len(x), x.tobytes(), class_prefixes(x, threshold).tobytes()))
+                    out.append((gathering, set_id, len(x), x.tobytes(), class_prefixes(x, threshold, frequent).tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([x[i] for x in out], kind)
@@ -190,23 +220,25 @@ def _shingle_sets(
 
 
 class Overlaps:
-    """Counts how many values each set has in common with one of them."""
+    """Counts how many values sets have in common, from a list of the sets that have each value."""
 
     def __init__(self, sets: list[np.ndarray]) -> None:
-        self.at = np.cumsum([0, *map(len, sets)])
-        values, codes = np.unique(np.concatenate(sets), return_inverse=True)
-        self.codes, self.mark = codes, np.zeros(len(values), dtype=bool)
+        self.n = len(sets)
+        owners = np.repeat(np.arange(self.n), [len(x) for x in sets])
+        _, codes, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        several = times[codes] > 1
+        self.codes, owners = codes[several], owners[several]
+        self.at = np.searchsorted(owners, np.arange(self.n + 1))
+        self.owners = owners[np.argsort(self.codes, kind="stable")]
+        self.times = np.where(times > 1, times, 0)
+        self.first = np.cumsum(self.times) - self.times
 
-    def of(self, i: int, others: np.ndarray | None = None) -> np.ndarray:
+    def of(self, i: int) -> np.ndarray:
+        """The number of values that set ``i`` has in common with every set."""
         own = self.codes[self.at[i] : self.at[i + 1]]
-        self.mark[own] = True
-        if others is None:
-            sums = np.concatenate([[0], np.cumsum(self.mark[self.codes])])
-            counts = sums[self.at[1:]] - sums[self.at[:-1]]
-        else:
-            counts = np.array([self.mark[self.codes[self.at[j] : self.at[j + 1]]].sum() for j in others])
-        self.mark[own] = False
-        return counts
+        times = self.times[own]
+        places = np.repeat(self.first[own] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        return np.bincount(self.owners[places], minlength=self.n)
 
 
 def _links(block: pa.Table, similarity_percent: int) -> pa.Table:
@@ -219,14 +251,20 @@ def _links(block: pa.Table, similarity_percent: int) -> pa.Table:
     sizes = np.array([len(x) for x in shingles])
     part, found = np.arange(len(ids)), []
     if len(ids) > 1:
-        agreeing, common = Overlaps(prefixes), Overlaps(shingles)
+        agreeing = Overlaps(prefixes)
+        values, codes = np.unique(np.concatenate(shingles), return_inverse=True)
+        codes, marks = np.split(codes, np.cumsum(sizes)[:-1]), np.zeros(len(values), dtype=bool)
         for i in range(len(ids) - 1):
             others = np.flatnonzero((agreeing.of(i) >= AGREEING) & (part != part[i]) & (np.arange(len(ids)) > i))
             small, large = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
             others = others[100 * small >= similarity_percent * large]
-            both = common.of(i, others) if len(others) else np.zeros(0, dtype=int)
-            for j in others[100 * both >= similarity_percent * (sizes[others] + sizes[i] - both)]:
+            marks[codes[i]] = True
+            for j in others:
+                # Sets that are joined by now need no further link.
                 if part[j] != part[i]:
-                    part[part == part[j]] = part[i]
-                    found.append((ids[i], ids[j]))
+                    both = int(np.count_nonzero(marks[codes[j]]))
+                    if 100 * both >= similarity_percent * (sizes[j] + sizes[i] - both):
+                        part[part == part[j]] = part[i]
+                        found.append((ids[i], ids[j]))
+            marks[codes[i]] = False
     return pa.table({k: pa.array([x[n] for x in found], pa.int64()) for n, k in enumerate("ab")})
