@@ -34,6 +34,7 @@ class PollPartition(InputPartition):
     endpoint: str
     slot: int
     first_round: int
+    first_polled: int
     end_round: int
 
 
@@ -67,20 +68,23 @@ class PollReader(DataSourceStreamReader):
         return {"round": self._now_round() + 1}
 
     def partitions(self, start: dict, end: dict):
-        """Rounds missed while the query was down are not polled late, since a past quote cannot be
-        fetched any more; at most ``max_catch_up`` of the latest due rounds are."""
-        first = start["round"]
+        """Every due round lands a row. A past quote cannot be fetched any more, so only the latest
+        ``max_catch_up`` rounds are polled; earlier ones land with a NULL body, which shows the gap."""
+        polled = start["round"]
         if self.max_rounds is None:
-            first = max(first, end["round"] - self.max_catch_up)
+            polled = max(polled, end["round"] - self.max_catch_up)
         pairs = [(b, e) for e in self.endpoints for b in self.books]
-        return [PollPartition(book, endpoint, slot, first, end["round"]) for slot, (book, endpoint) in enumerate(pairs)]
+        return [
+            PollPartition(book, endpoint, slot, start["round"], polled, end["round"])
+            for slot, (book, endpoint) in enumerate(pairs)
+        ]
 
     def read(self, partition: PollPartition) -> Iterator[tuple]:
         slots = len(self.books) * len(self.endpoints)
         for round_no in range(partition.first_round, partition.end_round):
             poll_id = round_no * slots + partition.slot
             poll = {"poll_id": poll_id, "book": partition.book, "endpoint": partition.endpoint}
-            body = self.fetch(poll)
+            body = self.fetch(poll) if round_no >= partition.first_polled else None
             yield (poll_id, partition.book, dt.datetime.now(dt.timezone.utc), body, partition.endpoint)
 
     def commit(self, end: dict) -> None:
@@ -121,15 +125,20 @@ def poll_source(fetch: Fetcher) -> type[DataSource]:
 
 def poll_stream(
     spark: SparkSession, fetch: Fetcher, books: list[str], endpoints=("ticker",), interval_seconds: float = 1.0,
-    max_rounds: int | None = None,
+    max_rounds: int | None = None, max_catch_up_rounds: int = 10,
 ) -> DataFrame:
-    """A stream of landed-response rows polled from the exchange."""
+    """A stream of landed-response rows polled from the exchange.
+
+    When a batch comes late, the latest ``max_catch_up_rounds`` due rounds are polled and those
+    before them land with a NULL body.
+    """
     spark.dataSource.register(poll_source(fetch))
     reader = (
         spark.readStream.format("exchange_poll")
         .option("books", ",".join(books))
         .option("endpoints", ",".join(endpoints))
         .option("interval_seconds", str(interval_seconds))
+        .option("max_catch_up_rounds", str(max_catch_up_rounds))
     )
     if max_rounds is not None:
         reader = reader.option("max_rounds", str(max_rounds))
