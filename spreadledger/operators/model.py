@@ -41,20 +41,20 @@ def no_nulls_in(df: DataFrame, column: str) -> Column:
 
 def _code_dimension(deposits: DataFrame, withdrawals: DataFrame, source: str, code: str) -> DataFrame:
     values = deposits.select(F.col(source).alias(code)).unionByName(withdrawals.select(F.col(source).alias(code)))
-    return values.distinct().where(no_nulls_in(values, code))
+    failure = F.raise_error(F.lit(f"A NULL {source} cannot be a key of its dimension.")).cast("boolean")
+    return values.distinct().where(F.when(no_nulls_in(values, code), F.lit(True)).otherwise(failure))
 
 
 def currency_dimension(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:
     """Distinct currencies of deposits and withdrawals, exact text.
 
-    A NULL currency cannot be a dimension key, so its presence leaves the dimension empty; the
-    daily refresh checks for it first and fails instead of publishing.
+    A NULL currency cannot be a dimension key, so its presence fails whatever reads the result.
     """
     return _code_dimension(deposits, withdrawals, "currency", "currency_code")
 
 
 def status_dimension(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:
-    """Distinct transaction statuses of deposits and withdrawals, exact text; empty if any is NULL."""
+    """Distinct transaction statuses of deposits and withdrawals, exact text; fails if any is NULL."""
     return _code_dimension(deposits, withdrawals, "tx_status", "tx_status_code")
 
 
@@ -104,6 +104,7 @@ def all_events(events_fact: DataFrame, logins_fact: DataFrame) -> DataFrame:
 
 FAR_DATE = dt.date(9999, 12, 31)
 FAR_SECOND = dt.datetime(9999, 12, 31, 23, 59, 59)
+FAR_CLOCK = 24 * 3600
 LAST_BLOCK = 2**62
 
 
@@ -130,8 +131,8 @@ def with_dense_ids(
     - Bucket sizes come from aggregates; a running sum over days (a few thousand rows) and, per
       day, over its buckets gives each bucket's offset, and a running sum of copies inside the
       bucket gives each row's first id.
-    - Rows with up to ``chunk_rows`` copies expand in place; a row with more is cut into chunks
-      that are spread over tasks before expanding.
+    - Ranked rows are cut into chunks of up to ``chunk_rows`` copies, which are spread over tasks
+      and expanded there.
 
     Copies are interchangeable, so the output is the same on every run and under any partitioning.
     """
@@ -142,7 +143,8 @@ def with_dense_ids(
     keyed = copies.select(
         "*",
         F.coalesce(F.to_date(time), F.lit(FAR_DATE)).alias("_day"),
-        F.coalesce(F.date_trunc("second", time), ntz(FAR_SECOND)).alias("_second"),
+        # From the clock fields: truncating a time without a zone would go through the session's.
+        F.coalesce(F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time), F.lit(FAR_CLOCK)).alias("_second"),
         F.when(time.isNull(), F.coalesce(F.shiftright(F.col(source_id), block_bits), F.lit(LAST_BLOCK)))
         .otherwise(F.lit(0).cast("long"))
         .alias("_block"),
@@ -158,7 +160,7 @@ def with_dense_ids(
     split = F.coalesce(F.col("_hot"), F.lit(False))
     fine = keyed.join(hot, coarse_key, "left").select(
         *keyed.columns,
-        F.when(split, F.coalesce(time, ntz(FAR_SECOND))).otherwise(F.col("_second")).alias("_time"),
+        F.when(split, F.coalesce(time, ntz(FAR_SECOND))).otherwise(ntz(FAR_SECOND)).alias("_time"),
         F.when(split, F.coalesce(F.shiftright(F.col(source_id), block_bits), F.lit(LAST_BLOCK)))
         .otherwise(F.lit(0).cast("long"))
         .alias("_id_block"),
@@ -181,19 +183,13 @@ def with_dense_ids(
             "_first"
         ),
     )
-    few = ranked.where(F.col("_copies") <= F.lit(chunk_rows)).select(
-        *columns, F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1)).alias(id_column)
+    chunks = F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / F.lit(chunk_rows)).cast("long"))
+    spread = ranked.select(*columns, "_copies", "_first", F.explode(chunks).alias("_chunk")).repartition(
+        int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_first", "_chunk"
     )
-    chunked = (
-        ranked.where(F.col("_copies") > F.lit(chunk_rows))
-        .select(*columns, "_copies", "_first", F.explode(F.sequence(F.lit(0).cast("long"),
-                F.floor((F.col("_copies") - 1) / F.lit(chunk_rows)).cast("long"))).alias("_chunk"))
-        .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_first", "_chunk")
-    )
-    chunk_start = F.col("_first") + F.col("_chunk") * F.lit(chunk_rows)
-    chunk_end = F.least(chunk_start + F.lit(chunk_rows), F.col("_first") + F.col("_copies")) - 1
-    many = chunked.select(*columns, F.explode(F.sequence(chunk_start, chunk_end)).alias(id_column))
-    return few.unionByName(many)
+    start = F.col("_first") + F.col("_chunk") * F.lit(chunk_rows)
+    end = F.least(start + F.lit(chunk_rows), F.col("_first") + F.col("_copies")) - 1
+    return spread.select(*columns, F.explode(F.sequence(start, end)).alias(id_column))
 
 
 def transaction_surrogate_ids(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:

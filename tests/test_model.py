@@ -38,6 +38,21 @@ def test_transaction_ids_are_a_dense_global_rank(spark):
         assert (want["event_timestamp"], want["user_id"], want["amount"]) == (got.event_timestamp, got.user_id, got.amount)
 
 
+@pytest.mark.parametrize("zone", ["America/Mexico_City", "America/New_York"])
+def test_ids_do_not_depend_on_the_session_time_zone(spark, zone):
+    # New York skips 02:00 to 03:00 on this day, Mexico City on the other.
+    times = [T(y, m, d, h, minute) for y, m, d in [(2022, 3, 13), (2022, 4, 3)] for h in (1, 2, 3) for minute in (0, 30)]
+    rows = [(i, t, "a", "login") for i, t in enumerate(reversed(times))]
+    events = spark.createDataFrame(rows, schemas.USER_EVENTS)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        numbered = model.event_surrogate_ids(events).where("event_table = 'event'").orderBy("id").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r.event_timestamp for r in numbered] == times
+
+
 def test_ids_do_not_depend_on_partitioning(spark):
     events = spark.read.parquet(f"{data_dir()}/odd/user_events.parquet")
     first = model.event_surrogate_ids(events)
@@ -47,10 +62,13 @@ def test_ids_do_not_depend_on_partitioning(spark):
     assert first.count() == events.count() + logins
 
 
-def test_code_dimensions_are_empty_when_a_code_is_null(spark):
+def test_code_dimensions_fail_when_a_code_is_null(spark):
     deposits = spark.read.parquet(f"{data_dir()}/odd/deposits.parquet")
     withdrawals = spark.read.parquet(f"{data_dir()}/odd/withdrawals.parquet")
-    assert model.currency_dimension(deposits, withdrawals).count() == 0
+    for dimension in (model.currency_dimension, model.status_dimension):
+        with_null = deposits.withColumn("tx_status", F.when(F.col("id") != F.lit(deposits.first().id), F.col("tx_status")))
+        with pytest.raises(Exception, match="cannot be a key"):
+            dimension(with_null, withdrawals).count()
     clean = model.currency_dimension(deposits.where("currency IS NOT NULL"), withdrawals.where("currency IS NOT NULL"))
     codes = {r.currency_code for r in clean.collect()}
     assert {"mxn", "MXN"} <= codes
