@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-ddTHH:mm:ss followed by Z, +HH:MM, -HH:MM, +HHMM or -HHMM; no fraction, offset required.
-QUOTE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:?[0-9]{2})$"
+QUOTE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9](Z|[+-][0-9]{2}:?[0-9]{2})\z"
 
 
 def _field(text: Column, start: int, length: int) -> Column:
@@ -54,5 +54,9 @@ def clock_parts(text: Column) -> dict[str, Column]:
 
 def quote_instant(text: Column) -> Column:
     """The instant the quote time denotes, with its offset applied, as a TIMESTAMP."""
-    with_colon = F.regexp_replace(text, r"([+-][0-9]{2})([0-9]{2})$", "$1:$2")
-    return F.try_to_timestamp(with_colon, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    clock = F.timestamp_diff("SECOND", epoch, clock_timestamp(text))
+    offset = F.regexp_extract(text, r"([+-])([0-9]{2}):?([0-9]{2})\z", 0)
+    minutes = F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, -2, 2).try_cast("int")
+    signed = F.when(offset == "", 0).when(offset.startswith("-"), -minutes).otherwise(minutes)
+    return F.timestamp_seconds(clock - signed * 60)

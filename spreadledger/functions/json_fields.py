@@ -1,21 +1,29 @@
 """Typed access to raw JSON bodies.
 
 Bodies are parsed once into a VARIANT with ``try_parse_json``, which yields NULL for truncated or
-empty text. A body must also be exactly one JSON document: wrapped in brackets it has to read as an
-array of one element, which rejects text trailing after the document. Fields are then read by
-JSON path, with the JSON type checked where the type itself carries meaning.
+empty text but ignores text after a document. So the body is parsed as the first element of an array
+whose second element is a marker; a body that is not exactly one document moves or hides the marker.
+Fields are then read by JSON path, with the JSON type checked where the type itself carries meaning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spreadledger.functions.once import computed_once
 
-def parse_body(body: Column | str) -> Column:
-    text = F.col(body) if isinstance(body, str) else body
-    one_document = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
-    return F.when(one_document, F.try_parse_json(text))
+
+#: Text that no body holds at its end.
+END_MARKER = "end of the landed body"
+
+
+def with_document(df: DataFrame, body: str, name: str) -> DataFrame:
+    """Add the parsed ``body`` as column ``name``; NULL unless it is exactly one JSON document."""
+    text = F.concat(F.lit("["), F.col(body), F.lit(f',"{END_MARKER}"]'))
+    wrapped = df.withColumn(name, computed_once(F.try_parse_json(text)))
+    complete = F.try_variant_get(F.col(name), "$[1]", "string") == F.lit(END_MARKER)
+    return wrapped.withColumn(name, computed_once(F.when(complete, F.variant_get(F.col(name), "$[0]", "variant"))))
 
 
 def json_type(doc: Column, path: str = "$") -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadledger.functions.json_fields import is_object, json_boolean, json_levels, json_text, parse_body
+from spreadledger.functions.json_fields import is_object, json_boolean, json_levels, json_text, with_document
 from spreadledger.functions.once import computed_once
 
 TICKER_FIELDS = ["book", "created_at", "bid", "ask"]
@@ -18,7 +18,7 @@ TICKER_FIELDS = ["book", "created_at", "bid", "ask"]
 
 def with_parsed_body(raw: DataFrame) -> DataFrame:
     """The raw rows with ``_doc``, the body parsed once per row (see ``computed_once``)."""
-    return raw.withColumn("_doc", computed_once(parse_body(F.col("body"))))
+    return with_document(raw, "body", "_doc")
 
 
 def ticker_feed(raw: DataFrame) -> DataFrame:
