@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spreadledger.sinks.csv_text import KEEP_TEXT
 from spreadledger.sinks.publish import current_run, publish, run_path
 
 MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -42,7 +43,7 @@ def export_report(df: DataFrame, path: str) -> int:
         _printable(df)
         .observe(seen, F.count(F.lit(1)).alias("rows"))
         .write.mode("errorifexists")
-        .option("header", True)
+        .options(header=True, **KEEP_TEXT)
         .option("timestampNTZFormat", MICROSECONDS)
         .option("timestampFormat", MICROSECONDS + "XXX")
         .csv(path)

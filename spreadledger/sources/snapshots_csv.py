@@ -19,9 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spreadledger import schemas
-
-# A null marker that cannot occur in the files, so that only unquoted empty fields become NULL.
-UNUSED_NULL_MARKER = "\u0000"
+from spreadledger.sinks.csv_text import READ_TEXT
 
 
 def _as_text(schema: T.StructType) -> T.StructType:
@@ -37,14 +35,18 @@ def _typed(name: str, data_type: T.DataType) -> Column:
     return F.when(text.isNotNull() & value.isNull(), F.raise_error(message)).otherwise(value)
 
 
-def load_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read one snapshot file (or folder of files) into typed columns bound by position."""
+def load_snapshot(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
+    """Read one snapshot file (or folder of files) into typed columns bound by position.
+
+    ``multi_line`` accepts line breaks inside quoted fields; each file is then read by one task.
+    """
     text = (
         spark.read.schema(_as_text(schema))
         .option("header", True)
         .option("enforceSchema", True)
         .option("mode", "FAILFAST")
-        .option("nullValue", UNUSED_NULL_MARKER)
+        .option("multiLine", multi_line)
+        .options(**READ_TEXT)
         .csv(path)
     )
     typed = text.select(*[_typed(f.name, f.dataType).alias(f.name) for f in schema.fields])

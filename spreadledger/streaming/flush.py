@@ -3,29 +3,33 @@
 The submissions are read as a stream up to what is available now. Valid records with a usable
 quote time are appended to the CSV archive and the others are set apart, each through a file sink
 with its own checkpoint, so a record is never flushed twice and a second flush with no new input
-writes nothing. The count of processed records is observed inside the queries, not recounted; a
-drained run makes few micro-batches, well within the progress reports a query keeps.
+writes nothing. A third query keeps the number of valid records of each of its batches beside the
+progress, so the count covers any number of batches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadledger.functions.clock import has_quote_time_shape
 from spreadledger.sinks.archive import archive_layout, archive_rows
+from spreadledger.sinks.csv_text import KEEP_TEXT
 from spreadledger.sources import submissions
 from spreadledger.streaming.monitor import DRAIN, Trigger, shuffle_partitions, wait_all
 
 
-def observed_rows(query, metric: str) -> int:
-    """Sum of an observed ``rows`` metric over the progress reports of one run of a query."""
-    total = 0
-    for progress in query.recentProgress:
-        row = progress.observedMetrics.get(metric)
-        if row is not None:
-            total += int(row["rows"])
-    return total
+class _BatchCounts:
+    """Writes the number of rows of each batch; a replayed batch writes its number again."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.agg(F.count(F.lit(1)).alias("rows"))
+        rows.write.mode("overwrite").parquet(f"{self.folder}/batch={batch_id}")
 
 
 def flush_pending(
@@ -40,26 +44,29 @@ def flush_pending(
     assessed = submissions.assess_submissions(posted)
     valid = assessed.where(F.col("reject_reason").isNull())
     usable = has_quote_time_shape(F.col("orderbook_timestamp"))
-    metric = "flushed"
     to_archive = archive_rows(
         valid.where(usable).select("orderbook_timestamp", "book", "bid", "ask", "spread")
     ).repartition(shuffle_partitions(posted), *archive_layout())
     unusable = valid.where(~usable).select("submission_id", "orderbook_timestamp", "book", "bid", "ask", "spread")
 
     archive_writer = (
-        to_archive.observe(metric, F.count(F.lit(1)).alias("rows"))
-        .writeStream.format("csv")
-        .option("header", True)
+        to_archive.writeStream.format("csv")
+        .options(header=True, **KEEP_TEXT)
         .option("path", archive)
         .option("checkpointLocation", f"{checkpoint_root}/archive")
         .partitionBy(*archive_layout())
     )
     apart_writer = (
-        unusable.observe(metric, F.count(F.lit(1)).alias("rows"))
-        .writeStream.format("parquet")
+        unusable.writeStream.format("parquet")
         .option("path", set_apart)
         .option("checkpointLocation", f"{checkpoint_root}/set_apart")
     )
-    queries = [trigger.apply(archive_writer).start(), trigger.apply(apart_writer).start()]
-    wait_all(queries)
-    return sum(observed_rows(q, metric) for q in queries)
+    counts = f"{checkpoint_root}/counts/run={uuid.uuid4().hex}"
+    spark.range(1).select(F.lit(0).cast("long").alias("rows")).write.parquet(f"{counts}/batch=-1")
+    count_writer = (
+        valid.select("submission_id")
+        .writeStream.foreachBatch(_BatchCounts(counts))
+        .option("checkpointLocation", f"{checkpoint_root}/count")
+    )
+    wait_all([trigger.apply(writer).start() for writer in (archive_writer, apart_writer, count_writer)])
+    return int(spark.read.parquet(counts).agg(F.sum("rows")).first()[0])

@@ -36,6 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spreadledger.operators import market
 from spreadledger.sinks.alerts import Sender, deliver
 from spreadledger.sinks.archive import archive_layout, archive_rows
+from spreadledger.sinks.csv_text import KEEP_TEXT
 
 ARCHIVE_EVERY = "10 minutes"
 
@@ -96,7 +97,7 @@ def start_spread_archive(assessed: DataFrame, archive: str, checkpoint: str,
     rows = rows.repartition(shuffle_partitions(assessed), *layout)
     writer = (
         rows.writeStream.format("csv")
-        .option("header", True)
+        .options(header=True, **KEEP_TEXT)
         .option("path", archive)
         .option("checkpointLocation", checkpoint)
         .partitionBy(*layout)
