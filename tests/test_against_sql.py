@@ -17,6 +17,8 @@ MODULES = [warehouse_reports, model_jobs, market_jobs]
 # Facts that write a partitioned copy are checked once, on the regular tables, to keep the run short.
 WRITING_JOBS = {"deposit_fact", "withdrawal_fact", "event_fact", "login_fact"}
 
+DIMENSIONS = ("currency_dimension", "status_dimension")
+
 
 def _pairs():
     for module in MODULES:
@@ -40,4 +42,10 @@ def test_job_matches_sql(spark, module, name, sql, folder):
     expected = con.execute(sql)
     columns = [d[0] for d in expected.description]
     assert result.columns == columns
-    assert_same_rows(result.collect(), expected.fetchall(), name)
+    rows = expected.fetchall()
+    if name in DIMENSIONS and not rows:
+        # The statement gives no rows where a key is NULL; the job says so.
+        with pytest.raises(Exception, match="cannot be a key"):
+            result.collect()
+    else:
+        assert_same_rows(result.collect(), rows, name)
