@@ -166,16 +166,24 @@ def run_sql_report(spark: SparkSession, views: dict[str, DataFrame], sql: str, a
     """Run caller-supplied SQL over the model tables, registered as temporary views by name.
 
     ``args`` binds named parameters (``:day``) safely instead of formatting them into the text.
-    Column names come from the result.
+    Column names come from the result. The names are free again afterwards: the statement is bound
+    to its tables when it is analysed, and temporary views of the caller are put back.
     """
+    own = {t.name: spark.table(f"`{t.name}`") for t in spark.catalog.listTables() if t.isTemporary and t.name in views}
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(sql, args=args or None)
+    try:
+        return spark.sql(sql, args=args or None)
+    finally:
+        for name in views:
+            spark.catalog.dropTempView(name)
+        for name, df in own.items():
+            df.createOrReplaceTempView(name)
 
 
 def ad_hoc_sql_report(spark: SparkSession, tables_dir: str, sql: str = DEFAULT_AD_HOC_SQL, name: str = "ad_hoc",
-                      out: str | None = None) -> DataFrame:
-    """Run a SQL statement over the model built from the staging tables and export it as a report."""
+                      out: str | None = None, args: dict | None = None) -> DataFrame:
+    """Run a SQL statement, with named parameters if any, over the model built from the staging tables and export it as a report."""
     snaps = staging_snapshots(spark, tables_dir)
     deposit, withdrawal = model.deposit_fact(snaps["deposits"]), model.withdrawal_fact(snaps["withdrawals"])
     events = snaps["user_events"]
@@ -188,7 +196,7 @@ def ad_hoc_sql_report(spark: SparkSession, tables_dir: str, sql: str = DEFAULT_A
         "all_transactions": model.all_transactions(deposit, withdrawal),
         "all_events": model.all_events(model.event_fact(events), model.login_fact(events)),
     }
-    result = run_sql_report(spark, views, sql)
+    result = run_sql_report(spark, views, sql, args)
     out = out or workspace.new_run_dir(spark, "ad_hoc")
     export_reports({name: result}, out)
     return result

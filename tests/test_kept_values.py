@@ -10,6 +10,7 @@ from spreadledger.functions.clock import has_quote_time_shape, quote_instant
 from spreadledger.functions.json_fields import with_document
 from spreadledger.functions.prices import parse_price
 from spreadledger.operators import audits
+from spreadledger.plans import warehouse_refresh
 from spreadledger.sinks import archive
 from spreadledger.sinks.report_csv import export_report
 from spreadledger.sinks.csv_text import KEEP_TEXT, READ_TEXT
@@ -17,6 +18,7 @@ from spreadledger.sources import snapshots_csv
 from spreadledger.sources.poll_stream import PollReader
 from spreadledger.streaming import flush
 from spreadledger.streaming.monitor import DRAIN
+from tests.conftest import data_dir
 
 # Made up to be awkward for CSV.
 AWKWARD = ["a ", " a", "", 'say "hi"', "back\\slash", "a,b", None]
@@ -98,3 +100,13 @@ def test_subtype_rules_report_a_seeded_violation(spark):
     logins = spark.createDataFrame([("login",), ("logout",)], "event_name string")
     found = audits.subtype_rule_audit(deposits, withdrawals, logins).collect()
     assert {r.table_name: r.violations for r in found} == {"deposit": 1, "withdrawal": 2, "login_event": 1}
+
+
+def test_ad_hoc_sql_binds_parameters_and_leaves_views_alone(spark, scratch):
+    spark.range(3).createOrReplaceTempView("deposit")
+    sql = "SELECT count(*) AS n FROM deposit WHERE currency_code = :code"
+    found = warehouse_refresh.ad_hoc_sql_report(spark, f"{data_dir()}/sf0.001", sql, out=f"{scratch}/out", args={"code": "mxn"})
+    want = spark.read.parquet(f"{data_dir()}/sf0.001/deposits.parquet").where("currency = 'mxn'").count()
+    assert found.first().n == want > 0
+    assert spark.table("deposit").columns == ["id"]
+    spark.catalog.dropTempView("deposit")
