@@ -22,6 +22,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,29 +60,29 @@ def near_duplicates(
     rows = texts(docs, id_column, text_column)
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(rows, shingle_words))
     sets = saved(
-        rows.mapInArrow(
-            lambda batches: _signatures(batches, shingle_words, threshold, frequent.value),
-            "doc_id long, n_shingles long, set_id long, prefixes array<long>",
-        ),
+        rows.mapInArrow(lambda batches: _sizes(batches, shingle_words), "doc_id long, n_shingles long, set_id long"),
         "similarity-join",
     )
     linked = sets.filter("doc_id is not null and n_shingles > 0")
-    firsts = linked.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-
-    prefixes = linked.select("set_id", F.explode("prefixes").alias("prefix"))
-    shared = prefixes.groupBy("prefix").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).filter("a <> b")
-    gathered = components(prefixes.join(shared, "prefix").select(F.col("set_id").alias("a"), F.col("a").alias("b")))
-
-    compared = firsts.join(gathered.withColumnRenamed("node", "set_id"), "set_id")
-    members = saved(
-        rows.join(compared.withColumnRenamed("component", "gathering"), "doc_id").mapInArrow(
-            lambda batches: _shingle_sets(batches, shingle_words, threshold, frequent.value),
-            "gathering long, set_id long, n_shingles long, shingles binary, prefixes binary",
-        ),
-        "similarity-join",
+    firsts = linked.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+
+    prefixes = rows.filter("doc_id is not null").mapInArrow(
+        lambda batches: _prefixes(batches, shingle_words, threshold, frequent.value), "prefix long, set_id long"
+    )
+    gathered = components(_sharing(prefixes))
+
+    compared = firsts.join(
+        gathered.select(F.col("node").alias("set_id"), F.col("component").alias("gathering")), "set_id"
+    )
+    sizes = compared.groupBy("gathering").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("n_blocks")
+    )
+    members = rows.join(compared.join(sizes, "gathering").drop("n_shingles"), "doc_id").mapInArrow(
+        lambda batches: _shingle_sets(batches, shingle_words),
+        "gathering long, n_blocks int, set_id long, shingles binary",
     )
     links = components(_blocks(members).groupBy("gathering", "left", "right").applyInArrow(
-        lambda block: _links(block, similarity_percent), "a long, b long"
+        lambda block: _links(block, similarity_percent, threshold, frequent.value), "a long, b long"
     ))
     smallest = (
         links.withColumnRenamed("node", "set_id")
@@ -95,8 +96,7 @@ def near_duplicates(
         .select("set_id", F.coalesce("component_id", "doc_id").alias("component_id"))
     )
     return (
-        sets.drop("prefixes")
-        .join(by_set, "set_id", "left")
+        sets.join(by_set, "set_id", "left")
         .select(
             "doc_id",
             "n_shingles",
@@ -125,19 +125,60 @@ def _frequent(rows: DataFrame, shingle_words: int) -> np.ndarray:
     return np.sort(top.column("shingle").to_numpy().view(np.uint64))
 
 
+def _sharing(prefixes: DataFrame) -> DataFrame:
+    """Edges ``a, b`` that join all sets with a common prefix.
+
+    The rows are dealt out by ranges of prefix and set, so a prefix of very many sets is spread over
+    several tasks. Each task links the sets of a prefix to the first of them; the prefixes at its
+    two ends may go on in other tasks and are returned as well, to be linked across them.
+    """
+    edges = saved(
+        prefixes.repartitionByRange("prefix", "set_id")
+        .sortWithinPartitions("prefix", "set_id")
+        .mapInArrow(_linked_runs, "a long, b long, open_prefix long"),
+        "similarity-join",
+    )
+    ends = edges.filter("open_prefix is not null").select("open_prefix", "a")
+    least = ends.groupBy("open_prefix").agg(F.min("a").alias("b"))
+    return edges.filter("open_prefix is null").select("a", "b").unionByName(ends.join(least, "open_prefix").select("a", "b"))
+
+
+def _linked_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges from each set to the first one with its prefix, and the first and last prefix with their first sets."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        prefixes, sets = (batch.column(name).to_numpy() for name in ("prefix", "set_id"))
+        starts = np.flatnonzero(np.concatenate([[True], prefixes[1:] != prefixes[:-1]]))
+        heads = sets[starts]
+        if last is None:
+            yield _edges(heads[:1], heads[:1], prefixes[:1])
+        elif last[0] == prefixes[0]:
+            heads[0] = last[1]
+        last = prefixes[-1], heads[-1]
+        firsts = np.repeat(heads, np.diff(np.append(starts, len(sets))))
+        several = sets != firsts
+        yield _edges(sets[several], firsts[several])
+    if last is not None:
+        yield _edges([last[1]], [last[1]], [last[0]])
+
+
+def _edges(a: np.ndarray, b: np.ndarray, prefix: np.ndarray | None = None) -> pa.RecordBatch:
+    columns = [pa.array(a, pa.int64()), pa.array(b, pa.int64())]
+    columns.append(pa.nulls(len(a), pa.int64()) if prefix is None else pa.array(prefix, pa.int64()))
+    return pa.RecordBatch.from_arrays(columns, ["a", "b", "open_prefix"])
+
+
 def _blocks(members: DataFrame) -> DataFrame:
     """Each set once for every pair of blocks that its own block is in."""
-    sizes = members.groupBy("gathering").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("n_blocks")
-    )
-    placed = members.join(sizes, "gathering").withColumn("block", F.expr("pmod(xxhash64(set_id), n_blocks)"))
+    placed = members.withColumn("block", F.expr("pmod(xxhash64(set_id), n_blocks)"))
     return placed.withColumn("other", F.explode(F.expr("sequence(0, n_blocks - 1)"))).select(
         "gathering",
         F.least("block", "other").alias("left"),
         F.greatest("block", "other").alias("right"),
         "set_id",
         "shingles",
-        "prefixes",
     )
 
 
@@ -180,43 +221,40 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles)))[0].view(np.int64))
 
 
-def _signatures(
-    batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: Fraction, frequent: np.ndarray
-) -> Iterator[pa.RecordBatch]:
+def _sizes(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
-            found = list(shingle_sets(part.column("text"), shingle_words))
-            prefixes = [class_prefixes(x, threshold, frequent).view(np.int64) for x in found]
-            ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("doc_id"),
-                    pa.array([len(x) for x in found], pa.int64()),
-                    pa.array([_set_id(x) for x in found], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes))),
-                ],
-                ["doc_id", "n_shingles", "set_id", "prefixes"],
-            )
+            found = [(len(x), _set_id(x)) for x in shingle_sets(part.column("text"), shingle_words)]
+            counts, ids = (pa.array(values, pa.int64()) for values in zip(*found, strict=True))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), counts, ids], ["doc_id", "n_shingles", "set_id"])
 
 
-def _shingle_sets(
+def _prefixes(
     batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: Fraction, frequent: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
+    """The prefixes of all sets; of equal sets in one slice, only the first gives its own."""
+    for batch in batches:
+        for part in slices(batch):
+            found = {_set_id(x): x for x in shingle_sets(part.column("text"), shingle_words) if len(x)}
+            prefixes = [class_prefixes(x, threshold, frequent).view(np.int64) for x in found.values()]
+            if prefixes:
+                ids = np.repeat(np.array(list(found), dtype=np.int64), [len(x) for x in prefixes])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(prefixes)), pa.array(ids)], ["prefix", "set_id"]
+                )
+
+
+def _shingle_sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     """The sets to compare. Where an id repeats with different texts, only the wanted set is taken."""
     for batch in batches:
         for part in slices(batch):
-            out = []
-            wanted = zip(part.column("gathering").to_pylist(), part.column("set_id").to_pylist(), strict=True)
-            for (gathering, set_id), x in zip(wanted, shingle_sets(part.column("text"), shingle_words), strict=True):
-                if _set_id(x) == set_id:
-                    out.append((gathering, set_id, len(x), x.tobytes(), class_prefixes(x, threshold, frequent).tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([x[i] for x in out], kind)
-                    for i, kind in enumerate([pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()])
-                ],
-                ["gathering", "set_id", "n_shingles", "shingles", "prefixes"],
+            found = list(shingle_sets(part.column("text"), shingle_words))
+            wanted = pa.array([_set_id(x) for x in found], pa.int64())
+            sets = pa.RecordBatch.from_arrays(
+                [*(part.column(name) for name in ("gathering", "n_blocks", "set_id")), pa.array([x.tobytes() for x in found])],
+                ["gathering", "n_blocks", "set_id", "shingles"],
             )
+            yield sets.filter(pc.equal(wanted, part.column("set_id")))
 
 
 class Overlaps:
@@ -241,17 +279,17 @@ class Overlaps:
         return np.bincount(self.owners[places], minlength=self.n)
 
 
-def _links(block: pa.Table, similarity_percent: int) -> pa.Table:
+def _links(block: pa.Table, similarity_percent: int, threshold: Fraction, frequent: np.ndarray) -> pa.Table:
     """Links that join the sets of a block pair as far as similar pairs join them."""
     ids = block.column("set_id").to_numpy()
     order = np.unique(ids, return_index=True)[1]
     ids = ids[order]
-    columns = [block.column(name).to_pylist() for name in ("shingles", "prefixes")]
-    shingles, prefixes = ([np.frombuffer(values[i], dtype=np.uint64) for i in order] for values in columns)
+    values = block.column("shingles").to_pylist()
+    shingles = [np.frombuffer(values[i], dtype=np.uint64) for i in order]
     sizes = np.array([len(x) for x in shingles])
     part, found = np.arange(len(ids)), []
     if len(ids) > 1:
-        agreeing = Overlaps(prefixes)
+        agreeing = Overlaps([class_prefixes(x, threshold, frequent) for x in shingles])
         values, codes = np.unique(np.concatenate(shingles), return_inverse=True)
         codes, marks = np.split(codes, np.cumsum(sizes)[:-1]), np.zeros(len(values), dtype=bool)
         for i in range(len(ids) - 1):
