@@ -7,7 +7,7 @@ record) or rejected with a reason; the two sets are disjoint and cover the feed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadledger.functions.clock import clock_date, clock_parts, has_quote_time_shape, quote_instant
@@ -277,3 +277,53 @@ def alert_text(spreads: DataFrame, prefix: str = "Alert! Spread exceeded thresho
     """response_id and the alert message: a fixed prefix, then the spread record as JSON."""
     record = F.to_json(F.struct("orderbook_timestamp", "book", "bid", "ask", "spread"))
     return spreads.select("response_id", F.concat(F.lit(prefix), record).alias("text"))
+
+
+def spread_breach_episodes(spreads: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Unbroken runs of a book's quotes above the threshold, in the order of their instants.
+
+    Quotes are ordered within an hour of a book. Only the first and last run of an hour can go on in
+    another one, so no more than those are ordered within a book.
+    """
+    quotes = spreads.select(
+        "book",
+        F.struct(quote_instant(F.col("orderbook_timestamp")).alias("at"), "response_id").alias("first"),
+        "spread",
+        (F.col("spread") > F.lit(float(threshold))).alias("breach"),
+    ).select("*", F.col("first").alias("last"), F.lit(1).alias("quotes"), F.date_trunc("hour", "first.at").alias("hour"))
+    runs = _joined_while_alike(quotes.withColumnRenamed("spread", "max_spread"), ["book", "hour"])
+    in_hour = Window.partitionBy("book", "hour")
+    placed = runs.withColumn("inner", (F.col("run") > F.min("run").over(in_hour)) & (F.col("run") < F.max("run").over(in_hour)))
+    edges = _joined_while_alike(placed.where(~F.col("inner")).drop("run"), ["book"], apart="hour")
+    columns = ["book", "breach", "first", "last", "quotes", "max_spread"]
+    return placed.where("inner").select(*columns).unionByName(edges.select(*columns)).where("breach").select(
+        "book",
+        F.col("first.response_id").alias("first_response_id"),
+        F.col("last.response_id").alias("last_response_id"),
+        F.col("first.at").alias("started_at"),
+        F.col("last.at").alias("ended_at"),
+        "quotes",
+        "max_spread",
+    )
+
+
+def _joined_while_alike(pieces: DataFrame, keys: list[str], apart: str | None = None) -> DataFrame:
+    """Neighbouring pieces that are both above the threshold, or both not, as one.
+
+    Pieces with the same value of ``apart`` are known to have others between them and stay apart.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("first")
+    changes = F.coalesce(F.col("breach") != F.lag("breach").over(in_order), F.lit(True))
+    if apart:
+        changes |= F.col(apart) == F.lag(apart).over(in_order)
+    return (
+        pieces.withColumn("_changes", changes.cast("long"))
+        .withColumn("run", F.sum("_changes").over(in_order))
+        .groupBy(*keys, "run", "breach")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("quotes").alias("quotes"),
+            F.max("max_spread").alias("max_spread"),
+        )
+    )

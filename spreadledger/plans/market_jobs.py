@@ -59,6 +59,11 @@ def alert_counts_by_book_day(spark: SparkSession, tables_dir: str, threshold: fl
     return market.alert_counts_by_book_day(ticker_spreads(spark, tables_dir), threshold)
 
 
+def spread_breach_episodes(spark: SparkSession, tables_dir: str, threshold: float = market.DEFAULT_THRESHOLD) -> DataFrame:
+    """Consecutive quotes above the threshold as one incident each."""
+    return market.spread_breach_episodes(ticker_spreads(spark, tables_dir), threshold)
+
+
 def approx_spread_quantiles_by_book_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.approx_spread_quantiles_by_book_day(ticker_spreads(spark, tables_dir))
 

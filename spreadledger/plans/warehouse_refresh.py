@@ -200,3 +200,20 @@ def ad_hoc_sql_report(spark: SparkSession, tables_dir: str, sql: str = DEFAULT_A
     out = out or workspace.new_run_dir(spark, "ad_hoc")
     export_reports({name: result}, out)
     return result
+
+
+TRANSACTION_TOTALS_SQL = """
+SELECT type, tx_status_code, COUNT(*) AS transactions, SUM(amount) AS total_amount
+FROM all_transactions
+WHERE currency_code = :currency
+  AND CAST(event_timestamp AS DATE) BETWEEN CAST(:first_day AS DATE) AND CAST(:last_day AS DATE)
+GROUP BY type, tx_status_code
+"""
+
+
+def parameterized_sql_report(spark: SparkSession, tables_dir: str, currency: str = "mxn",
+                             first_day: str = "2021-05-01", last_day: str = "2021-05-31",
+                             out: str | None = None) -> DataFrame:
+    """Transactions and their total per type and status, for one currency and a range of days."""
+    args = {"currency": currency, "first_day": first_day, "last_day": last_day}
+    return ad_hoc_sql_report(spark, tables_dir, TRANSACTION_TOTALS_SQL, "transaction_totals", out, args)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spreadledger.operators import inspection, model, reports
+from spreadledger.operators import activity, inspection, model, reports
 from spreadledger.sources import tables
 
 
@@ -302,3 +302,55 @@ BUSIEST_DEPOSIT_DAYS_SQL = """
 SELECT CAST(event_timestamp AS DATE) AS mdate, COUNT(DISTINCT user_id) AS mcount FROM deposits
 GROUP BY 1 ORDER BY mcount DESC, mdate ASC NULLS FIRST LIMIT 10
 """
+
+
+def user_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each user's events grouped into sessions that a longer pause separates."""
+    return activity.user_sessions(tables.user_events(spark, tables_dir), gap_minutes)
+
+
+USER_SESSIONS_SQL = """
+WITH ordered AS (
+  SELECT *, LAG(event_timestamp) OVER (PARTITION BY user_id ORDER BY event_timestamp) AS before
+  FROM user_events WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL
+), numbered AS (
+  SELECT *, SUM(CASE WHEN event_timestamp <= before + INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+    OVER (PARTITION BY user_id ORDER BY event_timestamp, before NULLS FIRST ROWS UNBOUNDED PRECEDING) AS session
+  FROM ordered
+)
+SELECT user_id, MIN(event_timestamp) AS session_start, MAX(event_timestamp) AS session_end,
+  COUNT(*) AS events, COUNT(*) FILTER (event_name = 'login') AS logins
+FROM numbered GROUP BY user_id, session
+"""
+
+
+def user_retention_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users of each starting month are active in later months."""
+    return activity.user_retention_by_month(tables.deposits(spark, tables_dir), tables.withdrawals(spark, tables_dir))
+
+
+USER_RETENTION_BY_MONTH_SQL = """
+WITH active AS (
+  SELECT user_id, CAST(DATE_TRUNC('month', event_timestamp) AS DATE) AS month FROM deposits
+  UNION SELECT user_id, CAST(DATE_TRUNC('month', event_timestamp) AS DATE) FROM withdrawals
+), firsts AS (
+  SELECT user_id, MIN(month) AS cohort_month FROM active WHERE month IS NOT NULL GROUP BY user_id
+)
+SELECT cohort_month, CAST(DATE_DIFF('month', cohort_month, month) AS INTEGER) AS months_since, COUNT(*) AS active_users
+FROM active JOIN firsts USING (user_id) WHERE month IS NOT NULL GROUP BY ALL
+"""
+
+
+def withdrawals_with_previous_login(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each withdrawal with the user's last login before it; those without a recent one stand out."""
+    return activity.with_previous_login(tables.withdrawals(spark, tables_dir), _login_fact(spark, tables_dir))
+
+
+WITHDRAWALS_WITH_PREVIOUS_LOGIN_SQL = """
+WITH logins AS (
+  SELECT DISTINCT user_id, event_timestamp AS previous_login FROM user_events
+  WHERE event_name = 'login' AND user_id IS NOT NULL AND event_timestamp IS NOT NULL
+)
+SELECT w.id, w.event_timestamp, w.user_id, w.amount, w.currency, l.previous_login
+FROM withdrawals w ASOF LEFT JOIN logins l ON w.user_id = l.user_id AND w.event_timestamp >= l.previous_login
+"""
