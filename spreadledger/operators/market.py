@@ -19,6 +19,8 @@ from spreadledger.sources.feeds import envelope, envelope_for_pricing
 DEFAULT_THRESHOLD = 0.1  # percent: 0.1 means a spread of 0.1% of the ask
 DEFAULT_BOOKS = ("btc_mxn", "usd_mxn")
 
+AMOUNT = "decimal(36,18)"
+
 SPREAD_COLUMNS = ["response_id", "orderbook_timestamp", "book", "bid", "ask", "spread"]
 
 
@@ -114,6 +116,11 @@ def assess_order_books(raw: DataFrame) -> DataFrame:
     The best ask is the lowest ask and the best bid the highest bid, compared as numbers (a text
     comparison would rank 10.5 below 9.5). All work is per row, over the level arrays.
     """
+    return _assess_levels(raw).drop("_asks", "_bids")
+
+
+def _assess_levels(raw: DataFrame) -> DataFrame:
+    """The assessed order books with their price levels."""
     doc = F.col("_doc")
     books = envelope_for_pricing(raw, "asks").select(
         "response_id",
@@ -162,6 +169,8 @@ def assess_order_books(raw: DataFrame) -> DataFrame:
         ask.alias("ask"),
         spread_percent(bid, ask).alias("spread"),
         reason.alias("reject_reason"),
+        "_asks",
+        "_bids",
     )
 
 
@@ -169,6 +178,50 @@ def order_book_spreads(raw: DataFrame) -> DataFrame:
     return accepted(assess_order_books(raw))
 
 
+def order_book_fill_prices(raw: DataFrame, amount: float | str = 5) -> DataFrame:
+    """The average price of buying (``fill_ask``) and of selling (``fill_bid``) ``amount`` at once.
+
+    One row per accepted snapshot. Levels are used up from the best price on, the last one in part.
+    Levels without a positive decimal amount count as empty. A side that holds less than ``amount``
+    gives NULL. Amounts add exactly, to 18 decimal places.
+    """
+    return _assess_levels(raw).where(F.col("reject_reason").isNull()).select(
+        "response_id",
+        "book",
+        _fill_price("_asks", amount, lowest_first=True).alias("fill_ask"),
+        _fill_price("_bids", amount, lowest_first=False).alias("fill_bid"),
+    )
+
+
+def _fill_price(levels: str, amount: float | str, lowest_first: bool) -> Column:
+    wanted = F.lit(str(amount)).cast(AMOUNT)
+
+    def offer(level: Column) -> Column:
+        size = parse_price(level["amount"])
+        # Far more than is wanted may not fit the decimal type, and serves no better than enough.
+        held = F.when(size > F.lit(2.0 * float(amount)), wanted).otherwise(
+            F.when(size > 0, level["amount"].try_cast(AMOUNT))
+        )
+        return F.struct(parse_price(level["price"]).alias("price"), held.alias("held"))
+
+    offers = F.filter(F.transform(levels, offer), lambda o: o["held"] > 0)
+
+    def take(state: Column, o: Column) -> Column:
+        taken = F.least(state["open"], o["held"])
+        return F.struct(
+            (state["open"] - taken).cast(AMOUNT).alias("open"),
+            (state["cost"] + taken.cast("double") * o["price"]).alias("cost"),
+        )
+
+    start = F.struct(wanted.alias("open"), F.lit(0.0).alias("cost"))
+    return F.aggregate(
+        F.sort_array(offers, asc=lowest_first),
+        start,
+        take,
+        lambda state: F.when(state["open"] == 0, state["cost"] / F.lit(float(amount))),
+    )
+
+
 def spread_alerts(spreads: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Spreads strictly above the threshold (percent). Negative spreads never alert."""
     return spreads.where(F.col("spread") > F.lit(float(threshold)))

@@ -42,6 +42,11 @@ def order_book_spreads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.order_book_spreads(tables.order_book_responses(spark, tables_dir))
 
 
+def order_book_fill_prices(spark: SparkSession, tables_dir: str, amount: float | str = 5) -> DataFrame:
+    """What trading ``amount`` at once costs against each order-book snapshot."""
+    return market.order_book_fill_prices(tables.order_book_responses(spark, tables_dir), amount)
+
+
 def spread_alerts(spark: SparkSession, tables_dir: str, threshold: float = market.DEFAULT_THRESHOLD) -> DataFrame:
     return market.spread_alerts(ticker_spreads(spark, tables_dir), threshold)
 

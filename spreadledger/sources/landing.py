@@ -20,13 +20,17 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spreadledger import schemas
 
 Fetcher = Callable[[dict], "str | None"]
 
+LANDED = StructType([*schemas.FEED_RESPONSE.fields, StructField("endpoint", StringType())])
+
 ENDPOINT_PATHS = {"ticker": "ticker", "order_book": "order_book"}
 
 
@@ -94,6 +98,29 @@ def write_landed(landed: DataFrame, landing_dir: str) -> None:
     )
 
 
+def not_landed(plan: DataFrame, landing_dir: str) -> DataFrame:
+    """The polls of ``plan`` whose answers are not in the landing folder yet, so that a job can run again."""
+    try:
+        landed = read_landed(plan.sparkSession, landing_dir)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return plan
+    return plan.join(landed.select(F.col("response_id").alias("poll_id"), "endpoint"), ["poll_id", "endpoint"], "left_anti")
+
+
+def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return spark.read.schema(LANDED).parquet(landing_dir)
+
+
+def stream_landed(spark: SparkSession, landing_dir: str, endpoint: str = "ticker") -> DataFrame:
+    """The answers of one endpoint as a stream of landed files.
+
+    The folder is read from its root, so that only committed files count where a stream fills it.
+    """
+    return spark.readStream.schema(LANDED).parquet(landing_dir).where(F.col("endpoint") == endpoint).drop("endpoint")
+
+
 # Fetching runs in executor Python workers; shipping this module by value means the workers need
 # only PySpark and pandas, not this package, on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

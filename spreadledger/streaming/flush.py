@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadledger.functions.clock import has_quote_time_shape
-from spreadledger.sinks.archive import archive_layout, archive_rows
+from spreadledger.sinks.archive import archive_layout, streamed_archive_rows
 from spreadledger.sinks.csv_text import KEEP_TEXT
 from spreadledger.sources import submissions
-from spreadledger.streaming.monitor import DRAIN, Trigger, shuffle_partitions, wait_all
+from spreadledger.streaming.monitor import DRAIN, Trigger, wait_all
 
 
 class _BatchCounts:
@@ -44,9 +44,9 @@ def flush_pending(
     assessed = submissions.assess_submissions(posted)
     valid = assessed.where(F.col("reject_reason").isNull())
     usable = has_quote_time_shape(F.col("orderbook_timestamp"))
-    to_archive = archive_rows(
-        valid.where(usable).select("orderbook_timestamp", "book", "bid", "ask", "spread")
-    ).repartition(shuffle_partitions(posted), *archive_layout())
+    to_archive = streamed_archive_rows(
+        valid.where(usable).select("submission_id", "orderbook_timestamp", "book", "bid", "ask", "spread"), "submission_id"
+    )
     unusable = valid.where(~usable).select("submission_id", "orderbook_timestamp", "book", "bid", "ask", "spread")
 
     archive_writer = (

@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spreadledger.operators import market
 from spreadledger.sinks.alerts import Sender, deliver
-from spreadledger.sinks.archive import archive_layout, archive_rows
+from spreadledger.sinks.archive import IDS_PER_FILE, archive_layout, streamed_archive_rows
 from spreadledger.sinks.csv_text import KEEP_TEXT
 
 ARCHIVE_EVERY = "10 minutes"
@@ -59,10 +59,6 @@ class Trigger:
 DRAIN = Trigger(available_now=True)
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def assessed_quotes(responses: DataFrame, books=None) -> DataFrame:
     """Every response (of the configured books, when given) with its spread or reject reason."""
     rows = responses if books is None else market.for_books(responses, books)
@@ -85,16 +81,11 @@ def start_spread_stream(assessed: DataFrame, out: str, checkpoint: str, trigger:
 
 def start_spread_archive(assessed: DataFrame, archive: str, checkpoint: str,
                          trigger: Trigger = Trigger(every=ARCHIVE_EVERY), grain: str = "hour",
-                         by_book: bool = True) -> StreamingQuery:
-    """Accepted spreads appended to the CSV archive, with a header in every file.
-
-    Each micro-batch is hash-partitioned on the folder keys into the session's shuffle partition
-    count, so a folder gets one new file per batch rather than one per input task. The count is
-    explicit: a repartition by columns alone is dropped from a streaming write plan.
-    """
+                         by_book: bool = True, ids_per_file: int = IDS_PER_FILE) -> StreamingQuery:
+    """Accepted spreads appended to the CSV archive, with a header in every file."""
     layout = archive_layout(grain, by_book)
-    rows = archive_rows(_accepted(assessed).select(*market.SPREAD_COLUMNS), grain, by_book)
-    rows = rows.repartition(shuffle_partitions(assessed), *layout)
+    spreads = _accepted(assessed).select(*market.SPREAD_COLUMNS)
+    rows = streamed_archive_rows(spreads, "response_id", grain, by_book, ids_per_file)
     writer = (
         rows.writeStream.format("csv")
         .options(header=True, **KEEP_TEXT)
