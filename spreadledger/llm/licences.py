@@ -1,13 +1,17 @@
 """Licences named or quoted in documents, by their sentences.
 
-Each sentence is normalised and looked up among known licence sentences. A document becomes the
-sequence of their identifiers, in which ordered rules find the licences: a notice such as "Released
-under the MIT License." is a rule of one sentence, a licence text a rule of several in a row.
-Everything is an expression on the text column, so the scan needs no shuffle and no Python.
+The text is normalised, and known licence sentences are looked for in it wherever they stand, so that
+line breaks, comment marks and words around them don't matter. A document becomes the sequence of
+their identifiers, in which ordered rules find the licences: a notice such as "Released under the MIT
+License" is a rule of one sentence, a licence text a rule of several in a row. Everything is an
+expression on the text column, so the scan needs no shuffle and no Python.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +43,14 @@ NAMES = {
     "CC-BY-NC-ND-4.0": ["cc by-nc-nd 4.0", "cc-by-nc-nd-4.0", "creative commons attribution-noncommercial-noderivatives 4.0 international license"],
 }
 
-#: What a notice may say before the licence's name.
+#: Names that mean other things too; only punctuation, a line's end or these words may follow them.
+SHORT_NAMES = {"mit", "isc"}
+AFTER_SHORT_NAME = r"(?=\n|$| (?:and|or|see|copyright|for|with)\b)"
+
+#: What a notice says before the licence's name.
 NOTICE = (
-    r"^(?:(?:this|the) [a-z]+ (?:is|are) )?(?:dual )?(?:licensed|licenced|released|distributed|published|available|made available|provided)"
-    r" under (?:the )?(?:terms of )?(?:the |a )?|^spdx-license-identifier "
+    r"(?:(?<!\bnot\s)(?<!\bnever\s)(?<!\bnot\sbe\s)(?:licensed|licenced|released|distributed|published|available|provided)\sunder"
+    r"(?:\sthe)?(?:\sterms\sof)?(?:\sthe|\sa)?(?:\seither)?(?:\sof)?(?:\sthe)?|spdx-license-identifier)\s"
 )
 
 #: Sentences of licence texts, normalised as in ``normalised``.
@@ -79,7 +87,7 @@ RULES = [
     ("Unlicense", ["unlicense-dedication"]),
 ]
 
-#: Every known sentence has one of these words; a text without them isn't cut into sentences.
+#: Every known sentence has one of these words; a text without them isn't searched.
 MARKS = "(?i)licen[sc]e|permission|redistribut|copyright|warrant|unencumbered| under "
 
 KNOWN = {sentence: name for name, sentence in SENTENCES.items()} | {
@@ -88,12 +96,31 @@ KNOWN = {sentence: name for name, sentence in SENTENCES.items()} | {
 ORDERED_RULES = [(f"notice:{licence}", licence) for licence in NAMES] + [(" ".join(ids), licence) for licence, ids in RULES]
 
 
+def _any_of(phrases: Iterable[str]) -> str:
+    """A pattern for whole phrases in normalised text, the longest first."""
+    found = [
+        re.sub(r"([.-])", r"\\\1", x).replace(" ", r"\s") + (AFTER_SHORT_NAME if x in SHORT_NAMES else "")
+        for x in sorted(phrases, key=len, reverse=True)
+    ]
+    return rf"(?<!\S)(?:{'|'.join(found)})(?!\S)"
+
+
+NAME = _any_of(name for names in NAMES.values() for name in names)
+#: A known sentence, or a notice with one or more names.
+SENTENCE = "|".join(
+    [
+        _any_of(SENTENCES.values()).replace(r"\sthe\sholder\s", r"\s[^\x00]{1,200}?\s"),
+        rf"(?<!\S){NOTICE}{NAME}(?:\s(?:and|or)(?:\sthe)?\s{NAME})*",
+    ]
+)
+
+
 def licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: ``doc_id, licences, sentence_ids``.
 
     ``sentence_ids`` are the known licence sentences in text order, ``licences`` the sorted names
-    (SPDX identifiers) that the rules find in them. Sentences may be wrapped over lines or stand on
-    a line of their own. Both arrays are empty for texts without any, empty texts and NULL.
+    (SPDX identifiers) that the rules find in them. Sentences may be wrapped over lines and have other
+    words around them. Both arrays are empty for texts without any, empty texts and NULL.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = F.when(text.rlike(MARKS), _sentence_ids(text)).otherwise(F.array().cast("array<string>"))
@@ -112,25 +139,20 @@ def licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     )
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower case, words apart by one space, holder names and notice wording made alike."""
-    plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.-]+", " "))
-    plain = F.regexp_replace(plain, r"^(?:[\p{N}a-z]{1,2}[.]? |- )+(?=redistribution|neither)|[. ]+$", "")
-    plain = F.regexp_replace(plain, "^neither the name of .+ nor the names", "neither the name of the holder nor the names")
-    known = plain.isin(list(SENTENCES.values()))
-    return F.when(known, plain).otherwise(F.regexp_replace(plain, NOTICE, "licensed under "))
+def normalised(text: Column) -> Column:
+    """Lower case; a space between words, or a line feed where there is more than spaces."""
+    plain = F.regexp_replace(F.lower(text), r"(?<![\p{L}\p{N}])[.-]|[.-](?![\p{L}\p{N}])", "\n")
+    plain = F.regexp_replace(F.regexp_replace(plain, " {2,}", " "), r"[^\p{L}\p{N} .-]+", "\n")
+    return F.regexp_replace(plain, r" ?\n[ \n]*", "\n")
 
 
 def _sentence_ids(text: Column) -> Column:
-    # A paragraph is read as wrapped sentences; where a line is itself a known sentence, it is one.
     ids = F.create_map(*(F.lit(x) for pair in KNOWN.items() for x in pair))
-    known = list(KNOWN)
 
-    def recognised(parts: Column) -> Column:
-        sentences = F.filter(F.transform(F.filter(parts, lambda x: x.rlike(MARKS)), normalised), lambda x: x.isin(known))
-        return F.transform(sentences, lambda x: F.element_at(ids, x))
+    def identified(sentence: Column) -> Column:
+        plain = F.translate(sentence, "\n", " ")
+        plain = F.regexp_replace(plain, "^neither the name of .+ nor the names", "neither the name of the holder nor the names")
+        names = F.transform(F.regexp_extract_all(plain, F.lit(NAME), F.lit(0)), lambda x: F.element_at(ids, F.concat(F.lit("licensed under "), x)))
+        return F.when(plain.isin(list(SENTENCES.values())), F.array(F.element_at(ids, plain))).otherwise(names)
 
-    lines = F.split(text, r"[\r\n]+|(?<=[.!?])\s+(?![a-z])")
-    paragraphs = F.split(text, r"(?:\r?\n[ \t]*){2,}|(?<=[.!?])\s+(?![a-z])")
-    by_line, by_paragraph = recognised(lines), recognised(paragraphs)
-    return F.when(F.size(by_line) >= F.size(by_paragraph), by_line).otherwise(by_paragraph)
+    return F.flatten(F.transform(F.regexp_extract_all(normalised(text), F.lit(SENTENCE), F.lit(0)), identified))

@@ -74,12 +74,19 @@ DISCLAIMED. IN NO EVENT"""
    to endorse or promote products derived from this software without specific
    prior written permission.
 """
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
     cases = {
         bsd.format(""): ["BSD-2-Clause"],
         bsd.format(endorsement): ["BSD-3-Clause"],
         "Some prose.\nLicensed under CC BY-NC 4.0.\nMore.": ["CC-BY-NC-4.0"],
         "Released under the MIT License. This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0", "MIT"],
         "// SPDX-License-Identifier: MIT": ["MIT"],
+        f"# License\nReleased under the MIT License.\n\n{gpl}": ["GPL-3.0-or-later", "MIT"],
+        f"Released under the MIT License\n{gpl}": ["GPL-3.0-or-later", "MIT"],
+        f"Released under the ISC license\n\n{bsd.format('')}": ["BSD-2-Clause", "ISC"],
         "He had a licence to drive.": [],
         "": [],
         None: [],
