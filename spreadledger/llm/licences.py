@@ -19,20 +19,13 @@ from spreadledger.llm.tables import texts
 
 #: Licences by the names that notices use, in lower case without punctuation between words.
 NAMES = {
-    "Apache-2.0": ["apache license version 2.0", "apache license 2.0", "apache license v2.0", "apache-2.0", "apache 2.0 license"],
+    "Apache-2.0": ["apache license version 2.0", "apache license 2.0", "apache license v2.0", "apache license v2", "apache-2.0", "apache 2.0 license", "apache 2.0", "apache2"],
     "MIT": ["mit license", "mit licence", "mit", "expat license"],
     "BSD-2-Clause": ["bsd 2-clause license", "2-clause bsd license", "bsd-2-clause", "simplified bsd license"],
     "BSD-3-Clause": ["bsd 3-clause license", "3-clause bsd license", "bsd-3-clause", "new bsd license", "modified bsd license"],
     "ISC": ["isc license", "isc"],
-    "GPL-2.0": ["gnu general public license version 2", "gnu gpl version 2", "gpl v2", "gplv2", "gpl-2.0", "gpl-2.0-only"],
-    "GPL-2.0-or-later": ["gnu general public license version 2 or later", "gpl-2.0-or-later"],
-    "GPL-3.0": ["gnu general public license version 3", "gnu gpl version 3", "gpl v3", "gplv3", "gpl-3.0", "gpl-3.0-only"],
-    "GPL-3.0-or-later": ["gnu general public license version 3 or later", "gpl-3.0-or-later"],
-    "LGPL-2.1": ["gnu lesser general public license version 2.1", "lgpl v2.1", "lgpl-2.1", "lgpl-2.1-only"],
-    "LGPL-3.0": ["gnu lesser general public license version 3", "lgpl v3", "lgplv3", "lgpl-3.0", "lgpl-3.0-only"],
-    "AGPL-3.0": ["gnu affero general public license version 3", "agpl v3", "agplv3", "agpl-3.0", "agpl-3.0-only"],
-    "MPL-2.0": ["mozilla public license version 2.0", "mozilla public license 2.0", "mpl 2.0", "mpl-2.0"],
-    "EPL-2.0": ["eclipse public license version 2.0", "eclipse public license 2.0", "epl-2.0"],
+    "MPL-2.0": ["mozilla public license version 2.0", "mozilla public license 2.0", "mozilla public license v. 2.0", "mozilla public license v2.0", "mpl 2.0", "mpl-2.0", "mpl v2.0"],
+    "EPL-2.0": ["eclipse public license version 2.0", "eclipse public license 2.0", "eclipse public license v. 2.0", "eclipse public license v2.0", "epl 2.0", "epl-2.0"],
     "Unlicense": ["unlicense"],
     "CC0-1.0": ["cc0", "cc0 1.0", "cc0-1.0", "creative commons zero"],
     "CC-BY-4.0": ["cc by 4.0", "cc-by-4.0", "creative commons attribution 4.0 international license"],
@@ -43,6 +36,24 @@ NAMES = {
     "CC-BY-NC-ND-4.0": ["cc by-nc-nd 4.0", "cc-by-nc-nd-4.0", "creative commons attribution-noncommercial-noderivatives 4.0 international license"],
 }
 
+#: The GNU licences: short name, full name, version, and the date under the title of the full text.
+GNU = [
+    ("gpl", "gnu general public license", "2.0", "june 1991"),
+    ("gpl", "gnu general public license", "3.0", "29 june 2007"),
+    ("lgpl", "gnu lesser general public license", "2.1", "february 1999"),
+    ("lgpl", "gnu lesser general public license", "3.0", "29 june 2007"),
+    ("agpl", "gnu affero general public license", "3.0", "19 november 2007"),
+]
+for _short, _full, _version, _ in GNU:
+    _numbers = {_version, _version.removesuffix(".0")}
+    _names = [f"{_short}-{_version}-only", f"version {_version.removesuffix('.0')} of the {_full}"]
+    for _name in (_short, f"gnu {_short}", _full, _full.removeprefix("gnu ")):
+        _names += [f"{_name}{x}{n}" for n in _numbers for x in (" version ", " v", " v. ", "v", " ", "-")]
+    NAMES[f"{_short.upper()}-{_version}"] = _names
+    NAMES[f"{_short.upper()}-{_version}-or-later"] = [f"{_short}-{_version}-or-later"] + [
+        f"{x}{later}" for x in _names[1:] for later in (" or later", " or any later version", " or at your option any later version")
+    ]
+
 #: Names that mean other things too; only punctuation, a line's end or these words may follow them.
 SHORT_NAMES = {"mit", "isc"}
 AFTER_SHORT_NAME = r"(?=\n|$| (?:and|or|see|copyright|for|with)\b)"
@@ -62,15 +73,30 @@ SENTENCES = {
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
     "bsd-endorsement": "neither the name of the holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-    "bsd-as-is": "this software is provided by the copyright holders and contributors as is and any express or implied warranties including but not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed",
+    "bsd-as-is": "contributors as is and any express or implied warranties including but not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed",
     "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
     "apache-header": "licensed under the apache license version 2.0 the license you may not use this file except in compliance with the license",
     "apache-notice": "licensed under the apache license version 2.0 the license",
     "apache-compliance": "you may not use this file except in compliance with the license",
-    "gpl-2-later": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
-    "gpl-3-later": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "mpl-header": "this source code form is subject to the terms of the mozilla public license v. 2.0",
     "unlicense-dedication": "this is free and unencumbered software released into the public domain",
+    "apache-title": "apache license version 2.0 january 2004",
+    "apache-grant": "subject to the terms and conditions of this license each contributor hereby grants to you a perpetual worldwide non-exclusive no-charge royalty-free irrevocable copyright license to reproduce prepare derivative works of publicly display publicly perform sublicense and distribute the work and such derivative works in source or object form",
+    "gpl-2-preamble": "the gnu general public license is intended to guarantee your freedom to share and change free software to make sure the software is free for all its users",
+    "gpl-3-preamble": "the gnu general public license is a free copyleft license for software and other kinds of works",
+    "lgpl-2.1-preamble": "this license the lesser general public license applies to some specially designated software packages typically libraries of the free software foundation and other authors who decide to use it",
+    "lgpl-3-preamble": "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license supplemented by the additional permissions listed below",
+    "agpl-3-preamble": "the gnu affero general public license is a free copyleft license for software and other kinds of works specifically designed to ensure cooperation with the community in the case of network server software",
+    "mpl-title": "mozilla public license version 2.0 1 definitions",
+    "mpl-contributor": "means each individual or legal entity that creates contributes to the creation of or owns covered software",
+    "epl-title": "eclipse public license v 2.0 the accompanying program is provided under the terms of this eclipse public license",
+    "cc0-title": "cc0 1.0 universal",
+    "cc-by-title": "creative commons attribution 4.0 international public license",
+    "cc-by-sa-title": "creative commons attribution-sharealike 4.0 international public license",
+    "cc-by-nd-title": "creative commons attribution-noderivatives 4.0 international public license",
+    "cc-by-nc-title": "creative commons attribution-noncommercial 4.0 international public license",
+    "cc-by-nc-sa-title": "creative commons attribution-noncommercial-sharealike 4.0 international public license",
+    "cc-by-nc-nd-title": "creative commons attribution-noncommercial-noderivatives 4.0 international public license",
 }
 
 #: Licences by the known sentences that must follow one another, besides the one-sentence notices.
@@ -81,14 +107,38 @@ RULES = [
     ("ISC", ["isc-grant"]),
     ("Apache-2.0", ["apache-notice", "apache-compliance"]),
     ("Apache-2.0", ["apache-header"]),
-    ("GPL-2.0-or-later", ["gpl-2-later"]),
-    ("GPL-3.0-or-later", ["gpl-3-later"]),
     ("MPL-2.0", ["mpl-header"]),
     ("Unlicense", ["unlicense-dedication"]),
+    ("Apache-2.0", ["apache-title"]),
+    ("Apache-2.0", ["apache-grant"]),
+    ("GPL-2.0", ["gpl-2-preamble"]),
+    ("GPL-3.0", ["gpl-3-preamble"]),
+    ("LGPL-2.1", ["lgpl-2.1-preamble"]),
+    ("LGPL-3.0", ["lgpl-3-preamble"]),
+    ("AGPL-3.0", ["agpl-3-preamble"]),
+    ("MPL-2.0", ["mpl-title"]),
+    ("MPL-2.0", ["mpl-contributor"]),
+    ("EPL-2.0", ["epl-title"]),
+    ("CC0-1.0", ["cc0-title"]),
+    *((f"CC-{x.upper()}-4.0", [f"cc-{x}-title"]) for x in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")),
 ]
-
+for _short, _full, _version, _date in GNU:
+    _number, _published = _version.removesuffix(".0"), "as published by the free software foundation"
+    _id, _licence = f"{_short}-{_number}", f"{_short.upper()}-{_version}"
+    SENTENCES |= {
+        f"{_id}-title": f"{_full} version {_number} {_date}",
+        f"{_id}-only": f"{_full} {_published} version {_number} of the license",
+        f"{_id}-only-version": f"{_full} version {_number} {_published}",
+        f"{_id}-later": f"{_full} {_published} either version {_number} of the license or at your option any later version",
+    }
+    RULES += [(_licence, [f"{_id}-{x}"]) for x in ("title", "only", "only-version")] + [(f"{_licence}-or-later", [f"{_id}-later"])]
+#: Sample headers and mentions of other licences in the full texts, which say nothing about the document.
+ASIDES = (
+    r"attach\sthe\sfollowing\snotices\sto\sthe\s(?:program|library)\s[^\x00]{1,900}?any\slater\sversion"
+    r"|with\sa\swork\slicensed\sunder\sversion\s3\sof\sthe\sgnu\s(?:affero\s)?general\spublic\slicense"
+)
 #: Every known sentence has one of these words; a text without them isn't searched.
-MARKS = "(?i)licen[sc]e|permission|redistribut|copyright|warrant|unencumbered| under "
+MARKS = r"(?i)licen[sc]e|permission|redistribut|copyright|warrant|unencumbered|\bunder\b|covered software|cc0"
 
 KNOWN = {sentence: name for name, sentence in SENTENCES.items()} | {
     f"licensed under {name}": f"notice:{licence}" for licence, names in NAMES.items() for name in names
@@ -106,9 +156,10 @@ def _any_of(phrases: Iterable[str]) -> str:
 
 
 NAME = _any_of(name for names in NAMES.values() for name in names)
-#: A known sentence, or a notice with one or more names.
+#: An aside, a known sentence, or a notice with one or more names.
 SENTENCE = "|".join(
     [
+        ASIDES,
         _any_of(SENTENCES.values()).replace(r"\sthe\sholder\s", r"\s[^\x00]{1,200}?\s"),
         rf"(?<!\S){NOTICE}{NAME}(?:\s(?:and|or)(?:\sthe)?\s{NAME})*",
     ]
@@ -124,21 +175,21 @@ def licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = F.when(text.rlike(MARKS), _sentence_ids(text)).otherwise(F.array().cast("array<string>"))
-    sequence = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
-    names = [F.when(sequence.contains(f" {ids} "), F.lit(licence)) for ids, licence in ORDERED_RULES]
     return (
         texts(docs, id_column, text_column)
         .select("doc_id", found.alias("sentence_ids"))
-        .select(
-            "doc_id",
-            F.when(F.size("sentence_ids") > 0, F.array_sort(F.array_distinct(F.array_compact(F.array(*names)))))
-            .otherwise(F.array().cast("array<string>"))
-            .alias("licences"),
-            "sentence_ids",
-        )
+        # The lambda's argument is computed once, also where a filter on the licences copies the expression.
+        .select("doc_id", F.transform(F.array("sentence_ids"), _licences_of).getItem(0).alias("licences"), "sentence_ids")
     )
 
 
+def _licences_of(sentence_ids: Column) -> Column:
+    sequence = F.concat(F.lit(" "), F.array_join(sentence_ids, " "), F.lit(" "))
+    names = [F.when(sequence.contains(f" {ids} "), F.lit(licence)) for ids, licence in ORDERED_RULES]
+    found = F.array_sort(F.array_distinct(F.array_compact(F.array(*names))))
+    return F.when(F.size(sentence_ids) > 0, found).otherwise(F.array().cast("array<string>"))
+
+
 def normalised(text: Column) -> Column:
     """Lower case; a space between words, or a line feed where there is more than spaces."""
     plain = F.regexp_replace(F.lower(text), r"(?<![\p{L}\p{N}])[.-]|[.-](?![\p{L}\p{N}])", "\n")
@@ -153,6 +204,8 @@ def _sentence_ids(text: Column) -> Column:
         plain = F.translate(sentence, "\n", " ")
         plain = F.regexp_replace(plain, "^neither the name of .+ nor the names", "neither the name of the holder nor the names")
         names = F.transform(F.regexp_extract_all(plain, F.lit(NAME), F.lit(0)), lambda x: F.element_at(ids, F.concat(F.lit("licensed under "), x)))
-        return F.when(plain.isin(list(SENTENCES.values())), F.array(F.element_at(ids, plain))).otherwise(names)
+        none = F.array().cast("array<string>")
+        known = F.when(plain.isin(list(SENTENCES.values())), F.array(F.element_at(ids, plain))).otherwise(names)
+        return F.when(sentence.rlike(f"^(?:{ASIDES})"), none).otherwise(known)
 
     return F.flatten(F.transform(F.regexp_extract_all(normalised(text), F.lit(SENTENCE), F.lit(0)), identified))

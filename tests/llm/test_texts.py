@@ -87,6 +87,16 @@ DISCLAIMED. IN NO EVENT"""
         f"# License\nReleased under the MIT License.\n\n{gpl}": ["GPL-3.0-or-later", "MIT"],
         f"Released under the MIT License\n{gpl}": ["GPL-3.0-or-later", "MIT"],
         f"Released under the ISC license\n\n{bsd.format('')}": ["BSD-2-Clause", "ISC"],
+        "Licensed under the MIT License (see LICENSE).": ["MIT"],
+        "This open source project is licensed under the MIT License.": ["MIT"],
+        "Dual licensed under MIT or Apache-2.0": ["Apache-2.0", "MIT"],
+        "Distributed under\nGPLv3.": ["GPL-3.0"],
+        gpl.replace("General", "Affero General"): ["AGPL-3.0-or-later"],
+        gpl.replace("General", "Lesser General").replace("version 3", "version 2.1"): ["LGPL-2.1-or-later"],
+        "Apache License\n   Version 2.0, January 2004\n   http://www.apache.org/licenses/": ["Apache-2.0"],
+        f"GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nattach the following notices to the program.\n{gpl}": ["GPL-3.0"],
+        "Mozilla Public License Version 2.0\n=====\n\n1. Definitions\n": ["MPL-2.0"],
+        "This is not licensed under the MIT License. It was published under MIT supervision.": [],
         "He had a licence to drive.": [],
         "": [],
         None: [],
