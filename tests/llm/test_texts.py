@@ -157,3 +157,16 @@ def test_benchmark_passages(spark):
     found = contaminated(spark.createDataFrame(rows, DOCS), benchmark).collect()
     assert {(r.doc_id, r.item_id, r.n_matched) for r in found} == {(1, 10, 20), (2, 10, 17), (4, 11, 2)}
     assert contaminated(spark.createDataFrame(rows, DOCS), benchmark.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [7, 10, 12, 16, 20, 45])
+def test_benchmark_passages_with_substituted_words(spark, size):
+    passage = [f"w{i}" for i in range(size)]
+    rng = np.random.default_rng(size)
+    places = [set(range(i, size, 5)[: size // 5]) for i in range(5)] + [set(rng.permutation(size)[: size // 5].tolist()) for _ in range(300)]
+    places = [x for x in places if len(x) == size // 5]
+    docs = [(i, " ".join(["before", *("other" if k in x else w for k, w in enumerate(passage)), "after"])) for i, x in enumerate(places)]
+    more = " ".join("other" if k <= size // 5 else w for k, w in enumerate(passage))
+    benchmark = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
+    found = contaminated(spark.createDataFrame([*docs, (-1, more)], DOCS), benchmark).collect()
+    assert {(r.doc_id, r.n_matched) for r in found} == {(i, size - size // 5) for i, _ in docs}
