@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,10 +30,12 @@ VOID = frozenset(["hr"])
 #: Elements that a new one of the same kind ends, since their end tags may be left out.
 SELF_CLOSING = frozenset(["p", "li", "dt", "dd", "tr"])
 #: Elements and roles by what they hold.
-BOILERPLATE = frozenset("nav aside footer form menu dialog head fieldset".split())
+BOILERPLATE = frozenset("nav aside footer menu dialog".split())
+#: Elements that often hold boilerplate, but may be wrapped around a whole page.
+HINTS = frozenset(["form", "fieldset"])
 ROLES = {
     "main": True, "article": True, "navigation": False, "banner": False, "contentinfo": False, "complementary": False,
-    "search": False, "form": False, "dialog": False, "alert": False, "menu": False, "menubar": False, "alertdialog": False,
+    "search": False, "dialog": False, "alert": False, "menu": False, "menubar": False, "alertdialog": False,
 }
 #: Words in class names and ids of boilerplate, and of content.
 BOILERPLATE_NAMES = frozenset(
@@ -46,7 +48,9 @@ BOILERPLATE_NAMES = frozenset(
 CONTENT_NAMES = frozenset("article body content entry main post story text".split())
 
 #: Weights of the classifier.
-IN_CONTENT, IN_BOILERPLATE, IN_NOTHING = 4.0, -12.0, -0.5
+IN_CONTENT, IN_BOILERPLATE, IN_NOTHING, HIDDEN = 4.0, -12.0, -0.5, -20.0
+#: For each form or boilerplate name around a block, times the share of the page's text outside of it.
+HINTED = -10.0
 PER_LINK_SHARE, PER_WORD, MOST_WORDS, SENTENCE = -4.0, 0.08, 25, 0.5
 #: Capacities of the edges between blocks that follow one another, and that also share an element.
 ADJACENT, SAME_ELEMENT = 0.3, 0.6
@@ -65,6 +69,7 @@ class Block:
     text: str
     element: int
     score: float
+    hints: tuple[int, ...] = ()
 
 
 def main_text(
@@ -98,15 +103,19 @@ def extract(page: str) -> str:
 def page_blocks(page: str) -> list[Block]:
     """Cut a page into blocks of text and score each."""
     blocks: list[Block] = []
-    opened: list[tuple[str, int, float]] = [("", 0, IN_NOTHING)]
+    opened: list[tuple[str, int, float, tuple[int, ...]]] = [("", 0, IN_NOTHING, ())]
+    held: Counter[int] = Counter()
     words: list[str] = []
     n_elements = links = linked = in_link = at = 0
 
     def close() -> None:
         nonlocal links, linked
         if text := " ".join(html.unescape("".join(words)).split()):
-            _, element, place = opened[-1]
-            blocks.append(Block(text, element, place + _text_score(text, linked)))
+            _, element, place, hints = opened[-1]
+            blocks.append(Block(text, element, place + _text_score(text, linked), hints))
+            if place > IN_BOILERPLATE:
+                # Element 0 is the page.
+                held.update(dict.fromkeys((0, *hints), max(0, len(text) - linked)))
         words.clear()
         links = linked = 0
 
@@ -134,31 +143,39 @@ def page_blocks(page: str) -> list[Block]:
                 n_elements += 1
                 # Paragraphs and items count as blocks of the element around them.
                 element = opened[-1][1] if name in SELF_CLOSING or name[0] == "h" and name[1:].isdigit() else n_elements
-                opened.append((name, element, _place(name, token[4], opened[-1][2])))
+                place, hinted = _place(name, token[4], opened[-1][2])
+                hints = () if place == IN_CONTENT and hinted is None else opened[-1][3]
+                opened.append((name, element, place, (*hints, n_elements) if hinted else hints))
     words.append(page[at:])
     close()
+    for block in blocks:
+        block.score += sum(HINTED * (1 - held[x] / max(1, held[0])) for x in block.hints)
     return blocks
 
 
-def _place(name: str, attributes: str, around: float) -> float:
-    """The part of the score that comes from the elements a block is in."""
-    if around == IN_BOILERPLATE:
-        return around
+def _place(name: str, attributes: str, around: float) -> tuple[float, bool | None]:
+    """The part of the score that comes from the elements a block is in, and whether this one hints at
+    boilerplate; None for the page's main element, in which hints from around it don't count."""
+    if around == HIDDEN or name == "head":
+        return HIDDEN, False
     named: set[str] = set()
-    role = None
+    role = kind = None
     for key, value in ATTRIBUTE.findall(attributes) if attributes else ():
         key, value = key.lower(), value.strip("\"'")
         if key == "role":
-            role = ROLES.get(value.lower())
+            kind = value.lower()
+            role = ROLES.get(kind)
         elif key in ("class", "id"):
             named.update(x.lower() for x in NAME_WORDS.findall(value))
         elif key == "hidden" or key == "aria-hidden" and value == "true" or "display:none" in value.replace(" ", ""):
-            return IN_BOILERPLATE
-    if role is False or name in BOILERPLATE or name == "header" and around != IN_CONTENT:
-        return IN_BOILERPLATE
-    if name not in ("html", "body", "main", "article") and named & BOILERPLATE_NAMES:
-        return IN_BOILERPLATE
-    return IN_CONTENT if role or name in ("article", "main") or named & CONTENT_NAMES and name != "body" else around
+            return HIDDEN, False
+    if name == "main" or kind == "main":
+        return IN_CONTENT, None
+    if around == IN_BOILERPLATE or role is False or name in BOILERPLATE or name == "header" and around != IN_CONTENT:
+        return IN_BOILERPLATE, False
+    if name in HINTS or kind == "form" or name not in ("html", "body", "article") and named & BOILERPLATE_NAMES:
+        return around, True
+    return IN_CONTENT if role or name == "article" or named & CONTENT_NAMES and name != "body" else around, False
 
 
 def _text_score(text: str, linked: int) -> float:

@@ -48,6 +48,16 @@ def test_main_text(spark):
     assert extract("<body><p>A page without any marked parts still has this long and plain sentence of text.</p>") != ""
 
 
+def test_wrappers_named_like_boilerplate_keep_their_text():
+    text = "This paragraph tells the story of the page in a whole and plain sentence, long enough to be read as text."
+    rest = "<nav><a href=a>One</a></nav><div class=comments><p>I have read all of this and have to say that it is nice.</p></div>"
+    for start, end in (("<form action=x>", "</form>"), ('<div class="page has-sidebar">', "</div>")):
+        for inner in (f"<article><p>{text}</p></article>", f"<main><p>{text}</p></main>", f"<p>{text}</p><p>{text}</p>"):
+            found = extract(f"<body>{start}{inner}{rest}{end}</body>")
+            assert set(found.split("\n")) == {text}
+    assert extract(f"<body><aside><main><p>{text}</p></main></aside><div hidden><main><p>Hidden. {text}</p></main></div>") == text
+
+
 def test_cuts_are_minimal():
     scores = [2.0, -0.5, 1.0, -3.0, 0.5, -0.2]
     edges = [(0, 1, 0.6), (1, 2, 0.6), (2, 3, 0.3), (3, 4, 0.3), (4, 5, 0.9), (0, 5, 0.1)]
