@@ -23,19 +23,22 @@ from spreadledger.llm.words import Words, find_words, mix, run_hashes, slices
 ANCHOR_WORDS = 12
 #: Bytes of corpus text for each shard; about a quarter of it is repeated and gets indexed.
 SHARD_BYTES = 8 << 20
-#: Anchors of more documents than this have their windows dealt out one by one.
-CROWDED = 1_000_000
+#: Words around one anchor that a shard can index in memory. Anchors with more have their windows
+#: dealt out one by one.
+ANCHOR_TEXT_WORDS = 1_760_000
 
 
 def remove_repeats(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 50, crowded: int = CROWDED
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 50, crowded: int | None = None
 ) -> DataFrame:
     """One row per document: ``doc_id, n_words, n_removed, kept_text``.
 
     A word is removed when it lies in a window of ``window`` words that also starts in a document
     with a smaller id. ``kept_text`` has the other words, joined by one space. NULL and empty texts
-    have no words. Rows with a NULL id neither lose words nor make others lose any.
+    have no words. Rows with a NULL id neither lose words nor make others lose any. Anchors with more
+    than ``crowded`` runs are spread over all shards; by default, those whose text is too much for one.
     """
+    crowded = most_runs(window) if crowded is None else crowded
     rows = texts(docs, id_column, text_column)
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = int(total // SHARD_BYTES) + 1
@@ -72,6 +75,11 @@ def remove_repeats(
     )
 
 
+def most_runs(window: int) -> int:
+    """How many runs of windows around one anchor a shard can index."""
+    return ANCHOR_TEXT_WORDS // (2 * window - min(ANCHOR_WORDS, window))
+
+
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every ``width`` consecutive values."""
     done = 1

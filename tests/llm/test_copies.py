@@ -6,12 +6,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spreadledger.llm.exact_copies import exact_copies
 from spreadledger.llm.fm_index import FMIndex
-from spreadledger.llm.repeated_passages import remove_repeats
+from spreadledger.llm.repeated_passages import anchored_runs, most_runs, remove_repeats
 from spreadledger.llm.similarity_join import near_duplicates
+from spreadledger.llm.words import find_words
 
 SCHEMA = "doc_id long, text string, branch string, lang string"
 
@@ -87,6 +89,15 @@ def test_repeated_passages(spark, crowded):
     assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.kept_text) for r in found) == passages_by_hand(rows, 5)
 
 
+def test_text_around_one_anchor_fits_a_shard():
+    phrase = " ".join(f"p{i}" for i in range(12))
+    for window in (5, 50, 500):
+        sides = [" ".join(f"{side}{i}" for i in range(window)) for side in "ab"]
+        words = find_words(pa.array([f"{sides[0]} {phrase} {sides[1]}"]))
+        longest = anchored_runs(words, window)[2].max() + window - 1
+        assert 1000 < most_runs(window) * longest <= 2_000_000
+
+
 def test_full_text_index():
     rng = np.random.default_rng(0)
     for window in (1, 2, 3, 5):
