@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spreadledger.llm.clustering import cluster
+from spreadledger.llm.collocations import collocations
 from spreadledger.llm.decontamination import contaminated
 from spreadledger.llm.exact_copies import exact_copies
 from spreadledger.llm.language_id import fit_language_model, identify
@@ -12,6 +14,7 @@ from spreadledger.llm.licences import licences
 from spreadledger.llm.main_text import main_text
 from spreadledger.llm.packing import pack
 from spreadledger.llm.repeated_passages import remove_repeats
+from spreadledger.llm.sentence_pieces import decode_pieces, encode_pieces
 from spreadledger.llm.similarity_join import near_duplicates
 from spreadledger.llm.tables import table
 from spreadledger.llm.token_counts import token_counts
@@ -72,3 +75,26 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of tokens of every document."""
     return token_counts(table(spark, tables_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's sentence pieces and of the text that they decode to."""
+    decoded = decode_pieces(encode_pieces(table(spark, tables_dir, "documents")))
+    ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+        F.element_at("edges", -1).cast("long").alias("n_bytes"),
+    )
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector, with the spread of its cluster and of all."""
+    return cluster(table(spark, tables_dir, "embeddings"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(table(spark, tables_dir, "documents"))

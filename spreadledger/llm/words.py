@@ -87,12 +87,12 @@ def slices(batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BYTES)
             yield batch.slice(a, b - a)
 
 
-def find_words(column: pa.Array, lower: bool = False) -> Words:
-    """The words of each text; ``lower`` maps A-Z to a-z first."""
+def find_words(column: pa.Array, lower: bool = False, solid: np.ndarray = SOLID) -> Words:
+    """The words of each text; ``lower`` maps A-Z to a-z first, ``solid`` marks the bytes of words."""
     data, offsets = text_bytes(column)
     if lower:
         data = LOWER[data]
-    solid = SOLID[data]
+    solid = solid[data]
     first, last = solid.copy(), solid.copy()
     first[1:] &= ~solid[:-1]
     last[:-1] &= ~solid[1:]
@@ -100,11 +100,15 @@ def find_words(column: pa.Array, lower: bool = False) -> Words:
     first[edges] = solid[edges]
     last[edges - 1] = solid[edges - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return Words(data, starts, ends, np.searchsorted(starts, offsets), stretch_hashes(data, starts, ends))
+
+
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each stretch of bytes, equal for equal bytes."""
     up, down = BYTE_POWERS.upto(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(BYTE_CODES[data] * up[: len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(data, starts, ends, np.searchsorted(starts, offsets), hashes)
+    return mix((sums[ends] - sums[starts]) * down[starts])
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
