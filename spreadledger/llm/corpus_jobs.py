@@ -14,7 +14,7 @@ from spreadledger.llm.licences import licences
 from spreadledger.llm.main_text import main_text
 from spreadledger.llm.packing import pack
 from spreadledger.llm.repeated_passages import remove_repeats
-from spreadledger.llm.sentence_pieces import decode_pieces, encode_pieces
+from spreadledger.llm.sentence_pieces import encode_pieces
 from spreadledger.llm.similarity_join import near_duplicates
 from spreadledger.llm.tables import table
 from spreadledger.llm.token_counts import token_counts
@@ -79,7 +79,7 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's sentence pieces and of the text that they decode to."""
-    decoded = decode_pieces(encode_pieces(table(spark, tables_dir, "documents")))
+    decoded = encode_pieces(table(spark, tables_dir, "documents"), decoded=True)
     ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
     return decoded.select(
         "doc_id",

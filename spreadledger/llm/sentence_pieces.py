@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,7 +25,7 @@ from spreadledger.llm.tables import texts
 from spreadledger.llm.words import SLICE_BYTES, slices, stretch_hashes, text_bytes
 
 #: Words that a Python worker remembers at a time.
-MEMORY = 1_000_000
+MEMORY = 500_000
 #: The mark of a space inside pieces.
 MARK = "▁".encode()
 #: Between these letters, a space stands for itself alone under any normalisation.
@@ -32,9 +33,14 @@ PLAIN_SPACE = re.compile("(?<=[a-z]) (?=[a-z])")
 
 
 def encode_pieces(
-    docs: DataFrame, model_file: str | None = None, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    model_file: str | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    decoded: bool = False,
 ) -> DataFrame:
-    """One row per document: ``doc_id, ids, edges``.
+    """One row per document: ``doc_id, ids, edges``, and with ``decoded`` the ``text`` that the
+    library decodes from the ids again.
 
     ``ids`` are those that the sentencepiece library gives, without begin or end ids. Piece ``i``
     stands for the bytes from ``edges[i]`` to ``edges[i + 1]`` of the original text in UTF-8 (none,
@@ -45,13 +51,16 @@ def encode_pieces(
     or that have user-defined symbols are refused.
     """
     path = _path(model_file)
-    return texts(docs, id_column, text_column).mapInArrow(
-        lambda batches: _encoded(batches, path), "doc_id long, ids array<int>, edges array<int>"
-    )
+    schema = "doc_id long, ids array<int>, edges array<int>"
+    if decoded:
+        return texts(docs, id_column, text_column).mapInArrow(
+            lambda batches: _decoded(_encoded(batches, path), path), f"{schema}, text string"
+        )
+    return texts(docs, id_column, text_column).mapInArrow(lambda batches: _encoded(batches, path), schema)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
-    """The rows of ``encode_pieces`` with the text that the model decodes from ``ids``."""
+    """The rows of ``encode_pieces`` with the ``text`` that the model decodes from ``ids``."""
     path = _path(model_file)
     return encoded.select("doc_id", "ids", "edges").mapInArrow(
         lambda batches: _decoded(batches, path), "doc_id long, ids array<int>, edges array<int>, text string"
@@ -132,14 +141,15 @@ class PieceEncoder:
         ends = np.append(starts[1:], len(normal))[: len(starts)]
 
         keys, first, words = np.unique(stretch_hashes(normal, starts, ends), return_index=True, return_inverse=True)
-        found = [self.known.get(key) for key in keys.tolist()]
+        found = list(map(self.known.get, keys.tolist()))
         new = [i for i, ids in enumerate(found) if ids is None]
         raw = normal.tobytes()
         spelled = [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)]
         if len(self.known) + len(new) > MEMORY:
             self.known.clear()
         for i, ids in zip(new, self.splitter.encode(spelled, num_threads=1), strict=True):
-            found[i] = self.known[int(keys[i])] = np.array(ids, dtype=np.int32).tobytes()
+            found[i] = array("i", ids).tobytes()
+        self.known.update(zip(keys[new].tolist(), (found[i] for i in new), strict=True))
 
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         ids = np.frombuffer(b"".join(found), dtype=np.int32)
@@ -155,21 +165,19 @@ class PieceEncoder:
         starts, and where the source of each text ends."""
         leads = np.flatnonzero((data & 0xC0) != 0x80)
         sizes = np.diff(np.append(leads, len(data)))
-        source, froms = data, leads
+        normal = data
         if self.map:
             matched, values = self.map.longest(data, leads, np.repeat(offsets[1:], np.diff(np.searchsorted(leads, offsets))))
             kept = np.ones(len(leads), dtype=bool)
             for i in np.flatnonzero(matched > sizes).tolist():
                 if kept[i]:
                     kept[i + 1 : np.searchsorted(leads, leads[i] + matched[i])] = False
-            replaced = matched > 0
             source = np.concatenate([data, self.map.replacements])
             lengths = self.map.stops[np.searchsorted(self.map.stops, values)] - values
-            froms = np.where(replaced, values + len(data), leads)[kept]
-            sizes = np.where(replaced, lengths, sizes)[kept]
+            froms = np.where(matched > 0, values + len(data), leads)[kept]
+            sizes = np.where(matched > 0, lengths, sizes)[kept]
             leads = leads[kept]
-        ends = np.cumsum(sizes)
-        normal = source[np.repeat(froms - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+            normal = source[np.repeat(froms - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
         origin = np.repeat(leads, sizes)
         bounds = np.searchsorted(origin, offsets)
         stops = offsets[1:].copy()
@@ -268,5 +276,7 @@ def _in_parts(pieces: PieceEncoder, text: str) -> tuple[np.ndarray, np.ndarray,
 
 def _decoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        decoded = [_library(path).decode(ids) for ids in batch.column("ids").to_pylist()]
+        column = batch.column("ids")
+        ids, edges = column.flatten().to_numpy(), np.cumsum([0, *pc.fill_null(pc.list_value_length(column), 0).to_pylist()])
+        decoded = [_library(path).decode(ids[a:b]) if b > a else "" for a, b in zip(edges, edges[1:], strict=False)]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.string())], [*batch.schema.names, "text"])

@@ -56,7 +56,9 @@ def test_equals_the_library(spark, tmp_path, kind):
     texts = dict(enumerate(made_up_texts(len(kind))))
     rows = [(i, text, [1], "clash") for i, text in texts.items()]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids array<int>, edges string")
-    found = decode_pieces(encode_pieces(docs, path), path).collect()
+    found = encode_pieces(docs, path, decoded=True).collect()
+    again = decode_pieces(encode_pieces(docs, path), path).collect()
+    assert sorted(map(str, again)) == sorted(map(str, found))
     assert sorted(r.doc_id for r in found) == sorted(texts)
     for row in found:
         check(row, library, texts[row.doc_id])
