@@ -7,8 +7,9 @@ them are counted. A border phrase that turns out to be frequent was missed by th
 the proposed ones, and another pass counts what became countable through it. When no border phrase
 is left that fails, every frequent phrase has been counted, whatever the sample held.
 
-Proposed phrases are kept as a sieve of fixed size. It may let through a phrase that nobody
-proposed, which is then counted like the others; counts are exact in any case.
+These passes know phrases by 64-bit codes. A last one spells the frequent phrases and counts them as
+text, so that no two phrases share a count. Sets of codes are kept as sieves of fixed size. A sieve
+may let through a phrase that nobody put in, which is then counted like the others.
 """
 
 from __future__ import annotations
@@ -33,12 +34,10 @@ BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 BREAK = re.compile("[.,;:!?\n-\r]")
 IN_WORDS = SOLID & ~BREAKS
 #: Phrases are counted in blocks of about so many bytes of text before they are shuffled.
-COUNTED_BYTES = 8 << 20
+COUNTED_BYTES = 3 << 20
 #: The sieve has 2 ** SIEVE_BITS bits (16 MB) in 2 ** SHARD_BITS shards.
 SIEVE_BITS, SHARD_BITS = 27, 6
 
-COUNTS = "code long, lang string, words int, phrase string, times long"
-
 
 def collocations(
     docs: DataFrame,
@@ -79,7 +78,7 @@ def collocations(
 
 def frequent_phrases(rows: DataFrame, max_words: int, least_count: int, sample_share: float = 0.25) -> DataFrame:
     """All phrases of up to ``max_words`` words with at least ``least_count`` occurrences:
-    ``code, lang, words, phrase, times``. The empty phrase (``words`` 0) occurs once with every word.
+    ``lang, words, phrase, times``. The empty phrase (``words`` 0) occurs once with every word.
     """
     spark = rows.sparkSession
     lowered = max(1, int(0.8 * sample_share * least_count))
@@ -87,22 +86,29 @@ def frequent_phrases(rows: DataFrame, max_words: int, least_count: int, sample_s
         lambda batches: _sampled(batches, max_words - 1), "code long, times long"
     )
     proposed = sample.groupBy("code").agg(F.sum("times").alias("times")).filter(F.col("times") >= lowered)
-    counted, before, sieve = None, None, Sieve.empty().joined(proposed)
-    while True:
+    before, sieve, frequent = None, Sieve.empty().joined(proposed), Sieve.empty()
+    while sieve != before:
         shared = spark.sparkContext.broadcast((sieve, before))
-        occurring = rows.mapInArrow(lambda batches, shared=shared: _counted(batches, max_words, *shared.value), COUNTS)
+        counted = rows.mapInArrow(
+            lambda batches, shared=shared: _counted(batches, max_words, *shared.value), "code long, words int, times long"
+        )
         found = saved(
-            occurring.groupBy("code", "lang", "words", "phrase")
-            .agg(F.sum("times").alias("times"))
-            .filter((F.col("times") >= least_count) | (F.col("words") == 0)),
+            counted.groupBy("code", "words").agg(F.sum("times").alias("times")).filter(F.col("times") >= least_count),
             "collocations",
         )
-        counted = found if counted is None else counted.unionByName(found)
+        frequent = frequent.joined(found)
         # The longest phrases are no part of others: those that the sample missed need no further pass.
-        countable = found.filter(F.col("words").between(1, max_words - 1)).select("code")
-        before, sieve = sieve, sieve.joined(countable)
-        if sieve == before:
-            return counted
+        before, sieve = sieve, sieve.joined(found.filter(F.col("words") < max_words))
+
+    shared = spark.sparkContext.broadcast(frequent)
+    spelled = rows.mapInArrow(
+        lambda batches: _spelled(batches, max_words, shared.value), "lang string, words int, phrase string, times long"
+    )
+    return (
+        spelled.groupBy("lang", "words", "phrase")
+        .agg(F.sum("times").alias("times"))
+        .filter((F.col("times") >= least_count) | (F.col("words") == 0))
+    )
 
 
 @dataclass(eq=False)
@@ -173,7 +179,9 @@ def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _phrase_codes(words: Words, groups: np.ndarray, max_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For 1 to ``max_words`` words: a code of the phrase from each word on, and if it is in one piece."""
-    passed = np.concatenate([[0], np.cumsum(BREAKS[words.data])])
+    if not len(words.starts):
+        return
+    passed = np.concatenate([[0], np.cumsum(BREAKS[words.data], dtype=np.int32)])
     follows = passed[words.ends[:-1]] == passed[words.starts[1:]]
     edges = words.bounds[(words.bounds > 0) & (words.bounds < len(words.starts))]
     follows[edges - 1] = False
@@ -211,35 +219,44 @@ def _counted(
     """Occurrences of the phrases whose parts are in ``sieve``, without those counted with ``before``."""
     for part in _bounded(batches):
         words, langs, rows = _tokenized(part)
-        if not len(words.starts):
-            continue
-        word_langs = np.repeat(rows, np.diff(words.bounds))
-        spelled = _Spelling(words)
         shorter = None
         for length, (codes, inside) in enumerate(_phrase_codes(words, _keys(langs)[rows], max_words), 1):
             if length == 1:
-                if before is None:
-                    totals = np.bincount(word_langs, minlength=len(langs))
-                    yield _batch(np.zeros(len(langs), np.uint64), langs, 0, pa.array([""] * len(langs)), totals)
-                at = np.arange(len(codes) if before is None else 0)
+                found = codes if before is None else codes[:0]
             else:
                 known = sieve.has(shorter)
-                wanted = inside & known[:-1] & known[1:]
+                inside &= known[:-1] & known[1:]
                 if before is not None:
                     known = before.has(shorter)
-                    wanted &= ~(known[:-1] & known[1:])
-                at = np.flatnonzero(wanted)
+                    inside &= ~(known[:-1] & known[1:])
+                found = codes[inside]
             shorter = codes
-            found, first, times = np.unique(codes[at], return_index=True, return_counts=True)
-            if len(found):
-                first = at[first]
-                yield _batch(found, langs.take(pa.array(word_langs[first])), length, spelled.phrases(first, length), times)
+            found, times = np.unique(found, return_counts=True)
+            lengths = np.full(len(found), length, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.view(np.int64)), pa.array(lengths), pa.array(times)], ["code", "words", "times"]
+            )
 
 
-def _batch(codes: np.ndarray, langs: pa.Array, length: int, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
-    lengths = pa.array(np.full(len(codes), length, dtype=np.int32))
-    columns = [pa.array(codes.view(np.int64)), langs, lengths, phrases, pa.array(times.astype(np.int64))]
-    return pa.RecordBatch.from_arrays(columns, ["code", "lang", "words", "phrase", "times"])
+def _spelled(batches: Iterator[pa.RecordBatch], max_words: int, frequent: Sieve) -> Iterator[pa.RecordBatch]:
+    """Occurrences of the phrases in ``frequent``, as text, and the number of words of each language."""
+    for part in _bounded(batches):
+        words, langs, rows = _tokenized(part)
+        word_langs = np.repeat(rows, np.diff(words.bounds))
+        yield _batch(langs, 0, pa.array([""] * len(langs)), np.bincount(word_langs, minlength=len(langs)))
+        spelling = _Spelling(words)
+        for length, (codes, inside) in enumerate(_phrase_codes(words, _keys(langs)[rows], max_words), 1):
+            at = np.flatnonzero(inside & frequent.has(codes))
+            _, first, times = np.unique(codes[at], return_index=True, return_counts=True)
+            first = at[first]
+            yield _batch(langs.take(pa.array(word_langs[first])), length, spelling.phrases(first, length), times)
+
+
+def _batch(langs: pa.Array, length: int, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+    lengths = pa.array(np.full(len(times), length, dtype=np.int32))
+    return pa.RecordBatch.from_arrays(
+        [langs, lengths, phrases, pa.array(times.astype(np.int64))], ["lang", "words", "phrase", "times"]
+    )
 
 
 class _Spelling:
