@@ -34,9 +34,11 @@ BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 BREAK = re.compile("[.,;:!?\n-\r]")
 IN_WORDS = SOLID & ~BREAKS
 #: Phrases are counted in blocks of about so many bytes of text before they are shuffled.
-COUNTED_BYTES = 3 << 20
+COUNTED_BYTES = 2 << 20
 #: The sieve has 2 ** SIEVE_BITS bits (16 MB) in 2 ** SHARD_BITS shards.
 SIEVE_BITS, SHARD_BITS = 27, 6
+#: Parts of a language whose phrases are ranked apart at first.
+RANKED_PARTS = 32
 
 
 def collocations(
@@ -65,10 +67,15 @@ def collocations(
     ).filter("text is not null")
     phrases = saved(frequent_phrases(rows, max_words, least_count, sample_share), "collocations")
 
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    order = F.desc("score"), F.desc("a"), "phrase"
+    # A language may have most phrases: the best of each part are found first, then the best of those.
+    in_part, best = (Window.partitionBy("lang", *part).orderBy(*order) for part in (["part"], []))
     totals = phrases.filter("words = 0").select("lang", F.col("times").alias("n"))
     return (
         _uncovered(_scored(phrases, max_words), phrases, max_words, covered_percent)
+        .withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)))
+        .withColumn("rank", F.row_number().over(in_part))
+        .filter(F.col("rank") <= most)
         .withColumn("rank", F.row_number().over(best))
         .filter(F.col("rank") <= most)
         .join(totals, "lang")
@@ -132,7 +139,7 @@ class Sieve:
 
     def joined(self, codes: DataFrame) -> Sieve:
         """This sieve with the codes of a table; the bits of a shard are set in one task."""
-        shards = codes.repartition(F.shiftrightunsigned("code", 64 - SHARD_BITS))
+        shards = codes.repartition(F.shiftrightunsigned("code", 64 - SHARD_BITS)).sortWithinPartitions("code")
         size = len(self.bits) >> SHARD_BITS
         bits = self.bits.copy()
         for shard, block in shards.select("code").mapInArrow(_blocks, "shard int, bits binary").collect():
@@ -149,16 +156,26 @@ def _places(codes: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks: dict[int, np.ndarray] = {}
+    """The bits of each shard; the codes come in order, so that one shard is open at a time."""
     size = 1 << (SIEVE_BITS - SHARD_BITS)
+    open_shard, block = None, np.zeros(size, dtype=bool)
+
+    def packed() -> pa.RecordBatch:
+        bits = np.packbits(block, bitorder="little").tobytes()
+        return pa.RecordBatch.from_arrays([pa.array([open_shard], pa.int32()), pa.array([bits])], ["shard", "bits"])
+
     for batch in batches:
-        for place in _places(batch.column(0).to_numpy().view(np.uint64)):
-            for shard in np.unique(place // size).tolist():
-                own = place[place // size == shard] - shard * size
-                blocks.setdefault(shard, np.zeros(size, dtype=bool))[own] = True
-    for shard, block in blocks.items():
-        packed = np.packbits(block, bitorder="little").tobytes()
-        yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([packed], pa.binary())], ["shard", "bits"])
+        codes = batch.column(0).to_numpy().view(np.uint64)
+        shards = (codes >> np.uint64(64 - SHARD_BITS)).astype(np.int64)
+        for shard in np.unique(shards).tolist():
+            if shard != open_shard:
+                if open_shard is not None:
+                    yield packed()
+                open_shard, block[:] = shard, False
+            for place in _places(codes[shards == shard]):
+                block[place - shard * size] = True
+    if open_shard is not None:
+        yield packed()
 
 
 def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,16 +239,15 @@ def _counted(
         shorter = None
         for length, (codes, inside) in enumerate(_phrase_codes(words, _keys(langs)[rows], max_words), 1):
             if length == 1:
-                found = codes if before is None else codes[:0]
+                wanted = np.full(len(codes), before is None)
             else:
                 known = sieve.has(shorter)
-                inside &= known[:-1] & known[1:]
+                wanted = inside & known[:-1] & known[1:]
                 if before is not None:
                     known = before.has(shorter)
-                    inside &= ~(known[:-1] & known[1:])
-                found = codes[inside]
+                    wanted &= ~(known[:-1] & known[1:])
             shorter = codes
-            found, times = np.unique(found, return_counts=True)
+            found, times = np.unique(codes[wanted], return_counts=True)
             lengths = np.full(len(found), length, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found.view(np.int64)), pa.array(lengths), pa.array(times)], ["code", "words", "times"]
