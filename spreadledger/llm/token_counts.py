@@ -1,12 +1,11 @@
 """Exact token counts of whole texts, in pieces that a tokenizer handles at a bounded cost.
 
-A long text is encoded in overlapping chunks. Two neighbours are joined at a token start that both
-found in their overlap and that no context can move: white space after another character, where a
-byte-level pre-tokenizer always starts anew. Where the overlap has no such place, it is widened.
+A huge document is encoded in overlapping chunks. Two neighbours are joined at a token start that
+both found in their overlap and that no context can move: white space after another character, where
+a byte-level pre-tokenizer always starts anew. Where the overlap has no such place, it is widened.
 
-By the same rule a text is a sequence of pieces (the white space before a word, and the word) whose
-counts add up. Pieces that a task has met before are not encoded again: the new ones of many
-documents are laid end to end and encoded as one long text.
+By the same rule any other text is a sequence of pieces (the white space before a word, and the word)
+whose counts add up. Pieces that a Python worker has met before are not encoded again.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from spreadledger.llm.tables import texts
-from spreadledger.llm.words import BYTE_CODES, BYTE_POWERS, find_words, mix, slices
+from spreadledger.llm.words import find_words, slices, stretch_hashes
 
 CHUNK_CHARS = 100_000
 OVERLAP_CHARS = 200
-#: Counts of pieces that a task remembers at a time.
-MEMORY = 2_000_000
+#: Counts of pieces that a Python worker remembers at a time, and pieces that are encoded together.
+MEMORY, ENCODED = 2_000_000, 10_000
 
 STABLE = re.compile(r"(?<=\S)[ \t\n\r\v\f]")
 #: White space that ends no word here but joins the white space around it.
@@ -89,10 +89,22 @@ def token_starts(tokenizer: Tokenizer, text: str, chunk: int = CHUNK_CHARS, over
 class PieceCounter:
     """Counts the tokens of documents from their pieces, remembering those it has met."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer, self.known = tokenizer, {}
+    def __init__(self, path: str) -> None:
+        # A task has one core, and Spark runs many of them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer, self.known = Tokenizer.from_file(path), {}
 
     def count(self, column: pa.Array) -> np.ndarray:
+        """The number of tokens of each text."""
+        huge = pc.greater(pc.utf8_length(column), CHUNK_CHARS)
+        whole = pc.fill_null(pc.or_(huge, pc.match_substring_regex(column, OTHER_SPACE)), False)
+        counts = np.zeros(len(column), dtype=np.int64)
+        counts[~whole.to_numpy(zero_copy_only=False)] = self._from_pieces(column.filter(pc.invert(whole)))
+        for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+            counts[i] = len(token_starts(self.tokenizer, column[int(i)].as_py()))
+        return counts
+
+    def _from_pieces(self, column: pa.Array) -> np.ndarray:
         words = find_words(column)
         n_docs, n = len(words.bounds) - 1, len(words.starts)
         sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
@@ -106,44 +118,28 @@ class PieceCounter:
         docs = np.concatenate([docs, tails])
         if not len(docs):
             return np.zeros(n_docs, dtype=np.int64)
-        up, down = BYTE_POWERS.upto(len(words.data) + 1)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[words.data] * up[: len(words.data)])])
-        keys, at, codes = np.unique(
-            mix((sums[stops] - sums[begins]) * down[begins]), return_index=True, return_inverse=True
-        )
+        keys, at, codes = np.unique(stretch_hashes(words.data, begins, stops), return_index=True, return_inverse=True)
         counts = np.fromiter(map(self.known.get, keys.tolist(), [-1] * len(keys)), np.int64, len(keys))
         new = np.flatnonzero(counts < 0)
         raw = words.data.tobytes()
-        counts[new] = self._encode([raw[begins[i] : stops[i]].decode() for i in at[new]])
+        for some in np.array_split(new, len(new) // ENCODED + 1):
+            pieces = [raw[a:b].decode() for a, b in zip(begins[at[some]].tolist(), stops[at[some]].tolist(), strict=True)]
+            counts[some] = list(map(len, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)))
         if len(self.known) + len(new) > MEMORY:
             self.known.clear()
         self.known.update(zip(keys[new].tolist(), counts[new].tolist(), strict=True))
         return np.bincount(docs, counts[codes], n_docs).astype(np.int64)
 
-    def _encode(self, pieces: list[str]) -> np.ndarray:
-        """Tokens of each piece. Only pieces of white space and a word can follow one another."""
-        counts = np.zeros(len(pieces), dtype=np.int64)
-        joined = [i for i, x in enumerate(pieces) if x[0] in " \t\n\r\v\f" and not x[-1].isspace()]
-        if joined:
-            starts = token_starts(self.tokenizer, "".join([pieces[i] for i in joined]))
-            edges = np.cumsum([0, *(len(pieces[i]) for i in joined)])
-            counts[joined] = np.diff(np.searchsorted(starts, edges))
-        alone = sorted(set(range(len(pieces))).difference(joined))
-        counts[alone] = [len(token_starts(self.tokenizer, pieces[i])) for i in alone]
-        return counts
+
+#: One counter for all tasks of a Python worker, so that they share the pieces it knows.
+counter = lru_cache(maxsize=1)(PieceCounter)
 
 
 def _counts(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_file(path)
-    pieces = PieceCounter(tokenizer)
     for batch in batches:
         for part in slices(batch):
             text = part.column("text")
-            counts = pieces.count(text)
-            odd = pc.fill_null(pc.match_substring_regex(text, OTHER_SPACE), False)
-            for i in np.flatnonzero(odd.to_numpy(zero_copy_only=False)):
-                counts[i] = len(token_starts(tokenizer, text[int(i)].as_py()))
             n_bytes = pc.fill_null(pc.binary_length(text), 0).cast(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), n_bytes, pa.array(counts)], ["doc_id", "n_bytes", "n_tokens"]
+                [part.column("doc_id"), n_bytes, pa.array(counter(path).count(text))], ["doc_id", "n_bytes", "n_tokens"]
             )

@@ -120,6 +120,16 @@ def test_token_counts(spark):
         assert (token_starts(tokenizer, text, chunk, overlap) == token_starts(tokenizer, text, len(text))).all()
 
 
+def test_token_counts_of_a_huge_text_and_of_no_rows(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = np.random.default_rng(4)
+    text = "".join(rng.choice(["the ", "ing", "  ", "\n", "é", "x1 ", "word. ", "日本"], 700_000).tolist())
+    docs = spark.createDataFrame([(1, text, 5), (2, "a b", 6)], "doc_id long, text string, n_tokens long")
+    found = {r.doc_id: r.n_tokens for r in token_counts(docs).collect()}
+    assert found == {1: len(tokenizer.encode(text, add_special_tokens=False)), 2: 2}
+    assert token_counts(docs.limit(0)).collect() == []
+
+
 def test_bucket_bounds_are_optimal():
     rng = np.random.default_rng(1)
     for _ in range(40):
