@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from spreadledger import schemas, workspace
 from spreadledger.operators import audits, model, reports
 from spreadledger.sinks import model_store
+from spreadledger.sinks.day_store import refresh_days
 from spreadledger.sinks.report_csv import export_reports
 from spreadledger.sources import tables
 
@@ -134,6 +135,20 @@ def warehouse_daily_refresh(spark: SparkSession, tables_dir: str, root: str | No
     return spark.createDataFrame([(t, counts[t]) for t in MODEL_TABLES], "table_name string, row_count bigint")
 
 
+def refresh_changed_days(spark: SparkSession, snapshots: dict[str, DataFrame], root: str) -> DataFrame:
+    """Bring the stored deposit, withdrawal and event facts up to date with new snapshots.
+
+    Only days whose rows changed are written. Returns them: ``table_name, event_date, rows_before,
+    rows_after``. Read the facts with ``sinks.day_store.read_days``.
+    """
+    facts = {
+        "deposit": model.deposit_fact(snapshots["deposits"]),
+        "withdrawal": model.withdrawal_fact(snapshots["withdrawals"]),
+        "event": model.event_fact(snapshots["user_events"]),
+    }
+    return refresh_days(spark, facts, root)
+
+
 def report_csv_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Export the eight reports, computed over the staging tables, as one CSV output each."""
     out = out or workspace.new_run_dir(spark, "reports")
