@@ -36,7 +36,7 @@ HINTS = frozenset(["form", "fieldset"])
 ROLES = {
     "main": True, "article": True, "navigation": False, "banner": False, "contentinfo": False, "complementary": False,
     "search": False, "dialog": False, "alert": False, "menu": False, "menubar": False, "alertdialog": False,
-}
+}
 #: Words in class names and ids of boilerplate, and of content.
 BOILERPLATE_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising adsense banner breadcrumb breadcrumbs comment comments commentlist "

@@ -30,7 +30,7 @@ def test_exact_copies(spark):
     assert len(found) == len(rows)
     assert {(r.doc_id, r.keep_id, r.group_size) for r in found} == {
         (1, 2, 3), (2, 2, 3), (None, 2, 3), (3, 3, 1), (4, 5, 2), (5, 5, 2), (6, 7, 2), (7, 7, 2), (8, 8, 1), (9, 9, 2),
-    }
+    }
     assert sorted(r.doc_id for r in found if r.kept) == [2, 3, 5, 7, 8, 9]
 
 

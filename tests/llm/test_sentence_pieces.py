@@ -15,7 +15,7 @@ from spreadledger.llm.sentence_pieces import PieceEncoder, decode_pieces, encode
 ODD = [
     None, "", " ", "   ", "a", " a ", "a  b", "▁", "x▁", "▁ ▁ ", "\x00", "\t\n x\r\n", "ﬁne ① Ａｂｃ", "é ẹ́ q́",
     "　全角　スペース", "😀👩‍👩‍👧 é", "​  x", "<s> </s> <unk>", "ｶﾞｷﾞ ㌔㌢", "한국어 각 각", "ẛ̣ ﷺ", "end ▁▁  ",
-]
+]
 
 
 def model_path() -> str:
