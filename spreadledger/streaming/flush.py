@@ -1,10 +1,10 @@
 """Flushing posted spread records into the hourly archive, reporting how many were processed.
 
-The submissions are read as a stream up to what is available now. Valid records with a usable
-quote time are appended to the CSV archive and the others are set apart, each through a file sink
-with its own checkpoint, so a record is never flushed twice and a second flush with no new input
-writes nothing. A third query keeps the number of valid records of each of its batches beside the
-progress, so the count covers any number of batches.
+The submissions are read as a stream up to what is available now, and the valid ones are written to
+a table of their own first. The outputs all read that table, which no longer grows: records with a
+usable quote time are appended to the CSV archive, the others are set apart, and both are counted.
+Records that land in the meantime wait for the next flush. Each output keeps its own progress. If a
+flush fails between two of them, the next one completes and counts what is missing.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from spreadledger.functions.clock import has_quote_time_shape
 from spreadledger.sinks.archive import archive_layout, streamed_archive_rows
 from spreadledger.sinks.csv_text import KEEP_TEXT
 from spreadledger.sources import submissions
-from spreadledger.streaming.monitor import DRAIN, Trigger, wait_all
+from spreadledger.streaming.monitor import DRAIN, Trigger, share_once, wait_all
 
 
 class _BatchCounts:
@@ -42,12 +42,13 @@ def flush_pending(
 ) -> int:
     """Append valid submissions not flushed before; returns how many were processed."""
     assessed = submissions.assess_submissions(posted)
-    valid = assessed.where(F.col("reject_reason").isNull())
-    usable = has_quote_time_shape(F.col("orderbook_timestamp"))
-    to_archive = streamed_archive_rows(
-        valid.where(usable).select("submission_id", "orderbook_timestamp", "book", "bid", "ask", "spread"), "submission_id"
+    records = ["submission_id", "orderbook_timestamp", "book", "bid", "ask", "spread"]
+    pending = assessed.where(F.col("reject_reason").isNull()).select(
+        *records, F.coalesce(has_quote_time_shape(F.col("orderbook_timestamp")), F.lit(False)).alias("usable")
     )
-    unusable = valid.where(~usable).select("submission_id", "orderbook_timestamp", "book", "bid", "ask", "spread")
+    _, valid = share_once(pending, f"{checkpoint_root}/valid", "usable", trigger)
+    to_archive = streamed_archive_rows(valid.where("usable").select(*records), "submission_id")
+    unusable = valid.where("not usable").select(*records)
 
     archive_writer = (
         to_archive.writeStream.format("csv")

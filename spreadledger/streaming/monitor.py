@@ -6,12 +6,13 @@ transformations are the batch operators of ``spreadledger.operators.market`` unc
 
 Queries:
 
+- ``price_once``: every response with its spread or reject reason, in a table that the archive and
+  the alerts read as a stream, so that a body is parsed once however many outputs there are.
 - ``start_spread_stream``: accepted spreads of the configured books into a Parquet sink.
 - ``start_spread_archive``: accepted spreads into the partitioned CSV archive (file sink,
   exactly once), with a trigger every ten minutes by default.
 - ``start_alert_stream``: spreads above the threshold, sent as they arrive through a caller-supplied
   sender and logged per batch; it does not wait for the archive.
-- ``start_reject_stream``: rejected responses with their reason, kept apart.
 - ``start_spread_stats``: hourly statistics per book, a stateful aggregate without a watermark so
   late quotes still count; its state is one row per book and hour, and each batch appends the
   hours it changed to a log that ``read_spread_stats`` resolves.
@@ -69,12 +70,45 @@ def _accepted(assessed: DataFrame) -> DataFrame:
     return assessed.where(F.col("reject_reason").isNull())
 
 
-def start_spread_stream(assessed: DataFrame, out: str, checkpoint: str, trigger: Trigger = DRAIN,
-                        threshold: float | None = None) -> StreamingQuery:
-    """Accepted spreads into a Parquet file sink; with ``threshold``, add the ``alerted`` flag."""
+def share_once(rows: DataFrame, folder: str, apart: str, trigger: Trigger = DRAIN) -> tuple[StreamingQuery, DataFrame]:
+    """Write a stream to a table that several queries read; returns the writing query and the table as a stream.
+
+    The boolean column ``apart`` becomes the table's folders. Readers see committed files only, each
+    row once, also after a restart. With a draining trigger the table is complete on return, and
+    grows no more while its readers drain it: all of them see the same rows.
+    """
+    writer = rows.writeStream.format("parquet").option("path", f"{folder}/rows").partitionBy(apart)
+    query = trigger.apply(writer.option("checkpointLocation", f"{folder}/progress")).start()
+    if trigger.available_now:
+        wait_all([query])
+    return query, rows.sparkSession.readStream.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def price_once(
+    responses: DataFrame, run: str, books=None, trigger: Trigger = DRAIN
+) -> tuple[StreamingQuery, DataFrame]:
+    """Price the responses into a table under ``run``; rejected ones lie in a folder of their own."""
+    assessed = assessed_quotes(responses, books).withColumn("accepted", F.col("reject_reason").isNull())
+    return share_once(assessed, f"{run}/priced", "accepted", trigger)
+
+
+def read_priced(spark: SparkSession, run: str, threshold: float = market.DEFAULT_THRESHOLD) -> DataFrame:
+    """Accepted spreads that ``price_once`` wrote under ``run``, each with its ``alerted`` flag."""
+    fields = "response_id long, orderbook_timestamp string, book string, bid double, ask double, spread double, accepted boolean"
+    priced = spark.read.schema(fields).parquet(f"{run}/priced/rows").where("accepted")
+    alerted = F.coalesce(F.col("spread") > F.lit(float(threshold)), F.lit(False))
+    return priced.select(*market.SPREAD_COLUMNS, alerted.alias("alerted"))
+
+
+def read_rejected(spark: SparkSession, run: str) -> DataFrame:
+    """Responses that ``price_once`` rejected under ``run``, with their reasons."""
+    fields = "response_id long, requested_book string, received_at timestamp, reject_reason string, accepted boolean"
+    return spark.read.schema(fields).parquet(f"{run}/priced/rows").where("not accepted").drop("accepted")
+
+
+def start_spread_stream(assessed: DataFrame, out: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
+    """Accepted spreads into a Parquet file sink."""
     rows = _accepted(assessed).select(*market.SPREAD_COLUMNS)
-    if threshold is not None:
-        rows = rows.withColumn("alerted", F.coalesce(F.col("spread") > F.lit(float(threshold)), F.lit(False)))
     writer = rows.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
 
@@ -96,14 +130,6 @@ def start_spread_archive(assessed: DataFrame, archive: str, checkpoint: str,
     return trigger.apply(writer).start()
 
 
-def start_reject_stream(assessed: DataFrame, out: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
-    rows = assessed.where(F.col("reject_reason").isNotNull()).select(
-        "response_id", "requested_book", "received_at", "reject_reason"
-    )
-    writer = rows.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-    return trigger.apply(writer).start()
-
-
 class _AlertBatch:
     """Sends one micro-batch of alerts from the executors and appends it to the log under its batch id.
 

@@ -25,7 +25,7 @@ AFTER = [
     deposit(4, 4),  # a new day, and none left on the 3rd
     deposit(5, None), deposit(5, None),  # a repeat without a date
     deposit(6, 5, user=None),
-]
+]
 
 
 def facts(spark, rows):

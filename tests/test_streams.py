@@ -7,6 +7,7 @@ import os
 import sys
 
 import pandas as pd
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -144,6 +145,52 @@ def test_flush_counts_once(spark, scratch):
     assert spark.read.parquet(f"{scratch}/apart").count() == 1
 
 
+def _post(spark, folder: str, ids: range) -> None:
+    """Made-up submissions; every fourth has a time that names no folder."""
+    bodies = [
+        json.dumps({"orderbook_timestamp": "soon" if i % 4 == 0 else "2024-07-15T08:23:30Z", "book": "btc_mxn",
+                    "bid": 1.0, "ask": 2.0, "spread": float(i)})
+        for i in ids
+    ]
+    rows = pd.DataFrame({"submission_id": list(ids), "received_at": pd.Timestamp("2024-07-15", tz="UTC"), "body": bodies})
+    spark.createDataFrame(rows, schemas.SPREAD_SUBMISSION).write.mode("append").parquet(folder)
+
+
+def test_outputs_of_a_flush_agree_while_records_land_and_after_a_failure(spark, scratch, monkeypatch):
+    landed = f"{scratch}/in/spread_submissions.parquet"
+    places = [f"{scratch}/{name}" for name in ("archive", "apart", "progress")]
+
+    def run():
+        return flush.flush_pending(spark, tables.stream_spread_submissions(spark, f"{scratch}/in"), *places)
+
+    def outputs():
+        return archive.read_archive(spark, places[0]).count(), spark.read.parquet(places[1]).count()
+
+    _post(spark, landed, range(8))
+    shared = flush.share_once
+
+    def while_records_land(*args):
+        result = shared(*args)
+        _post(spark, landed, range(8, 12))
+        return result
+
+    monkeypatch.setattr(flush, "share_once", while_records_land)
+    assert run() == 8 and outputs() == (6, 2)
+    monkeypatch.setattr(flush, "share_once", shared)
+
+    counting = flush._BatchCounts.__call__
+
+    def stopped(self, batch, batch_id):
+        raise RuntimeError("stopped before counting")
+
+    monkeypatch.setattr(flush._BatchCounts, "__call__", stopped)
+    with pytest.raises(Exception, match="stopped before counting"):
+        run()
+    monkeypatch.setattr(flush._BatchCounts, "__call__", counting)
+    assert run() == 4 and outputs() == (9, 3)
+    assert run() == 0 and outputs() == (9, 3)
+
+
 def test_stats_stream_equals_batch(spark, tables_root):
     sf = f"{tables_root}/sf0.01"
     streamed = monitor_jobs.spread_stats_by_book_hour(spark, sf)
@@ -168,8 +215,43 @@ def test_monitor_run_equals_batch_pricing_with_alert_flags(spark, tables_root, s
         "alerted", F.col("spread") > F.lit(0.1)
     )
     assert result.exceptAll(batch).count() == 0 and batch.exceptAll(result).count() == 0
+    rejected = monitor.read_rejected(spark, f"{scratch}/run")
+    polls = market.for_books(tables.ticker_responses(spark, sf), books)
+    assert rejected.count() + batch.count() == polls.count() and rejected.where("reject_reason is null").count() == 0
+    # Another run with the same folders finds nothing new.
+    again = monitor_jobs.spread_monitor_run(spark, sf, sender=RecordingSender(scratch), run=f"{scratch}/run")
     archived = archive.read_archive(spark, f"{scratch}/run/archive")
-    assert archived.count() == batch.count()
+    assert archived.count() == batch.count() == again.count()
+
+
+def test_monitor_parses_each_response_once(spark, tables_root, scratch):
+    responses = tables.stream_ticker_responses(spark, f"{tables_root}/sf0.001")
+    queries = monitor_jobs.run_monitor(spark, responses, scratch, archive_trigger=monitor.DRAIN, alert_trigger=monitor.DRAIN)
+    monitor.wait_all(queries)
+    sources = [q.lastProgress["sources"][0]["description"] for q in queries]
+    assert sum("ticker_responses" in source for source in sources) == 1
+
+
+def test_monitor_runs_on_without_draining(spark, scratch):
+    """All queries start before anything has landed, and pass on what lands later."""
+    os.makedirs(f"{scratch}/landing/ticker_responses.parquet")
+    soon = monitor.Trigger(every="1 second")
+    responses = tables.stream_ticker_responses(spark, f"{scratch}/landing")
+    queries = monitor_jobs.run_monitor(spark, responses, f"{scratch}/run", archive_trigger=soon, alert_trigger=soon)
+    payload = {"book": "btc_mxn", "created_at": "2024-07-01T08:00:00+00:00", "bid": "90", "ask": "100"}  # made up
+    rows = pd.DataFrame(
+        {"response_id": [7], "requested_book": ["btc_mxn"], "received_at": [pd.Timestamp("2024-07-01", tz="UTC")],
+         "body": [json.dumps({"success": True, "payload": payload})]}
+    )
+    try:
+        spark.createDataFrame(rows, schemas.FEED_RESPONSE).write.mode("append").parquet(f"{scratch}/landing/ticker_responses.parquet")
+        for query in queries:  # pricing first, then its readers
+            query.processAllAvailable()
+        assert [r.response_id for r in monitor.read_alert_log(spark, f"{scratch}/run/alerts").collect()] == [7]
+        assert archive.read_archive(spark, f"{scratch}/run/archive").count() == 1
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def test_flush_counts_every_valid_submission_once(spark, tables_root):
