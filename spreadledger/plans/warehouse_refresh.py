@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadledger import schemas, workspace
@@ -86,18 +86,15 @@ def refresh_model(spark: SparkSession, snapshots: dict[str, DataFrame], model_ro
     workspace.shared_root(spark)  # the id assignment is checkpointed there
     run_id = uuid.uuid4().hex
     run = model_store.run_path(model_root, run_id)
-    counts = {}
     built = build_model(snapshots)
     for name, df in built.items():
-        seen = Observation()
-        observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-        if "event_date" in df.columns:
-            model_store.write_fact(observed, f"{run}/{name}")
-        else:
-            model_store.write_dimension(observed, f"{run}/{name}")
-        counts[name] = int(seen.get["rows"])
-    facts = {t: built[t] for t in ("deposit", "withdrawal", "event")}
-    audits.orphan_key_audit(built["user"], facts).write.parquet(f"{run}/_audit_orphans")
+        write = model_store.write_fact if "event_date" in df.columns else model_store.write_dimension
+        write(df, f"{run}/{name}")
+    # Counts and audit are taken from what was written, not from the inputs again.
+    written = {name: model_store.read_model_table(spark, model_root, name, run_id) for name in built}
+    counts = {name: df.count() for name, df in written.items()}
+    facts = {t: written[t] for t in ("deposit", "withdrawal", "event")}
+    audits.orphan_key_audit(written["user"], facts).write.parquet(f"{run}/_audit_orphans")
     model_store.publish(spark, model_root, run_id)
     return run_id, counts
 
@@ -211,9 +208,11 @@ def ad_hoc_sql_report(spark: SparkSession, tables_dir: str, sql: str = DEFAULT_A
         "all_transactions": model.all_transactions(deposit, withdrawal),
         "all_events": model.all_events(model.event_fact(events), model.login_fact(events)),
     }
-    result = run_sql_report(spark, views, sql, args)
-    out = out or workspace.new_run_dir(spark, "ad_hoc")
-    export_reports({name: result}, out)
+    # Stored once, so that the export and the returned rows are the same whatever the statement does.
+    stored = f"{workspace.new_run_dir(spark, 'ad_hoc_result')}/{name}"
+    run_sql_report(spark, views, sql, args).write.parquet(stored)
+    result = spark.read.parquet(stored)
+    export_reports({name: result}, out or workspace.new_run_dir(spark, "ad_hoc"))
     return result
 
 

@@ -39,8 +39,12 @@ class PollPartition(InputPartition):
 
 
 class PollReader(DataSourceStreamReader):
-    """Rounds are numbered on the wall clock (seconds since the epoch over the interval), so a
-    restarted query continues from its checkpointed round instead of starting over."""
+    """Rounds of a live feed are numbered on the wall clock (seconds since the epoch over the
+    interval), so a restarted query continues from its checkpointed round.
+
+    A finite run numbers its rounds from 0 on; its first offset also holds the clock's round, which
+    keeps the ids of different runs apart. Restarted, it polls what is left of its rounds.
+    """
 
     def __init__(self, books, endpoints, interval, max_rounds, fetch, max_catch_up=10):
         self.max_catch_up = max_catch_up
@@ -49,34 +53,26 @@ class PollReader(DataSourceStreamReader):
         self.interval = interval
         self.max_rounds = max_rounds
         self.fetch = fetch
-        self.first_round = None
 
     def _now_round(self) -> int:
         return int(time.time() // self.interval)
 
-    def _start_round(self) -> int:
-        if self.first_round is None:
-            self.first_round = self._now_round()
-        return self.first_round
-
     def initialOffset(self) -> dict:
-        return {"round": self._start_round()}
+        now = self._now_round()
+        return {"round": now} if self.max_rounds is None else {"round": 0, "clock": now}
 
     def latestOffset(self) -> dict:
-        if self.max_rounds is not None:
-            return {"round": self._start_round() + self.max_rounds}
-        return {"round": self._now_round() + 1}
+        return {"round": self._now_round() + 1 if self.max_rounds is None else self.max_rounds}
 
     def partitions(self, start: dict, end: dict):
         """Every due round lands a row. A past quote cannot be fetched any more, so only the latest
         ``max_catch_up`` rounds are polled; earlier ones land with a NULL body, which shows the gap."""
-        polled = start["round"]
-        if self.max_rounds is None:
-            polled = max(polled, end["round"] - self.max_catch_up)
+        clock = start.get("clock", 0)
+        first, last = clock + start["round"], clock + end["round"]
+        polled = first if self.max_rounds is not None else max(first, last - self.max_catch_up)
         pairs = [(b, e) for e in self.endpoints for b in self.books]
         return [
-            PollPartition(book, endpoint, slot, start["round"], polled, end["round"])
-            for slot, (book, endpoint) in enumerate(pairs)
+            PollPartition(book, endpoint, slot, first, polled, last) for slot, (book, endpoint) in enumerate(pairs)
         ]
 
     def read(self, partition: PollPartition) -> Iterator[tuple]:
@@ -95,7 +91,7 @@ def poll_source(fetch: Fetcher) -> type[DataSource]:
     """A data source class, named ``exchange_poll``, whose readers use ``fetch``.
 
     Options: ``books`` and ``endpoints`` (comma-separated), ``interval_seconds`` (default 1) and
-    ``max_rounds`` (a first run polls exactly that many rounds without waiting for the clock, for
+    ``max_rounds`` (that many rounds are polled without waiting for the clock, restarts included, for
     dry runs; unset for a live feed) and ``max_catch_up_rounds`` (default 10).
     """
 

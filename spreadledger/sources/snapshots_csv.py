@@ -103,20 +103,18 @@ def profile_csv_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
     """Header columns with inferred types, and the first five data rows, of every dataset.
 
     Returns (columns, preview): columns has dataset, position, column_name and inferred_type;
-    preview has dataset and the row as JSON. Type inference reads each dataset once.
+    preview has dataset and the row as JSON. Type inference reads each dataset once. A folder
+    without datasets gives two empty results.
     """
-    columns, previews = [], []
+    columns = []
+    preview = spark.createDataFrame([], "dataset string, row string")
     for name, path in csv_datasets(spark, folder):
         df = spark.read.option("header", True).option("inferSchema", True).csv(path)
         columns += [(name, i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
-        previews.append(
-            df.limit(5).select(
-                F.lit(name).alias("dataset"),
-                F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("row"),
-            )
+        first_rows = df.limit(5).select(
+            F.lit(name).alias("dataset"),
+            F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("row"),
         )
+        preview = preview.unionByName(first_rows)
     profile = spark.createDataFrame(columns, "dataset string, position int, column_name string, inferred_type string")
-    preview = previews[0]
-    for p in previews[1:]:
-        preview = preview.unionByName(p)
     return profile, preview

@@ -104,3 +104,9 @@ def test_profile_infers_types_per_dataset(spark, scratch):
     assert types[("deposits", "amount")] == "double"
     assert types[("users", "user_id")] == "string"
     assert preview.count() == 2
+
+
+def test_profile_of_a_folder_without_datasets_is_empty(spark, scratch):
+    write_text(f"{scratch}/folder/notes.txt", "not a dataset\n")
+    profile, preview = snapshots_csv.profile_csv_folder(spark, f"{scratch}/folder")
+    assert profile.collect() == preview.collect() == []

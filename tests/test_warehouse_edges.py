@@ -8,6 +8,8 @@ import pytest
 
 from spreadledger import schemas
 from spreadledger.operators import inspection, model, reports
+from spreadledger.plans.warehouse_refresh import ad_hoc_sql_report
+from spreadledger.sinks.report_csv import current_reports
 
 T = dt.datetime
 
@@ -154,3 +156,11 @@ def test_decimal_totals_do_not_depend_on_partitioning(spark):
     plain = {r.day: r.total_amount_deposited for r in reports.daily_deposit_totals(deposits).collect()}
     for r in one:
         assert r.total_amount_deposited == pytest.approx(plain[r.day], rel=1e-9)
+
+
+def test_report_returns_the_rows_that_it_exports(spark, tables_root, scratch):
+    sql = "SELECT user_id, rand() AS drawn, uuid() AS label FROM `user` LIMIT 20"
+    returned = ad_hoc_sql_report(spark, f"{tables_root}/odd", sql, "draw", scratch)
+    exported = spark.read.option("header", True).csv(f"{current_reports(spark, scratch)}/draw")
+    assert {(r.label, r.drawn) for r in returned.collect()} == {(r.label, float(r.drawn)) for r in exported.collect()}
+    assert returned.count() == 20
