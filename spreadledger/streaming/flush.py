@@ -18,18 +18,7 @@ from spreadledger.functions.clock import has_quote_time_shape
 from spreadledger.sinks.archive import archive_layout, streamed_archive_rows
 from spreadledger.sinks.csv_text import KEEP_TEXT
 from spreadledger.sources import submissions
-from spreadledger.streaming.monitor import DRAIN, Trigger, share_once, wait_all
-
-
-class _BatchCounts:
-    """Writes the number of rows of each batch; a replayed batch writes its number again."""
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.agg(F.count(F.lit(1)).alias("rows"))
-        rows.write.mode("overwrite").parquet(f"{self.folder}/batch={batch_id}")
+from spreadledger.streaming.monitor import DRAIN, Trigger, share_once, start_batch_counts, wait_all
 
 
 def flush_pending(
@@ -63,11 +52,6 @@ def flush_pending(
         .option("checkpointLocation", f"{checkpoint_root}/set_apart")
     )
     counts = f"{checkpoint_root}/counts/run={uuid.uuid4().hex}"
-    spark.range(1).select(F.lit(0).cast("long").alias("rows")).write.parquet(f"{counts}/batch=-1")
-    count_writer = (
-        valid.select("submission_id")
-        .writeStream.foreachBatch(_BatchCounts(counts))
-        .option("checkpointLocation", f"{checkpoint_root}/count")
-    )
-    wait_all([trigger.apply(writer).start() for writer in (archive_writer, apart_writer, count_writer)])
-    return int(spark.read.parquet(counts).agg(F.sum("rows")).first()[0])
+    counting = start_batch_counts(valid.select("submission_id"), counts, f"{checkpoint_root}/count", trigger=trigger)
+    wait_all([trigger.apply(writer).start() for writer in (archive_writer, apart_writer)] + [counting])
+    return spark.read.schema("rows long").parquet(counts).agg(F.sum("rows")).first()[0] or 0

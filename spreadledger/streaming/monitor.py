@@ -32,6 +32,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from spreadledger.operators import market
@@ -177,6 +178,31 @@ class _AppendBatch:
         batch.write.mode("append").parquet(f"{self.log_dir}/batch={batch_id}")
 
 
+class BatchCounts:
+    """Writes how many rows each micro-batch has, per value of ``keys``, under a folder of this run.
+
+    Only a batch that this run itself repeats is overwritten.
+    """
+
+    def __init__(self, folder: str, keys: list[str]):
+        self.folder, self.keys = folder, keys
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("rows"))
+        rows.write.mode("overwrite").parquet(f"{self.folder}/batch={batch_id}")
+
+
+def start_batch_counts(
+    rows: DataFrame, folder: str, checkpoint: str, keys: list[str] | None = None, trigger: Trigger = DRAIN
+) -> StreamingQuery:
+    """Count the rows of a stream into the new ``folder``, which can be read even if none come."""
+    keys = keys or []
+    fields = [f for f in rows.schema.fields if f.name in keys] + [T.StructField("rows", T.LongType())]
+    rows.sparkSession.createDataFrame([], T.StructType(fields)).write.parquet(f"{folder}/batch=-1")
+    writer = rows.writeStream.foreachBatch(BatchCounts(folder, keys)).option("checkpointLocation", checkpoint)
+    return trigger.apply(writer).start()
+
+
 def start_spread_stats(assessed: DataFrame, log_dir: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
     """Hourly spread statistics per book; each batch logs the hours it changed, late quotes included."""
     stats = market.spread_stats_by_book_hour(_accepted(assessed).select(*market.SPREAD_COLUMNS))

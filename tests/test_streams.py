@@ -16,7 +16,7 @@ from spreadledger.operators import market
 from spreadledger.plans import market_jobs, monitor_jobs
 from spreadledger.sinks import archive
 from spreadledger.sources import tables
-from spreadledger.streaming import flush, monitor
+from spreadledger.streaming import compaction, flush, monitor
 
 
 def _land(spark, tables_dir: str, folder: str, ids: tuple[int, int] | None = None) -> None:
@@ -178,15 +178,15 @@ def test_outputs_of_a_flush_agree_while_records_land_and_after_a_failure(spark,
     assert run() == 8 and outputs() == (6, 2)
     monkeypatch.setattr(flush, "share_once", shared)
 
-    counting = flush._BatchCounts.__call__
+    counting = monitor.BatchCounts.__call__
 
     def stopped(self, batch, batch_id):
         raise RuntimeError("stopped before counting")
 
-    monkeypatch.setattr(flush._BatchCounts, "__call__", stopped)
+    monkeypatch.setattr(monitor.BatchCounts, "__call__", stopped)
     with pytest.raises(Exception, match="stopped before counting"):
         run()
-    monkeypatch.setattr(flush._BatchCounts, "__call__", counting)
+    monkeypatch.setattr(monitor.BatchCounts, "__call__", counting)
     assert run() == 4 and outputs() == (9, 3)
     assert run() == 0 and outputs() == (9, 3)
 
@@ -269,6 +269,35 @@ def test_compaction_keeps_every_row(spark, tables_root, scratch):
     assert daily.exceptAll(source).count() == 0 and source.exceptAll(daily).count() == 0
 
 
+def test_incremental_compaction_reads_only_new_files(spark, tables_root, scratch):
+    sf, landing = f"{tables_root}/sf0.001", f"{scratch}/landing/ticker_responses.parquet"
+    middle = tables.ticker_responses(spark, sf).agg(F.expr("min(response_id) + (max(response_id) - min(response_id)) div 2")).first()[0]
+
+    def archive_and_compact(rows):
+        rows.write.mode("append").parquet(landing)
+        hourly = monitor_jobs._archive_all_quotes(spark, f"{scratch}/landing", scratch)
+        gains = compaction.compact_new(spark, hourly, f"{scratch}/compacted")
+        daily, source = (
+            archive.read_archive(spark, f"{scratch}/compacted/daily", grain="day"),
+            archive.read_archive(spark, hourly).drop("hour"),
+        )
+        assert daily.exceptAll(source).count() == source.exceptAll(daily).count() == 0
+        return {(r.book, r.event_date): (r.rows_before, r.rows_after) for r in gains.collect()}, daily.inputFiles()
+
+    responses = tables.ticker_responses(spark, sf)
+    first, files = archive_and_compact(responses.where(F.col("response_id") < middle))
+    assert first and all(before == 0 for before, _ in first.values())
+    # The rest, and a late repeat of a row that an earlier run has compacted.
+    priced = market_jobs.ticker_spreads(spark, sf).where(F.col("response_id") < middle).orderBy("response_id").first()
+    late = responses.where((F.col("response_id") >= middle) | (F.col("response_id") == priced.response_id))
+    second, more_files = archive_and_compact(late)
+    assert set(files) < set(more_files)
+    totals = {k: first.get(k, (0, 0))[1] for k in first | second}
+    assert all(before == totals[k] < after for k, (before, after) in second.items())
+    assert any(before > 0 for before, _ in second.values())
+    assert compaction.compact_new(spark, f"{scratch}/archive", f"{scratch}/compacted").collect() == []
+
+
 def test_archive_restart_adds_no_rows(spark, tables_root, scratch):
     sf = f"{tables_root}/sf0.001"
 
