@@ -4,6 +4,10 @@ The network reads each word's bytes in both directions, gives every letter posit
 for each language, and a document the mean over its positions. It is trained here, in numpy, by
 backpropagation through time. As a position depends on its word alone, a task evaluates each
 distinct word once, however often its documents repeat it.
+
+The network only knows the languages that it was trained on, and is often sure about texts in
+others. A second measure tells them apart: the share of a text's three-byte sequences that the
+training texts of the predicted language have.
 """
 
 from __future__ import annotations
@@ -17,9 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadledger.llm.tables import column
-from spreadledger.llm.words import find_words, slices
+from spreadledger.llm.words import LOWER, find_words, slices, text_bytes
 
 UNKNOWN = "und"
+FOUND = ["lang_pred", "score", "familiar"]
 #: Longer words are read in parts of this many bytes.
 WORD_BYTES = 16
 #: Distinct words whose probabilities a task remembers at a time.
@@ -78,18 +83,35 @@ class Direction:
 
 @dataclass
 class LanguageModel:
-    """Both directions, and the output layer over their states."""
+    """Both directions, the output layer over their states, and each language's byte sequences (one bit each)."""
 
     languages: list[str]
     ahead: Direction
     back: Direction
     output: np.ndarray
+    seen: np.ndarray
 
     def probabilities(self, words: np.ndarray) -> np.ndarray:
         """``[length, words, languages]`` for words of one length."""
         states = np.concatenate([self.ahead.forward(words), self.back.forward(words[:, ::-1])[::-1]], axis=2)
         return softmax(states @ self.output)
 
+    def familiar(self, column: pa.Array, languages: np.ndarray) -> np.ndarray:
+        """The share of each text's sequences that its language has; 1 for texts without any."""
+        codes, rows = sequences(column)
+        known = (self.seen[languages[rows], codes >> 3] >> (codes & 7).astype(np.uint8)) & 1
+        counts = np.bincount(rows, minlength=len(column))
+        return np.where(counts > 0, np.bincount(rows, known, len(column)) / np.maximum(counts, 1), 1.0)
+
+
+def sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All runs of three letter bytes, as numbers below 2 ** 24, and the row of each; case is ignored for A-Z."""
+    data, offsets = text_bytes(column)
+    rows = np.repeat(np.arange(len(column)), np.diff(offsets))
+    data, letters = LOWER[data].astype(np.int64), LETTERS[data]
+    inside = letters[:-2] & letters[1:-1] & letters[2:] & (rows[:-2] == rows[2:])
+    return (data[:-2] << 16 | data[1:-1] << 8 | data[2:])[inside], rows[:-2][inside]
+
 
 def softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=-1, keepdims=True))
@@ -117,7 +139,11 @@ def train(
         Direction(weights(256, 3 * size), weights(size, 3 * size)),
         Direction(weights(256, 3 * size), weights(size, 3 * size)),
         weights(2 * size, len(languages)),
+        np.zeros((len(languages), 1 << 21), dtype=np.uint8),
     )
+    for i, language in enumerate(languages):
+        codes = np.unique(sequences(pa.array(texts_by_language[language]))[0])
+        np.bitwise_or.at(model.seen[i], codes >> 3, (1 << (codes & 7)).astype(np.uint8))
     fitted = [model.ahead.from_bytes, model.ahead.from_state, model.back.from_bytes, model.back.from_state, model.output]
     means, squares = [np.zeros_like(w) for w in fitted], [np.zeros_like(w) for w in fitted]
     groups = [
@@ -178,18 +204,18 @@ def fit_language_model(
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (columns of these names are replaced).
+    """``docs`` with ``lang_pred``, ``score`` and ``familiar`` (columns of these names are replaced).
 
     The score is the predicted language's mean probability over all letter positions of the whole
-    text. Texts that are NULL or have no letter are ``und`` with score 0, as is everything without
-    a model.
+    text, ``familiar`` the share of its byte sequences that the training texts of this language have.
+    Texts that are NULL or have no letter are ``und`` with 0 for both, as is everything without a model.
     """
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    kept = [column(c) for c in docs.columns if c not in FOUND]
     if model is None:
-        return docs.select(*map(column, kept), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("familiar"))
     readable = F.coalesce(column(text_column).rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(*map(column, kept), readable.alias("lang_pred"))
-    schema = docs.select(*map(column, kept)).withColumn("lang_pred", F.lit("")).withColumn("score", F.lit(0.0)).schema
+    rows = docs.select(*kept, readable.alias("lang_pred"))
+    schema = docs.select(*kept, *(F.lit(x).alias(name) for name, x in zip(FOUND, ("", 0.0, 0.0), strict=True))).schema
     return rows.mapInArrow(lambda batches: _identify(batches, model, text_column), schema)
 
 
@@ -202,10 +228,11 @@ def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel, text_colu
             readable = part.column("lang_pred").to_numpy(zero_copy_only=False)
             best = np.where(readable, shares.argmax(axis=1), len(names) - 1)
             score = np.where(readable, np.clip(shares.max(axis=1), 0, 1), 0.0)
+            familiar = np.where(readable, model.familiar(part.column(text_column), shares.argmax(axis=1)), 0.0)
             columns = [part.column(name) for name in part.schema.names if name != "lang_pred"]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(names[best], pa.string()), pa.array(score, pa.float64())],
-                [*(name for name in part.schema.names if name != "lang_pred"), "lang_pred", "score"],
+                [*columns, pa.array(names[best], pa.string()), pa.array(score), pa.array(familiar)],
+                [*(name for name in part.schema.names if name != "lang_pred"), *FOUND],
             )
 
 
