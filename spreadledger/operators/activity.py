@@ -6,9 +6,12 @@ ordered within a user's day, and only summaries of days are ordered within a use
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Amounts up to this size add exactly, to 18 decimal places; larger ones add as doubles.
+EXACT_BELOW = 1e12
+
 
 def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Runs of a user's events in which no pause is longer than the gap, with events and logins.
@@ -86,3 +89,43 @@ def with_previous_login(withdrawals: DataFrame, logins: DataFrame) -> DataFrame:
         .join(earlier, ["user_id", "_day"], "left")
         .select(*wanted, F.coalesce("_same_day", "_earlier").alias("previous_login"))
     )
+
+
+def daily_balances(deposits: DataFrame, withdrawals: DataFrame, status: str = "complete") -> DataFrame:
+    """What each user held in each currency at the end of every day with a transaction of ``status``.
+
+    Rows without a user, time, currency or finite amount are left out. Amounts add as decimals, so that
+    0.1 and 0.2 deposited and 0.3 withdrawn leave exactly 0. Days are added up before they are put in
+    order, so an account's window has one row for each day.
+    """
+    def moved(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.where(F.col("tx_status") == status).select(
+            "user_id", "currency", F.to_date("event_timestamp").alias("event_date"), "amount", F.lit(kind).alias("kind")
+        )
+
+    rows = moved(deposits, "deposited").unionByName(moved(withdrawals, "withdrawn")).dropna()
+    rows = rows.where(F.abs("amount") < float("inf"))
+    exact = F.abs("amount") < EXACT_BELOW
+
+    def total(kind: str) -> Column:
+        own = F.col("kind") == kind
+        return F.struct(
+            F.coalesce(F.sum(F.when(own & exact, F.col("amount").try_cast("decimal(28,18)"))), F.lit(0)).alias("exact"),
+            F.coalesce(F.sum(F.when(own & ~exact, F.col("amount"))), F.lit(0.0)).alias("large"),
+        )
+
+    days = rows.groupBy("user_id", "currency", "event_date").agg(
+        total("deposited").alias("deposited"), total("withdrawn").alias("withdrawn")
+    )
+    so_far = Window.partitionBy("user_id", "currency").orderBy("event_date").rowsBetween(Window.unboundedPreceding, 0)
+
+    def held(part: str) -> Column:
+        return F.sum(F.col(f"deposited.{part}") - F.col(f"withdrawn.{part}")).over(so_far).cast("double")
+
+    return days.select(
+        "user_id",
+        "currency",
+        "event_date",
+        *[(F.col(f"{x}.exact").cast("double") + F.col(f"{x}.large")).alias(x) for x in ("deposited", "withdrawn")],
+        (held("exact") + held("large")).alias("balance"),
+    )

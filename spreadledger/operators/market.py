@@ -306,6 +306,105 @@ def spread_stats_by_book_hour(spreads: DataFrame) -> DataFrame:
     )
 
 
+def feed_outages(assessed: DataFrame, gap_minutes: int = 10) -> DataFrame:
+    """Stretches of the feed, longer than the gap, in which a book gave no usable response.
+
+    ``silent_from`` and ``silent_until`` are the usable responses around a stretch, NULL where the feed
+    begins or ends with it; both are NULL for a book that never gave one. ``rejected_responses`` are the
+    book's unusable ones in between.
+
+    The feed is cut into spans as long as the gap. No outage fits inside one, so only the first and
+    last usable response of each span matter, and what is ordered within a book doesn't grow with the
+    number of responses.
+    """
+    gap = gap_minutes * 60_000_000
+    at = F.unix_micros("received_at")
+    responses = assessed.where(F.col("received_at").isNotNull()).select(
+        "requested_book", at.alias("at"), F.floor(at / gap).alias("span"), F.col("reject_reason").isNull().alias("usable")
+    )
+    feed = assessed.select(at.alias("at"))
+    starts, ends = feed.agg(F.min("at")).scalar(), feed.agg(F.max("at")).scalar()
+
+    in_span = Window.partitionBy("requested_book", "span")
+    usable_at = F.when(F.col("usable"), F.col("at"))
+    spans = (
+        responses.withColumns({"first": F.min(usable_at).over(in_span), "last": F.max(usable_at).over(in_span)})
+        .groupBy("requested_book", "span", "first", "last")
+        .agg(
+            F.count_if(~F.col("usable") & (F.col("at") < F.col("first"))).alias("before"),
+            F.count_if(~F.col("usable") & (F.col("at") > F.col("last"))).alias("after"),
+            F.count_if(F.col("first").isNull()).alias("silent"),
+        )
+    )
+    # One more row for each book stands for the end of the feed.
+    feed_end = responses.select("requested_book").distinct().withColumn("at_end", F.lit(True))
+    in_order = Window.partitionBy("requested_book").orderBy(F.col("at_end").asc_nulls_first(), "span")
+    so_far = F.sum(F.coalesce("silent", F.lit(0))).over(in_order)
+    stretches = (
+        spans.unionByName(feed_end, allowMissingColumns=True)
+        .withColumn("silent", so_far)
+        .where(F.col("first").isNotNull() | F.col("at_end"))
+        .select(
+            "requested_book",
+            F.lag("last").over(in_order).alias("since"),
+            F.col("first").alias("until"),
+            (
+                F.coalesce(F.lag("after").over(in_order), F.lit(0))
+                + F.col("silent") - F.coalesce(F.lag("silent").over(in_order), F.lit(0))
+                + F.coalesce("before", F.lit(0))
+            ).alias("rejected_responses"),
+        )
+    )
+    length = F.coalesce("until", ends) - F.coalesce("since", starts)
+    never = F.col("since").isNull() & F.col("until").isNull()
+    return stretches.where(never | (length > gap)).select(
+        "requested_book",
+        F.timestamp_micros("since").alias("silent_from"),
+        F.timestamp_micros("until").alias("silent_until"),
+        "rejected_responses",
+    )
+
+
+def with_latest_quote(order_books: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Each order-book spread beside the ticker spread that its book quoted last, at or before its time.
+
+    Times are compared as instants; of several quotes of one time the lowest ``response_id`` counts.
+    Quotes are looked for within the hour of the snapshot first. The last one of an earlier hour is
+    carried into it, so only one row for each hour is ordered within a whole book.
+    """
+    at = quote_instant(F.col("orderbook_timestamp"))
+    quote = F.struct(at.alias("at"), (-F.col("response_id")).alias("nth"), "spread")
+    keys = ["book", F.date_trunc("hour", at).alias("hour")]
+    quotes = tickers.select(*keys, quote.alias("quote"))
+    snapshots = order_books.select(*keys, at.alias("at"), "response_id", F.col("spread").alias("order_book_spread"))
+
+    earlier = Window.partitionBy("book").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = quotes.groupBy("book", "hour").agg(F.max("quote").alias("quote"))
+    carried = (
+        hours.unionByName(snapshots.select("book", "hour").distinct(), allowMissingColumns=True)
+        .groupBy("book", "hour")
+        .agg(F.max("quote").alias("quote"))
+        .select("book", "hour", F.max("quote").over(earlier).alias("quote"))
+        .where(F.col("quote").isNotNull())
+    )
+    # Rows of the same time are peers in this window, so a quote of the very same second counts.
+    in_hour = Window.partitionBy("book", "hour").orderBy("at")
+    known = quotes.unionByName(carried).withColumn("at", F.col("quote.at"))
+    return (
+        snapshots.unionByName(known, allowMissingColumns=True)
+        .withColumn("quote", F.max("quote").over(in_hour))
+        .where(F.col("response_id").isNotNull())
+        .select(
+            "response_id",
+            "book",
+            "order_book_spread",
+            (-F.col("quote.nth")).alias("ticker_response_id"),
+            F.col("quote.spread").alias("ticker_spread"),
+            (F.unix_seconds("at") - F.unix_seconds("quote.at")).alias("quote_age_seconds"),
+        )
+    )
+
+
 QUOTE_IDENTITY = ["book", "orderbook_timestamp", "bid", "ask"]
 
 

@@ -69,6 +69,16 @@ def spread_breach_episodes(spark: SparkSession, tables_dir: str, threshold: floa
     return market.spread_breach_episodes(ticker_spreads(spark, tables_dir), threshold)
 
 
+def ticker_feed_outages(spark: SparkSession, tables_dir: str, gap_minutes: int = 10) -> DataFrame:
+    """When the monitor was blind: stretches without a usable ticker quote of a book."""
+    return market.feed_outages(market.assess_ticker_responses(tables.ticker_responses(spark, tables_dir)), gap_minutes)
+
+
+def order_book_ticker_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether order books and tickers agree: each order-book spread with the latest ticker spread before it."""
+    return market.with_latest_quote(order_book_spreads(spark, tables_dir), ticker_spreads(spark, tables_dir))
+
+
 def approx_spread_quantiles_by_book_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.approx_spread_quantiles_by_book_day(ticker_spreads(spark, tables_dir))
 
@@ -216,6 +226,43 @@ WHERE ask <> 0 AND book IS NOT NULL
 """
 
 
+TICKER_FEED_OUTAGES_SQL = TICKER_PRICING_CTES + """
+, feed AS (SELECT MIN(received_at) AS starts, MAX(received_at) AS ends FROM priced
+), usable AS (
+  SELECT DISTINCT requested_book, received_at AS t FROM priced WHERE accepted
+), stretches AS (
+  SELECT requested_book, LAG(t) OVER (PARTITION BY requested_book ORDER BY t) AS silent_from, t AS silent_until FROM usable
+  UNION ALL
+  SELECT requested_book, MAX(received_at) FILTER (accepted), NULL FROM priced GROUP BY requested_book
+)
+SELECT s.requested_book, s.silent_from, s.silent_until,
+       (SELECT COUNT(*) FROM priced p WHERE p.requested_book = s.requested_book AND NOT coalesce(p.accepted, false)
+        AND (s.silent_from IS NULL OR p.received_at > s.silent_from)
+        AND (s.silent_until IS NULL OR p.received_at < s.silent_until)) AS rejected_responses
+FROM stretches s, feed
+WHERE coalesce(silent_until, ends) - coalesce(silent_from, starts) > INTERVAL 10 MINUTE
+   OR (silent_from IS NULL AND silent_until IS NULL)
+"""
+
+
+# The instant of a quote; the offset after the clock fields is Z, +HH:MM or +HHMM.
+_INSTANT = """
+strptime(substr(orderbook_timestamp, 1, 19), '%Y-%m-%dT%H:%M:%S') - to_minutes(coalesce(
+  TRY_CAST(orderbook_timestamp[20:20] || '1' AS INT)
+  * (TRY_CAST(orderbook_timestamp[21:22] AS INT) * 60 + TRY_CAST(right(orderbook_timestamp, 2) AS INT)), 0))
+"""
+
+ORDER_BOOK_TICKER_COMPARISON_SQL = f"""
+WITH quotes AS (
+  SELECT book, t, arg_min(response_id, response_id) AS response_id, arg_min(spread, response_id) AS spread
+  FROM (SELECT *, {_INSTANT} AS t FROM ({TICKER_SPREADS_SQL})) GROUP BY book, t
+), snapshots AS (SELECT *, {_INSTANT} AS t FROM ({ORDER_BOOK_SPREADS_SQL}))
+SELECT s.response_id, s.book, s.spread AS order_book_spread, q.response_id AS ticker_response_id,
+       q.spread AS ticker_spread, date_diff('second', q.t, s.t) AS quote_age_seconds
+FROM snapshots s ASOF LEFT JOIN quotes q ON s.book = q.book AND s.t >= q.t
+"""
+
+
 SPREAD_SUBMISSION_INGEST_SQL = r"""
 WITH parsed AS (
   SELECT submission_id, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS doc

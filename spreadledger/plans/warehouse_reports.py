@@ -354,3 +354,25 @@ WITH logins AS (
 SELECT w.id, w.event_timestamp, w.user_id, w.amount, w.currency, l.previous_login
 FROM withdrawals w ASOF LEFT JOIN logins l ON w.user_id = l.user_id AND w.event_timestamp >= l.previous_login
 """
+
+
+def daily_account_balances(spark: SparkSession, tables_dir: str, status: str = "complete") -> DataFrame:
+    """Balances of every user and currency by day, so that overdrawn accounts stand out."""
+    return activity.daily_balances(tables.deposits(spark, tables_dir), tables.withdrawals(spark, tables_dir), status)
+
+
+DAILY_ACCOUNT_BALANCES_SQL = """
+WITH moved AS (
+  SELECT user_id, currency, CAST(event_timestamp AS DATE) AS event_date, CAST(amount AS DECIMAL(38,18)) AS d, 0 AS w
+  FROM deposits WHERE tx_status = 'complete' AND isfinite(amount)
+  UNION ALL
+  SELECT user_id, currency, CAST(event_timestamp AS DATE), 0, CAST(amount AS DECIMAL(38,18))
+  FROM withdrawals WHERE tx_status = 'complete' AND isfinite(amount)
+), days AS (
+  SELECT user_id, currency, event_date, SUM(d) AS deposited, SUM(w) AS withdrawn FROM moved
+  WHERE user_id IS NOT NULL AND currency IS NOT NULL AND event_date IS NOT NULL GROUP BY ALL
+)
+SELECT user_id, currency, event_date, CAST(deposited AS DOUBLE) AS deposited, CAST(withdrawn AS DOUBLE) AS withdrawn,
+       CAST(SUM(deposited - withdrawn) OVER (PARTITION BY user_id, currency ORDER BY event_date) AS DOUBLE) AS balance
+FROM days
+"""

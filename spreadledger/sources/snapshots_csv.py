@@ -7,6 +7,8 @@ header name. Every field is read as text first and then cast, so the rules are e
   one-column file a NULL is a blank line, and is kept);
 - a timestamp written with an offset keeps its clock fields and drops the offset;
 - a value that does not fit its type fails the load of that file, at the row where it occurs.
+
+``split_snapshot`` is the lenient form: it sets bad lines apart instead of failing.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spreadledger import schemas
+from spreadledger.functions.once import computed_once
 from spreadledger.sinks.csv_text import READ_TEXT
 
 
@@ -81,6 +84,72 @@ def stage_snapshots(spark: SparkSession, paths: dict[str, str], staging_dir: str
     return spark.createDataFrame(counts, "snapshot string, row_count bigint")
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of CSV files without their headers, unchanged, as ``line``.
+
+    Only the CSV reader skips the header of every file. It is told to split at a control character
+    and to ignore quotes, which leaves the line whole; a line that has the character is cut, but is
+    then kept whole as a corrupt record.
+    """
+    read = (
+        spark.read.schema("value string, whole string")
+        .options(header=True, enforceSchema=True, mode="PERMISSIVE", columnNameOfCorruptRecord="whole")
+        .options(sep="\u0001", quote="", nullValue="\u0000")
+        .csv(path)
+    )
+    return read.select(F.coalesce("whole", "value").alias("line"))
+
+
+def split_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Read one snapshot file (or folder of files) as (sound rows, rejected lines).
+
+    Sound rows are those that ``load_snapshot`` gives for them. A line is rejected when its number of
+    fields is wrong or a value doesn't fit its type: ``line`` is its full text, ``column_name`` the
+    first column at fault (NULL for a wrong number of fields), ``fields`` what could be read, as text.
+    Together they are the whole file. Every line stands for itself, so a quoted field can't go on in
+    the next one.
+    """
+    as_text = T.StructType([*_as_text(schema).fields, T.StructField("_corrupt", T.StringType())])
+    options = {**READ_TEXT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+    fields = computed_once(F.from_csv("line", as_text.simpleString().removeprefix("struct<").removesuffix(">").replace(":", " "), options))
+    read = _lines(spark, path).select("line", fields.alias("fields"))
+
+    fault = F.lit(None).cast("string")
+    for f in reversed(schema.fields):
+        text = F.col("fields")[f.name]
+        if not isinstance(f.dataType, T.StringType):
+            fault = F.when(text.isNotNull() & text.try_cast(f.dataType).isNull(), F.lit(f.name)).otherwise(fault)
+    miscounted = F.col("fields._corrupt").isNotNull()
+    assessed = read.select(
+        "*", F.when(~miscounted, fault).alias("column_name"), computed_once(miscounted | fault.isNotNull()).alias("_bad")
+    )
+    sound = assessed.where(~F.col("_bad")).select(
+        *[F.col("fields")[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
+    if len(schema.fields) == 1:
+        sound = sound.unionByName(_blank_lines_as_nulls(spark, path, schema))
+    return sound, assessed.where("_bad").select("line", "column_name", F.col("fields").dropFields("_corrupt").alias("fields"))
+
+
+def stage_sound_rows(spark: SparkSession, paths: dict[str, str], staging_dir: str) -> DataFrame:
+    """Write the sound rows of the snapshot files as typed Parquet tables and set bad lines apart.
+
+    The tables are ``<staging_dir>/<snapshot>``. Rejected lines go to ``<staging_dir>/rejected`` and are
+    returned: ``snapshot, id`` (NULL where it can't be read), ``column_name, line``.
+    """
+    for name, path in paths.items():
+        sound, bad = split_snapshot(spark, path, schemas.SNAPSHOTS[name])
+        sound.write.mode("errorifexists").parquet(f"{staging_dir}/{name}")
+        has_id = "id" in schemas.SNAPSHOTS[name].names
+        bad.select(
+            F.lit(name).alias("snapshot"),
+            (F.col("fields.id") if has_id else F.lit(None)).try_cast("long").alias("id"),
+            "column_name",
+            "line",
+        ).write.mode("append").parquet(f"{staging_dir}/rejected")
+    return spark.read.parquet(f"{staging_dir}/rejected")
+
+
 def csv_datasets(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
     """(dataset name, path) for each ``<name>.csv`` file or folder of part files inside ``folder``.
 

@@ -110,3 +110,34 @@ def test_profile_of_a_folder_without_datasets_is_empty(spark, scratch):
     write_text(f"{scratch}/folder/notes.txt", "not a dataset\n")
     profile, preview = snapshots_csv.profile_csv_folder(spark, f"{scratch}/folder")
     assert profile.collect() == preview.collect() == []
+
+
+def test_bad_lines_are_set_apart_whole(spark, scratch):
+    # Made-up rows for the test; the header names are deliberately wrong, and some lines are faulty.
+    good = ['1,2020-08-20 23:30:00-06,"",1.5,mxn,complete', '2,,,,,', '3,2020-08-20 10:00:00,"a, ""b""\\ ",-2,MXN,x ']
+    bad = {
+        '4,2021-02-30 10:00:00,"u",n/a,mxn,x': "event_timestamp",
+        "5,2021-02-03 10:00:00,u,n/a,mxn,x": "amount",
+        "x6,,,,,": "id",
+        "7,2021-02-03 10:00:00,u,1,mxn": None,
+        "8,2021-02-03 10:00:00,u,1,mxn,x,y": None,
+        "9\u0001z,,,,,": "id",
+    }
+    header = "a,b,c,d,e,f"
+    write_text(f"{scratch}/deposits.csv/1.csv", "\n".join([header, *good, *list(bad)[:3]]) + "\n")
+    write_text(f"{scratch}/deposits.csv/2.csv", "\r\n".join([header, *list(bad)[3:]]))
+    write_text(f"{scratch}/good.csv", "\n".join([header, *good]))
+    write_text(f"{scratch}/users.csv", 'user_id\nab12\n\n""\na,b\n')
+    sound, rejected = snapshots_csv.split_snapshot(spark, f"{scratch}/deposits.csv", schemas.DEPOSITS)
+    strict = snapshots_csv.load_snapshot(spark, f"{scratch}/good.csv", schemas.DEPOSITS)
+    assert sound.schema == strict.schema
+    assert sorted(sound.collect(), key=repr) == sorted(strict.collect(), key=repr)
+    assert {r.line: r.column_name for r in rejected.collect()} == bad
+    with pytest.raises(PySparkException):
+        snapshots_csv.load_snapshot(spark, f"{scratch}/deposits.csv", schemas.DEPOSITS).collect()
+
+    paths = {"deposits": f"{scratch}/deposits.csv", "user_snapshot": f"{scratch}/users.csv"}
+    apart = snapshots_csv.stage_sound_rows(spark, paths, f"{scratch}/staging").collect()
+    assert {r.line: r.id for r in apart} == dict(zip(bad, (4, 5, None, 7, 8, None), strict=True)) | {"a,b": None}
+    users = spark.read.parquet(f"{scratch}/staging/user_snapshot").collect()
+    assert sorted(r.user_id or repr(r.user_id) for r in users) == ["''", "None", "ab12"]
