@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -55,12 +55,18 @@ PER_LINK_SHARE, PER_WORD, MOST_WORDS, SENTENCE = -4.0, 0.08, 25, 0.5
 #: Capacities of the edges between blocks that follow one another, and that also share an element.
 ADJACENT, SAME_ELEMENT = 0.3, 0.6
 
+#: Elements whose content is no text of the page. The first ones hold no markup and end with the page at the latest.
+RAW = frozenset("script style textarea title iframe noscript".split())
+SKIPPED = RAW | frozenset("template select button svg object".split())
+
+#: A comment, or a tag with its attributes. Quotes only count after an equals sign. Like in browsers, a tag
+#: that never ends takes the rest of the page, which also keeps the search linear.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|select|button|svg|iframe|object|title|option)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-    re.DOTALL | re.IGNORECASE,
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?)*+)(?:>|\Z)",
+    re.DOTALL,
 )
-ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s/=>]++)(?:\s*+=\s*+(\"[^\"]*+\"|'[^']*+'|[^\s>]*+))?")
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -106,10 +112,12 @@ def page_blocks(page: str) -> list[Block]:
     opened: list[tuple[str, int, float, tuple[int, ...]]] = [("", 0, IN_NOTHING, ())]
     held: Counter[int] = Counter()
     words: list[str] = []
-    n_elements = links = linked = in_link = at = 0
+    open_names: Counter[str] = Counter()
+    unended: set[str] = set()
+    n_elements = linked = in_link = at = 0
 
     def close() -> None:
-        nonlocal links, linked
+        nonlocal linked
         if text := " ".join(html.unescape("".join(words)).split()):
             _, element, place, hints = opened[-1]
             blocks.append(Block(text, element, place + _text_score(text, linked), hints))
@@ -117,35 +125,41 @@ def page_blocks(page: str) -> list[Block]:
                 # Element 0 is the page.
                 held.update(dict.fromkeys((0, *hints), max(0, len(text) - linked)))
         words.clear()
-        links = linked = 0
+        linked = 0
 
-    for token in TOKEN.finditer(page):
+    while token := TOKEN.search(page, at):
         if token.start() > at:
             words.append(page[at : token.start()])
             linked += (token.start() - at) * (in_link > 0)
         at = token.end()
-        if not (name := (token[3] or "").lower()):
+        if not (name := (token[2] or "").lower()):
             continue
-        ending = bool(token[2])
-        if name == "a":
+        ending = bool(token[1])
+        if name in SKIPPED and not ending:
+            if name not in unended and not (name == "svg" and token[3].endswith("/")):
+                at = _end_of(name, page, at, unended)
+        elif name == "option" and not ending:
+            at = end if (end := page.find("<", at)) >= 0 else len(page)
+        elif name == "a":
             in_link = 0 if ending else 1
         elif name in ("br", "td", "th"):
             words.append(" ")
         elif name in BLOCKS:
             close()
             in_link = 0
-            if ending or (name in SELF_CLOSING and opened[-1][0] == name):
-                for i in range(len(opened) - 1, 0, -1):
-                    if opened[i][0] == name:
-                        del opened[i:]
-                        break
+            if open_names[name] and (ending or name in SELF_CLOSING and opened[-1][0] == name):
+                closed = ""
+                while closed != name:
+                    closed = opened.pop()[0]
+                    open_names[closed] -= 1
             if not ending and name not in VOID:
                 n_elements += 1
                 # Paragraphs and items count as blocks of the element around them.
                 element = opened[-1][1] if name in SELF_CLOSING or name[0] == "h" and name[1:].isdigit() else n_elements
-                place, hinted = _place(name, token[4], opened[-1][2])
+                place, hinted = _place(name, token[3], opened[-1][2])
                 hints = () if place == IN_CONTENT and hinted is None else opened[-1][3]
                 opened.append((name, element, place, (*hints, n_elements) if hinted else hints))
+                open_names[name] += 1
     words.append(page[at:])
     close()
     for block in blocks:
@@ -153,6 +167,14 @@ def page_blocks(page: str) -> list[Block]:
     return blocks
 
 
+def _end_of(name: str, page: str, at: int, unended: set[str]) -> int:
+    """Where the end tag of a skipped element starts. Elements with markup inside are read on when they have none."""
+    if end := re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE).search(page, at):
+        return end.start()
+    unended.add(name)
+    return len(page) if name in RAW else at
+
+
 def _place(name: str, attributes: str, around: float) -> tuple[float, bool | None]:
     """The part of the score that comes from the elements a block is in, and whether this one hints at
     boilerplate; None for the page's main element, in which hints from around it don't count."""
@@ -167,7 +189,9 @@ def _place(name: str, attributes: str, around: float) -> tuple[float, bool | Non
             role = ROLES.get(kind)
         elif key in ("class", "id"):
             named.update(x.lower() for x in NAME_WORDS.findall(value))
-        elif key == "hidden" or key == "aria-hidden" and value == "true" or "display:none" in value.replace(" ", ""):
+        elif key == "hidden" or key == "aria-hidden" and value == "true":
+            return HIDDEN, False
+        elif key == "style" and "display:none" in value.replace(" ", "").lower():
             return HIDDEN, False
     if name == "main" or kind == "main":
         return IN_CONTENT, None
@@ -199,35 +223,44 @@ def ties(blocks: list[Block]) -> list[tuple[int, int, float]]:
 def content_side(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes stay with the source in a minimum cut.
 
-    A positive score is the capacity from the source, a negative one that to the sink. Flow is
-    pushed along shortest paths from nodes with capacity left on one side to those on the other.
+    A positive score is the capacity from the source, a negative one that to the sink. The flow of a
+    node with one or two ties is pushed on to its neighbours: what they can still send or take changes
+    their scores, and what can pass through the node becomes a tie between them. That leaves the
+    maximum flow as it is and takes the node away. Ties between blocks nest like the elements of a
+    page and never cross, so there always is such a node, and the work grows with the page's length.
     """
     room: list[dict[int, float]] = [{} for _ in scores]
     for a, b, capacity in edges:
-        room[a][b] = room[a].get(b, 0.0) + capacity
-        room[b][a] = room[b].get(a, 0.0) + capacity
-    left = list(scores)
-    while True:
-        before = {i: i for i, x in enumerate(left) if x > 1e-9}
-        queue, end = deque(before), None
-        while queue and end is None:
-            node = queue.popleft()
-            for other, capacity in room[node].items():
-                if capacity > 1e-9 and other not in before:
-                    before[other] = node
-                    if left[other] < -1e-9:
-                        end = other
-                        break
-                    queue.append(other)
-        if end is None:
-            return [i in before for i in range(len(scores))]
-        path = [end]
-        while before[path[-1]] != path[-1]:
-            path.append(before[path[-1]])
-        steps = list(zip(path[1:], path, strict=False))
-        flow = min(left[path[-1]], -left[end], *(room[a][b] for a, b in steps))
-        left[path[-1]] -= flow
-        left[end] += flow
-        for a, b in steps:
-            room[a][b] -= flow
-            room[b][a] += flow
+        room[a][b] = room[b][a] = room[a].get(b, 0.0) + capacity
+    left, taken = list(scores), []
+    waiting = [i for i, near in enumerate(room) if len(near) <= 2]
+    done = [False] * len(scores)
+    while waiting:
+        node = waiting.pop()
+        if done[node]:
+            continue
+        done[node] = True
+        near = list(room[node].items())
+        taken.append((node, near))
+        for other, _ in near:
+            del room[other][node]
+        if len(near) == 1:
+            ((a, to_a),) = near
+            left[a] += min(max(left[node], -to_a), to_a)
+        elif near:
+            (a, to_a), (b, to_b) = near
+            from_source, to_sink = max(left[node], 0.0), max(-left[node], 0.0)
+            # The cheapest cut around the node when neither neighbour is content, both are, or one is.
+            neither, both = min(to_sink + to_a + to_b, from_source), min(to_sink, from_source + to_a + to_b)
+            only_a, only_b = min(to_sink + to_b, from_source + to_a), min(to_sink + to_a, from_source + to_b)
+            left[a] += (neither + only_b - only_a - both) / 2
+            left[b] += (neither + only_a - only_b - both) / 2
+            if (through := (only_a + only_b - neither - both) / 2) > 0:
+                room[a][b] = room[b][a] = room[a].get(b, 0.0) + through
+        waiting += [other for other, _ in near if len(room[other]) <= 2]
+    if len(taken) < len(scores):
+        raise ValueError("The ties cross one another")
+    side = [False] * len(scores)
+    for node, near in reversed(taken):
+        side[node] = left[node] + sum(capacity if side[other] else -capacity for other, capacity in near) > 1e-9
+    return side

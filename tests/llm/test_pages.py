@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import random
+import time
 
-from spreadledger.llm.main_text import content_side, extract, main_text
+from spreadledger.llm.main_text import Block, content_side, extract, main_text, ties
 from spreadledger.llm.web_archive import read_records, write_archives
 
 PAGES = "page_id long, url string, html string"
@@ -58,6 +60,38 @@ def test_wrappers_named_like_boilerplate_keep_their_text():
     assert extract(f"<body><aside><main><p>{text}</p></main></aside><div hidden><main><p>Hidden. {text}</p></main></div>") == text
 
 
+def test_odd_markup():
+    text = "This paragraph tells the story of the page in a whole and plain sentence, long enough to be read as text."
+    other = text.replace("This", "That")
+    both = f"{text}\n{other}"
+    for first in (
+        f"<p title=don't>{text}</p><p>{other}</p>",
+        f"<p title=don't>{text}</p><p title=can't>{other}</p>",
+        f'<p title="a > b" data-id=ad>{text}</p><p title="hidden class of style">{other}</p>',
+        f"<p>{text}</p><svg class=x /><p>{other}</p>",
+        f"<p>{text}</p><datalist><option>One<option>Two</datalist><p>{other}</p>",
+        f"<p>{text}</p><!--><p>{other}</p><script>var a = '</p>' </script >",
+        f"<P>{text}</P></section><button>Press<p>{other}</p>".replace("<button>Press", "<button>"),
+        f"<p>{text}</p><p>{other}</p><a href='x",
+    ):
+        assert extract(f"<body><main>{first}") == both
+    assert extract(f"<main><p>{text} 1 < 2 &lt;b&gt; a<3</p></main>") == f"{text} 1 < 2 <b> a<3"
+
+
+def test_huge_pages_take_time_in_proportion():
+    text = "This sentence of the page is long enough to be read as a part of its text, and it ends here. "
+    pages = [
+        "<main>" + f"<p>{text}<p><a href=x>One link</a><div>ok</div>" * 60_000,
+        "<main>" + f"<p>{text}</p>" + "<a " * 1_000_000,
+        "<main>" + f"<p>{text}</p>" + "<div>" * 300_000 + "</section>" * 300_000,
+        "<main>" + f"<p>{text}</p>" + "<button><svg>" * 300_000,
+    ]
+    for page in pages:
+        started = time.process_time()
+        assert extract(page).startswith(text.strip())
+        assert time.process_time() - started < 30
+
+
 def test_cuts_are_minimal():
     scores = [2.0, -0.5, 1.0, -3.0, 0.5, -0.2]
     edges = [(0, 1, 0.6), (1, 2, 0.6), (2, 3, 0.3), (3, 4, 0.3), (4, 5, 0.9), (0, 5, 0.1)]
@@ -66,5 +100,13 @@ def test_cuts_are_minimal():
         cut = sum(c for a, b, c in edges if side[a] != side[b])
         return cut + sum(abs(x) for x, kept in zip(scores, side, strict=True) if (x > 0) != kept)
 
-    best = min(map(cost, itertools.product([True, False], repeat=len(scores))))
-    assert abs(cost(content_side(scores, edges)) - best) < 1e-6
+    rng = random.Random(3)
+    for _ in range(150):
+        best = min(map(cost, itertools.product([True, False], repeat=len(scores))))
+        assert abs(cost(content_side(scores, edges)) - best) < 1e-6
+        # Blocks of a made-up page, whose elements nest.
+        opened, blocks = [0], []
+        for n in range(1, 10):
+            opened = opened[: rng.randint(1, len(opened))] + [n] * rng.randint(0, 1)
+            blocks.append(Block("", opened[-1], rng.uniform(-1.5, 1.5)))
+        scores, edges = [b.score for b in blocks], ties(blocks)
