@@ -28,14 +28,31 @@ NAMES = {
     "EPL-2.0": ["eclipse public license version 2.0", "eclipse public license 2.0", "eclipse public license v. 2.0", "eclipse public license v2.0", "epl 2.0", "epl-2.0"],
     "Unlicense": ["unlicense"],
     "CC0-1.0": ["cc0", "cc0 1.0", "cc0-1.0", "creative commons zero"],
-    "CC-BY-4.0": ["cc by 4.0", "cc-by-4.0", "creative commons attribution 4.0 international license"],
-    "CC-BY-SA-4.0": ["cc by-sa 4.0", "cc-by-sa-4.0", "creative commons attribution-sharealike 4.0 international license"],
-    "CC-BY-ND-4.0": ["cc by-nd 4.0", "cc-by-nd-4.0", "creative commons attribution-noderivatives 4.0 international license"],
-    "CC-BY-NC-4.0": ["cc by-nc 4.0", "cc-by-nc-4.0", "creative commons attribution-noncommercial 4.0 international license"],
-    "CC-BY-NC-SA-4.0": ["cc by-nc-sa 4.0", "cc-by-nc-sa-4.0", "creative commons attribution-noncommercial-sharealike 4.0 international license"],
-    "CC-BY-NC-ND-4.0": ["cc by-nc-nd 4.0", "cc-by-nc-nd-4.0", "creative commons attribution-noncommercial-noderivatives 4.0 international license"],
+    "BSD-4-Clause": ["bsd 4-clause license", "4-clause bsd license", "bsd-4-clause", "original bsd license"],
+    "MIT-0": ["mit-0", "mit-0 license", "mit no attribution", "mit no attribution license"],
+    "BSL-1.0": ["boost software license version 1.0", "boost software license 1.0", "boost software license", "bsl-1.0"],
+    "Zlib": ["zlib license", "zlib"],
+    "OFL-1.1": ["sil open font license version 1.1", "sil open font license 1.1", "sil open font license", "ofl 1.1", "ofl-1.1"],
 }
 
+#: The Creative Commons licences: what their names add to "attribution", from version 4.0 on and before.
+CREATIVE_COMMONS = {
+    "by": ("", ""),
+    "by-sa": ("-sharealike", "-sharealike"),
+    "by-nd": ("-noderivatives", "-noderivs"),
+    "by-nc": ("-noncommercial", "-noncommercial"),
+    "by-nc-sa": ("-noncommercial-sharealike", "-noncommercial-sharealike"),
+    "by-nc-nd": ("-noncommercial-noderivatives", "-noncommercial-noderivs"),
+}
+#: Their versions, with the word that follows the number.
+CREATIVE_COMMONS_VERSIONS = {"2.0": "generic", "2.5": "generic", "3.0": "unported", "4.0": "international"}
+for _short, _kinds in CREATIVE_COMMONS.items():
+    for _version, _scope in CREATIVE_COMMONS_VERSIONS.items():
+        _full = f"creative commons attribution{_kinds[_version < '4']} {_version}"
+        NAMES[f"CC-{_short.upper()}-{_version}"] = [f"cc {_short} {_version}", f"cc-{_short}-{_version}"] + [
+            f"{_full}{x}" for x in ("", " license", f" {_scope}", f" {_scope} license")
+        ]
+
 #: The GNU licences: short name, full name, version, and the date under the title of the full text.
 GNU = [
     ("gpl", "gnu general public license", "2.0", "june 1991"),
@@ -55,24 +72,27 @@ for _short, _full, _version, _ in GNU:
     ]
 
 #: Names that mean other things too; only punctuation, a line's end or these words may follow them.
-SHORT_NAMES = {"mit", "isc"}
+SHORT_NAMES = {"mit", "isc", "zlib"}
 AFTER_SHORT_NAME = r"(?=\n|$| (?:and|or|see|copyright|for|with)\b)"
 
 #: What a notice says before the licence's name.
 NOTICE = (
     r"(?:(?<!\bnot\s)(?<!\bnever\s)(?<!\bnot\sbe\s)(?:licensed|licenced|released|distributed|published|available|provided)\sunder"
-    r"(?:\sthe)?(?:\sterms\sof)?(?:\sthe|\sa)?(?:\seither)?(?:\sof)?(?:\sthe)?|spdx-license-identifier)\s"
+    r"(?:\sthe)?(?:\sterms\sof)?(?:\sthe|\sa)?(?:\seither)?(?:\sof)?(?:\sthe)?"
+    r"|(?<!\bnever\s)uses\s(?:the|an|a)(?=(?:\s\S+){1,9}?\slicen[sc]e(?!\S))|spdx-license-identifier)\s"
 )
 
 #: Sentences of licence texts, normalised as in ``normalised``.
 SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
+    "mit-0-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so",
     "mit-keep-notice": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "mit-as-is": "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
-    "bsd-endorsement": "neither the name of the holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-advertising": "all advertising materials mentioning features or use of this software must display the following acknowledgement",
+    "bsd-endorsement": "used to endorse or promote products derived from this software without specific prior written permission",
     "bsd-as-is": "contributors as is and any express or implied warranties including but not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed",
     "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
     "apache-header": "licensed under the apache license version 2.0 the license you may not use this file except in compliance with the license",
@@ -91,12 +111,12 @@ SENTENCES = {
     "mpl-contributor": "means each individual or legal entity that creates contributes to the creation of or owns covered software",
     "epl-title": "eclipse public license v 2.0 the accompanying program is provided under the terms of this eclipse public license",
     "cc0-title": "cc0 1.0 universal",
-    "cc-by-title": "creative commons attribution 4.0 international public license",
-    "cc-by-sa-title": "creative commons attribution-sharealike 4.0 international public license",
-    "cc-by-nd-title": "creative commons attribution-noderivatives 4.0 international public license",
-    "cc-by-nc-title": "creative commons attribution-noncommercial 4.0 international public license",
-    "cc-by-nc-sa-title": "creative commons attribution-noncommercial-sharealike 4.0 international public license",
-    "cc-by-nc-nd-title": "creative commons attribution-noncommercial-noderivatives 4.0 international public license",
+    "boost-title": "boost software license version 1.0 august 17th 2003",
+    "boost-grant": "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license the software to use reproduce display distribute execute and transmit the software",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the following restrictions",
+    "ofl-title": "sil open font license version 1.1 26 february 2007",
+    "gnu-sample": "attach the following notices to the program",
+    "gnu-library-sample": "attach the following notices to the library",
 }
 
 #: Licences by the known sentences that must follow one another, besides the one-sentence notices.
@@ -104,6 +124,12 @@ RULES = [
     ("MIT", ["mit-grant", "mit-keep-notice", "mit-as-is"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-as-is"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement", "bsd-as-is"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorsement", "bsd-as-is"]),
+    ("MIT-0", ["mit-0-grant", "mit-as-is"]),
+    ("BSL-1.0", ["boost-title"]),
+    ("BSL-1.0", ["boost-grant"]),
+    ("Zlib", ["zlib-grant"]),
+    ("OFL-1.1", ["ofl-title"]),
     ("ISC", ["isc-grant"]),
     ("Apache-2.0", ["apache-notice", "apache-compliance"]),
     ("Apache-2.0", ["apache-header"]),
@@ -120,8 +146,12 @@ RULES = [
     ("MPL-2.0", ["mpl-contributor"]),
     ("EPL-2.0", ["epl-title"]),
     ("CC0-1.0", ["cc0-title"]),
-    *((f"CC-{x.upper()}-4.0", [f"cc-{x}-title"]) for x in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")),
 ]
+for _short, _kinds in CREATIVE_COMMONS.items():
+    for _version, _scope in CREATIVE_COMMONS_VERSIONS.items():
+        _kind, _id = f"attribution{_kinds[_version < '4']} {_version}", f"cc-{_short}-{_version}-title"
+        SENTENCES[_id] = f"creative commons {_kind} {_scope} public license" if _version >= "4" else f"creative commons legal code {_kind}"
+        RULES.append((f"CC-{_short.upper()}-{_version}", [_id]))
 for _short, _full, _version, _date in GNU:
     _number, _published = _version.removesuffix(".0"), "as published by the free software foundation"
     _id, _licence = f"{_short}-{_number}", f"{_short.upper()}-{_version}"
@@ -132,13 +162,12 @@ for _short, _full, _version, _date in GNU:
         f"{_id}-later": f"{_full} {_published} either version {_number} of the license or at your option any later version",
     }
     RULES += [(_licence, [f"{_id}-{x}"]) for x in ("title", "only", "only-version")] + [(f"{_licence}-or-later", [f"{_id}-later"])]
-#: Sample headers and mentions of other licences in the full texts, which say nothing about the document.
-ASIDES = (
-    r"attach\sthe\sfollowing\snotices\sto\sthe\s(?:program|library)\s[^\x00]{1,900}?any\slater\sversion"
-    r"|with\sa\swork\slicensed\sunder\sversion\s3\sof\sthe\sgnu\s(?:affero\s)?general\spublic\slicense"
-)
+#: Mentions of other licences in the full texts, which say nothing about the document.
+ASIDES = r"with\sa\swork\slicensed\sunder\sversion\s3\sof\sthe\sgnu\s(?:affero\s)?general\spublic\slicense"
+#: The full GNU texts end with a sample header for programs; as the next known sentence, it doesn't count.
+SAMPLE_HEADER = r" gnu-(?:library-)?sample [al]?gpl-[0-9.]+-later(?= )"
 #: Every known sentence has one of these words; a text without them isn't searched.
-MARKS = r"(?i)licen[sc]e|permission|redistribut|copyright|warrant|unencumbered|\bunder\b|covered software|cc0"
+MARKS = r"(?i)licen[sc]e|permission|redistribut|copyright|warrant|unencumbered|\bunder\b|covered software|cc0|creative commons|following notices|advertising materials"
 
 KNOWN = {sentence: name for name, sentence in SENTENCES.items()} | {
     f"licensed under {name}": f"notice:{licence}" for licence, names in NAMES.items() for name in names
@@ -160,7 +189,7 @@ NAME = _any_of(name for names in NAMES.values() for name in names)
 SENTENCE = "|".join(
     [
         ASIDES,
-        _any_of(SENTENCES.values()).replace(r"\sthe\sholder\s", r"\s[^\x00]{1,200}?\s"),
+        _any_of(SENTENCES.values()),
         rf"(?<!\S){NOTICE}{NAME}(?:\s(?:and|or)(?:\sthe)?\s{NAME})*",
     ]
 )
@@ -184,7 +213,7 @@ def licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
 
 
 def _licences_of(sentence_ids: Column) -> Column:
-    sequence = F.concat(F.lit(" "), F.array_join(sentence_ids, " "), F.lit(" "))
+    sequence = F.regexp_replace(F.concat(F.lit(" "), F.array_join(sentence_ids, " "), F.lit(" ")), SAMPLE_HEADER, "")
     names = [F.when(sequence.contains(f" {ids} "), F.lit(licence)) for ids, licence in ORDERED_RULES]
     found = F.array_sort(F.array_distinct(F.array_compact(F.array(*names))))
     return F.when(F.size(sentence_ids) > 0, found).otherwise(F.array().cast("array<string>"))
@@ -202,7 +231,6 @@ def _sentence_ids(text: Column) -> Column:
 
     def identified(sentence: Column) -> Column:
         plain = F.translate(sentence, "\n", " ")
-        plain = F.regexp_replace(plain, "^neither the name of .+ nor the names", "neither the name of the holder nor the names")
         names = F.transform(F.regexp_extract_all(plain, F.lit(NAME), F.lit(0)), lambda x: F.element_at(ids, F.concat(F.lit("licensed under "), x)))
         none = F.array().cast("array<string>")
         known = F.when(plain.isin(list(SENTENCES.values())), F.array(F.element_at(ids, plain))).otherwise(names)

@@ -74,6 +74,29 @@ DISCLAIMED. IN NO EVENT"""
    to endorse or promote products derived from this software without specific
    prior written permission.
 """
+    advertising = """
+3. All advertising materials mentioning features or use of this software must
+   display the following acknowledgement:
+   This product includes software developed by Acme, Inc.
+"""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+software and associated documentation files (the "Software"), to deal in the Software without restriction,
+including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is furnished to do so{}
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+    conditions = """, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of
+the Software.
+"""
+    boost = """Permission is hereby granted, free of charge, to any person or organization
+obtaining a copy of the software and accompanying documentation covered by
+this license (the "Software") to use, reproduce, display, distribute,
+execute, and transmit the Software, and to prepare derivative works"""
+    zlib = """Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:"""
     gpl = """ * This program is free software: you can redistribute it and/or modify
  * it under the terms of the GNU General Public License as published by
  * the Free Software Foundation, either version 3 of the License, or
@@ -81,6 +104,25 @@ DISCLAIMED. IN NO EVENT"""
     cases = {
         bsd.format(""): ["BSD-2-Clause"],
         bsd.format(endorsement): ["BSD-3-Clause"],
+        bsd.format(endorsement.replace("Acme, Inc.", "Acme and Others, " * 300)): ["BSD-3-Clause"],
+        bsd.format(advertising + endorsement.replace("3.", "4.")): ["BSD-4-Clause"],
+        mit.format(conditions): ["MIT"],
+        mit.format("."): ["MIT-0"],
+        boost: ["BSL-1.0"],
+        "Boost Software License - Version 1.0 - August 17th, 2003": ["BSL-1.0"],
+        "// Distributed under the Boost Software License, Version 1.0.\n// (See accompanying file)": ["BSL-1.0"],
+        zlib: ["Zlib"],
+        "This Font Software is licensed under the SIL Open Font License, Version 1.1.": ["OFL-1.1"],
+        "SIL OPEN FONT LICENSE Version 1.1 - 26 February 2007": ["OFL-1.1"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.": ["CC-BY-NC-ND-3.0"],
+        "Licensed under CC BY-SA 2.5.": ["CC-BY-SA-2.5"],
+        "Creative Commons Legal Code\n\nAttribution-ShareAlike 3.0 Unported": ["CC-BY-SA-3.0"],
+        "Creative Commons Attribution-NoDerivatives 4.0 International Public License": ["CC-BY-ND-4.0"],
+        "This project uses the MIT license.": ["MIT"],
+        "It uses the Apache License, Version 2.0.": ["Apache-2.0"],
+        "She uses the MIT library. It never uses the MIT license.": [],
+        f"attach the following notices to the program. {'It is safest to do so. ' * 100}\n{gpl}": [],
+        f"attach the following notices to the program.\n{gpl}\nReleased under the MIT License.\n{gpl}": ["GPL-3.0-or-later", "MIT"],
         "Some prose.\nLicensed under CC BY-NC 4.0.\nMore.": ["CC-BY-NC-4.0"],
         "Released under the MIT License. This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0", "MIT"],
         "// SPDX-License-Identifier: MIT": ["MIT"],
