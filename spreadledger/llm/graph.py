@@ -13,17 +13,19 @@ def components(edges: DataFrame) -> DataFrame:
 
     The component is its smallest node. Each round links all neighbours of a node to the smallest
     of them, first those above the node, then those below; the graph turns into stars after a
-    number of rounds that grows with the logarithm of its size. Nodes with many neighbours are
-    pre-aggregated, and their edges are joined, not gathered. NULL ends and loops are left out.
+    number of rounds that grows with the logarithm of its size. NULL ends and loops are left out.
+
+    The smallest neighbours are written before they are joined to the edges. Spark then knows their size:
+    it sends a small table to all tasks, and can split the edges of a node that has very many.
     """
     stars = saved(edges.select("a", "b").filter("a <> b").distinct(), "components")
     seen = None
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        least = saved(both.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), "components")
         above = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        below = above.filter("a <> b").distinct()
-        least = below.groupBy("a").agg(F.min("b").alias("least"))
+        below = saved(above.filter("a <> b").distinct(), "components")
+        least = saved(below.groupBy("a").agg(F.min("b").alias("least")), "components")
         linked = below.join(least, "a")
         stars = saved(
             linked.select("a", F.col("least").alias("b"))
