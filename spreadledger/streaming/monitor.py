@@ -28,6 +28,7 @@ data on the driver.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spreadledger.operators import market
 from spreadledger.sinks.alerts import Sender, deliver
-from spreadledger.sinks.archive import IDS_PER_FILE, archive_layout, streamed_archive_rows
+from spreadledger.sinks.archive import IDS_PER_FILE, archive_layout, archive_rows, streamed_archive_rows
 from spreadledger.sinks.csv_text import KEEP_TEXT
 
 ARCHIVE_EVERY = "10 minutes"
@@ -114,13 +115,23 @@ def start_spread_stream(assessed: DataFrame, out: str, checkpoint: str, trigger:
     return trigger.apply(writer).start()
 
 
-def start_spread_archive(assessed: DataFrame, archive: str, checkpoint: str,
-                         trigger: Trigger = Trigger(every=ARCHIVE_EVERY), grain: str = "hour",
-                         by_book: bool = True, ids_per_file: int = IDS_PER_FILE) -> StreamingQuery:
-    """Accepted spreads appended to the CSV archive, with a header in every file."""
-    layout = archive_layout(grain, by_book)
-    spreads = _accepted(assessed).select(*market.SPREAD_COLUMNS)
-    rows = streamed_archive_rows(spreads, "response_id", grain, by_book, ids_per_file)
+def start_archive(
+    spreads: DataFrame, id_column: str, archive: str, checkpoint: str, trigger: Trigger,
+    grain: str = "hour", by_book: bool = True, ids_per_file: int = IDS_PER_FILE,
+) -> StreamingQuery:
+    """Append a stream of spread records to the CSV archive, with a header in every file.
+
+    A draining query first counts the new rows of each folder, with progress of its own, so that only
+    busy folders get several files. One that keeps running archives what lands without counting it.
+    """
+    layout, sizes = archive_layout(grain, by_book), None
+    if trigger.available_now:
+        folder = f"{checkpoint}_sizes/run={uuid.uuid4().hex}"
+        keys = archive_rows(spreads, grain, by_book).select(*layout)
+        wait_all([start_batch_counts(keys, folder, f"{checkpoint}_sizes/progress", layout, trigger)])
+        counted = spreads.sparkSession.read.schema(", ".join([*(f"{c} string" for c in layout), "rows long"]))
+        sizes = counted.parquet(folder).groupBy(*layout).agg(F.sum("rows").alias("rows"))
+    rows = streamed_archive_rows(spreads, id_column, grain, by_book, ids_per_file, sizes)
     writer = (
         rows.writeStream.format("csv")
         .options(header=True, **KEEP_TEXT)
@@ -131,6 +142,14 @@ def start_spread_archive(assessed: DataFrame, archive: str, checkpoint: str,
     return trigger.apply(writer).start()
 
 
+def start_spread_archive(assessed: DataFrame, archive: str, checkpoint: str,
+                         trigger: Trigger = Trigger(every=ARCHIVE_EVERY), grain: str = "hour",
+                         by_book: bool = True, ids_per_file: int = IDS_PER_FILE) -> StreamingQuery:
+    """Accepted spreads appended to the CSV archive."""
+    spreads = _accepted(assessed).select(*market.SPREAD_COLUMNS)
+    return start_archive(spreads, "response_id", archive, checkpoint, trigger, grain, by_book, ids_per_file)
+
+
 class _AlertBatch:
     """Sends one micro-batch of alerts from the executors and appends it to the log under its batch id.
 
