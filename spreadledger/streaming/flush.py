@@ -15,10 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadledger.functions.clock import has_quote_time_shape
-from spreadledger.sinks.archive import archive_layout, streamed_archive_rows
-from spreadledger.sinks.csv_text import KEEP_TEXT
 from spreadledger.sources import submissions
-from spreadledger.streaming.monitor import DRAIN, Trigger, share_once, start_batch_counts, wait_all
+from spreadledger.streaming.monitor import DRAIN, Trigger, share_once, start_archive, start_batch_counts, wait_all
 
 
 def flush_pending(
@@ -36,16 +34,10 @@ def flush_pending(
         *records, F.coalesce(has_quote_time_shape(F.col("orderbook_timestamp")), F.lit(False)).alias("usable")
     )
     _, valid = share_once(pending, f"{checkpoint_root}/valid", "usable", trigger)
-    to_archive = streamed_archive_rows(valid.where("usable").select(*records), "submission_id")
+    usable = valid.where("usable").select(*records)
     unusable = valid.where("not usable").select(*records)
 
-    archive_writer = (
-        to_archive.writeStream.format("csv")
-        .options(header=True, **KEEP_TEXT)
-        .option("path", archive)
-        .option("checkpointLocation", f"{checkpoint_root}/archive")
-        .partitionBy(*archive_layout())
-    )
+    archiving = start_archive(usable, "submission_id", archive, f"{checkpoint_root}/archive", trigger)
     apart_writer = (
         unusable.writeStream.format("parquet")
         .option("path", set_apart)
@@ -53,5 +45,5 @@ def flush_pending(
     )
     counts = f"{checkpoint_root}/counts/run={uuid.uuid4().hex}"
     counting = start_batch_counts(valid.select("submission_id"), counts, f"{checkpoint_root}/count", trigger=trigger)
-    wait_all([trigger.apply(writer).start() for writer in (archive_writer, apart_writer)] + [counting])
+    wait_all([archiving, trigger.apply(apart_writer).start(), counting])
     return spark.read.schema("rows long").parquet(counts).agg(F.sum("rows")).first()[0] or 0
