@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from spreadledger.sinks import layout
 from spreadledger import schemas
 from spreadledger.operators import audits, model
 from spreadledger.plans import warehouse_refresh
@@ -152,3 +153,16 @@ def test_ad_hoc_sql_takes_named_parameters(spark):
     )
     expected = snaps["deposits"].where(F.col("currency") == "mxn").count()
     assert result.columns == ["n"] and result.first().n == expected
+
+
+def test_rows_are_shuffled_once_for_a_partitioned_write(spark):
+    rows = spark.range(100).selectExpr("id", "id % 3 AS day")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clustered = layout.cluster_for_write(rows, ["day"], rows_per_file=10)
+        plan = clustered._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.id for r in clustered.collect()) == list(range(100))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan
