@@ -158,7 +158,8 @@ def with_dense_ids(
         .select(*coarse_key, F.lit(True).alias("_hot"))
     )
     split = F.coalesce(F.col("_hot"), F.lit(False))
-    fine = keyed.join(hot, coarse_key, "left").select(
+    # At most one hot bucket per ``hot_rows`` rows: broadcast, so that the rows are not shuffled for it.
+    fine = keyed.join(F.broadcast(hot), coarse_key, "left").select(
         *keyed.columns,
         F.when(split, F.coalesce(time, ntz(FAR_SECOND))).otherwise(ntz(FAR_SECOND)).alias("_time"),
         F.when(split, F.coalesce(F.shiftright(F.col(source_id), block_bits), F.lit(LAST_BLOCK)))

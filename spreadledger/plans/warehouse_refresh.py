@@ -6,7 +6,7 @@ Steps:
    text longer than its declared length, and every subtype table holding only its own rows. Any
    violation raises ``ModelValidationError`` and publishes nothing.
 2. Build the seven model tables. Transactions and events take dense surrogate ids from their
-   shared sequences; the id assignment is checkpointed once and both facts of a sequence are cut
+   shared sequences; the id assignment is stored once and both facts of a sequence are cut
    from it.
 3. Write every table into a new run folder (facts partitioned by ``event_date``) together with the
    orphan-user audit, then publish the run with a single commit record. A failed run leaves the
@@ -56,11 +56,18 @@ def validation_failures(snapshots: dict[str, DataFrame]) -> list[str]:
     return failures
 
 
+def _stored(numbered: DataFrame) -> DataFrame:
+    """The rows written once as compressed columns and read back, so that each fact reads only its own."""
+    path = workspace.new_run_dir(numbered.sparkSession, "surrogate_ids")
+    numbered.write.parquet(path)
+    return numbered.sparkSession.read.schema(numbered.schema).parquet(path)
+
+
 def build_model(snapshots: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The seven model tables, facts with surrogate ids and ``event_date``."""
     deposits, withdrawals, events = snapshots["deposits"], snapshots["withdrawals"], snapshots["user_events"]
-    transactions = model.transaction_surrogate_ids(deposits, withdrawals).checkpoint()
-    numbered_events = model.event_surrogate_ids(events).checkpoint()
+    transactions = _stored(model.transaction_surrogate_ids(deposits, withdrawals))
+    numbered_events = _stored(model.event_surrogate_ids(events))
     with_date = F.to_date("event_timestamp").alias("event_date")
     tx_columns = ["id", "event_timestamp", "user_id", "amount", "currency_code", "tx_status_code", "type"]
     return {
@@ -83,7 +90,6 @@ def refresh_model(spark: SparkSession, snapshots: dict[str, DataFrame], model_ro
     failures = validation_failures(snapshots)
     if failures:
         raise ModelValidationError("; ".join(failures))
-    workspace.shared_root(spark)  # the id assignment is checkpointed there
     run_id = uuid.uuid4().hex
     run = model_store.run_path(model_root, run_id)
     built = build_model(snapshots)

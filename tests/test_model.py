@@ -7,11 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from spreadledger.sinks import layout
 from spreadledger import schemas
 from spreadledger.operators import audits, model
 from spreadledger.plans import warehouse_refresh
-from spreadledger.sinks import model_store
+from spreadledger.sinks import layout, model_store
 from tests.conftest import data_dir
 
 T = dt.datetime
@@ -166,3 +165,16 @@ def test_rows_are_shuffled_once_for_a_partitioned_write(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "SortMergeJoin" not in plan
+
+
+def test_numbering_does_not_shuffle_rows_for_the_list_of_busy_seconds(spark):
+    rows = spark.range(5).selectExpr("id", "0 AS part", "TIMESTAMP_NTZ '2021-05-14 10:00:00' + make_dt_interval(0, 0, 0, id) AS t")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = model.with_dense_ids(rows, ["part"], "t", "id", [], id_column="rank")
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.id, r["rank"]) for r in numbered.collect()) == [(i, i + 1) for i in range(5)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan
