@@ -298,6 +298,22 @@ def test_incremental_compaction_reads_only_new_files(spark, tables_root, scratch
     assert compaction.compact_new(spark, f"{scratch}/archive", f"{scratch}/compacted").collect() == []
 
 
+def test_compaction_looks_up_small_files_in_few_tasks(spark, scratch, monkeypatch):
+    quote = "1L response_id, '2024-07-15T08:23:30Z' orderbook_timestamp, 'btc_mxn' book, 1D bid, 2D ask, 50D spread"
+    archive.write_archive(spark.sql(f"SELECT {quote}"), f"{scratch}/archive")
+    before, during, waiting = spark.conf.get(compaction.LISTING_TASKS), [], compaction.wait_all
+
+    def watched(queries):
+        during.append(int(spark.conf.get(compaction.LISTING_TASKS)))
+        waiting(queries)
+
+    monkeypatch.setattr(compaction, "wait_all", watched)
+    gains = compaction.compact_new(spark, f"{scratch}/archive", f"{scratch}/compacted").collect()
+    assert [(r.book, r.rows_before, r.rows_after) for r in gains] == [("btc_mxn", 0, 1)]
+    assert len(during) == 2 and max(during) <= 4 * spark.sparkContext.defaultParallelism < int(before)
+    assert spark.conf.get(compaction.LISTING_TASKS) == before
+
+
 def test_archive_restart_adds_no_rows(spark, tables_root, scratch):
     sf = f"{tables_root}/sf0.001"
 
