@@ -62,10 +62,25 @@ class Trigger:
 DRAIN = Trigger(available_now=True)
 
 
+#: Landing numbers whose responses are priced by one task.
+IDS_PER_TASK = 10_000
+
+
+def dealt_out(responses: DataFrame, ids_per_task: int = IDS_PER_TASK) -> DataFrame:
+    """The responses in blocks of landing numbers, spread over all tasks.
+
+    A landed file is read by as few tasks as it has row groups, and one row group can hold millions of
+    short responses. A small batch stays within a few blocks, so it does not end up in many small files.
+    """
+    n = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    number = F.col("response_id")
+    return responses.repartition(n, number - number % F.lit(ids_per_task))
+
+
 def assessed_quotes(responses: DataFrame, books=None) -> DataFrame:
     """Every response (of the configured books, when given) with its spread or reject reason."""
     rows = responses if books is None else market.for_books(responses, books)
-    return market.assess_ticker_responses(rows)
+    return market.assess_ticker_responses(dealt_out(rows))
 
 
 def _accepted(assessed: DataFrame) -> DataFrame:

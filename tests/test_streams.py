@@ -232,6 +232,27 @@ def test_monitor_parses_each_response_once(spark, tables_root, scratch):
     assert sum("ticker_responses" in source for source in sources) == 1
 
 
+def test_one_landed_file_is_priced_by_several_tasks(spark, scratch):
+    landed = f"{scratch}/landing/ticker_responses.parquet"
+    payload = {"book": "btc_mxn", "created_at": "2024-07-01T08:00:00+00:00", "bid": "90", "ask": "100"}  # made up
+    body = json.dumps({"success": True, "payload": payload})
+
+    def files_after(ids: range) -> set[str]:
+        rows = spark.range(ids.start, ids.stop, ids.step, 1).select(
+            F.col("id").alias("response_id"), F.lit("btc_mxn").alias("requested_book"),
+            F.lit("2024-07-01").cast("timestamp").alias("received_at"), F.lit(body).alias("body"),
+        )
+        rows.write.mode("append").parquet(landed)
+        monitor.price_once(tables.stream_ticker_responses(spark, f"{scratch}/landing"), scratch)
+        return set(monitor.read_priced(spark, scratch).inputFiles())
+
+    many = files_after(range(0, 40 * monitor.IDS_PER_TASK, monitor.IDS_PER_TASK // 10))
+    assert len(many) > 1
+    few = files_after(range(50 * monitor.IDS_PER_TASK, 50 * monitor.IDS_PER_TASK + 100))
+    assert len(few - many) == 1
+    assert monitor.read_priced(spark, scratch).count() == 500
+
+
 def test_monitor_runs_on_without_draining(spark, scratch):
     """All queries start before anything has landed, and pass on what lands later."""
     os.makedirs(f"{scratch}/landing/ticker_responses.parquet")
