warehouse_daily_refresh: read stored rows once per fact and count while writing

Symptom: The daily refresh read far more rows than its tables hold: each fact scanned the numbered rows of both tables of its sequence, every written table was scanned again for its row count, and the login report of two days read all days.
Evidence: On ten times sf0.1 (2.0 million snapshot rows) the run read 25,521,810 rows, with 62 exchanges and 90 aggregates in its plans.
Fix: The numbered rows are stored in one folder per table, so a fact reads only its own; row counts are observed during the write; login counts in a range read only the day folders of that range.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1619 -> 1128 s, shuffle 7.78 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 3.68 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4973 -> 3906 s, shuffle 46.39 -> 30.89 GB, spill 0.00 -> 0.00 GB, read 31.69 -> 21.44 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 503 -> 504 MB; with hot keys, at 1 GB of input CPU 1555 -> 1199 s, shuffle 7.24 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.29 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 503 -> 537 MB.

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadledger.functions.days import between_midnights, on_day, up_to_day_end
+from spreadledger.functions.days import as_date, between_midnights, on_day, up_to_day_end
 from spreadledger.operators.model import no_nulls_in
 
 DEFAULT_DAY = "2020-08-20"
@@ -78,12 +78,14 @@ def last_login(logins: DataFrame) -> DataFrame:
 def login_counts_in_range(
     logins: DataFrame, start: str | dt.date = DEFAULT_RANGE[0], end: str | dt.date = DEFAULT_RANGE[1]
 ) -> DataFrame:
-    """Logins per user between two midnights, both included."""
-    return (
-        logins.where(between_midnights(start, end))
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("login_count"))
-    )
+    """Logins per user between two midnights, both included.
+
+    Of a model table partitioned by ``event_date``, only the folders of these days are read.
+    """
+    rows = logins.where(between_midnights(start, end))
+    if "event_date" in logins.columns:
+        rows = rows.where(F.col("event_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
+    return rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("login_count"))
 
 
 def _distinct_codes_on_day(df: DataFrame, day, name: str) -> DataFrame:

@@ -56,18 +56,18 @@ def validation_failures(snapshots: dict[str, DataFrame]) -> list[str]:
     return failures
 
 
-def _stored(numbered: DataFrame) -> DataFrame:
-    """The rows written once as compressed columns and read back, so that each fact reads only its own."""
+def _stored(numbered: DataFrame, table: str) -> DataFrame:
+    """The rows written once and read back, in a folder for each ``table``: a fact reads only its own rows."""
     path = workspace.new_run_dir(numbered.sparkSession, "surrogate_ids")
-    numbered.write.parquet(path)
+    numbered.write.partitionBy(table).parquet(path)
     return numbered.sparkSession.read.schema(numbered.schema).parquet(path)
 
 
 def build_model(snapshots: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The seven model tables, facts with surrogate ids and ``event_date``."""
     deposits, withdrawals, events = snapshots["deposits"], snapshots["withdrawals"], snapshots["user_events"]
-    transactions = _stored(model.transaction_surrogate_ids(deposits, withdrawals))
-    numbered_events = _stored(model.event_surrogate_ids(events))
+    transactions = _stored(model.transaction_surrogate_ids(deposits, withdrawals), "type")
+    numbered_events = _stored(model.event_surrogate_ids(events), "event_table")
     with_date = F.to_date("event_timestamp").alias("event_date")
     tx_columns = ["id", "event_timestamp", "user_id", "amount", "currency_code", "tx_status_code", "type"]
     return {
@@ -92,13 +92,12 @@ def refresh_model(spark: SparkSession, snapshots: dict[str, DataFrame], model_ro
         raise ModelValidationError("; ".join(failures))
     run_id = uuid.uuid4().hex
     run = model_store.run_path(model_root, run_id)
-    built = build_model(snapshots)
-    for name, df in built.items():
+    counts = {}
+    for name, df in build_model(snapshots).items():
         write = model_store.write_fact if "event_date" in df.columns else model_store.write_dimension
-        write(df, f"{run}/{name}")
-    # Counts and audit are taken from what was written, not from the inputs again.
-    written = {name: model_store.read_model_table(spark, model_root, name, run_id) for name in built}
-    counts = {name: df.count() for name, df in written.items()}
+        counts[name] = write(df, f"{run}/{name}")
+    # The audit is taken from what was written, not from the inputs again. Every table must open before it is published.
+    written = {name: model_store.read_model_table(spark, model_root, name, run_id) for name in counts}
     facts = {t: written[t] for t in ("deposit", "withdrawal", "event")}
     audits.orphan_key_audit(written["user"], facts).write.parquet(f"{run}/_audit_orphans")
     model_store.publish(spark, model_root, run_id)

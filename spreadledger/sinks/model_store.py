@@ -8,7 +8,8 @@ snapshot disappear with the old run instead of lingering as with a dynamic parti
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from spreadledger.sinks.layout import DEFAULT_ROWS_PER_FILE, cluster_for_write
 from spreadledger.sinks.publish import current_run, publish, run_path
@@ -16,17 +17,25 @@ from spreadledger.sinks.publish import current_run, publish, run_path
 __all__ = ["current_run", "publish", "read_model_table", "run_path", "write_dimension", "write_fact"]
 
 
-def write_fact(df: DataFrame, path: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> None:
+def write_fact(df: DataFrame, path: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> int:
     """Write a fact partitioned by ``event_date``, each day in files of about ``rows_per_file`` rows.
 
-    Campaign days become several files written by several tasks, quiet days one file each.
+    Campaign days become several files written by several tasks, quiet days one file each. Returns
+    the rows written.
     """
-    clustered = cluster_for_write(df, ["event_date"], rows_per_file)
-    clustered.write.mode("errorifexists").partitionBy("event_date").parquet(path)
+    return _write_counted(cluster_for_write(df, ["event_date"], rows_per_file), path, "event_date")
 
 
-def write_dimension(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").parquet(path)
+def write_dimension(df: DataFrame, path: str) -> int:
+    return _write_counted(df, path)
+
+
+def _write_counted(df: DataFrame, path: str, *folders: str) -> int:
+    """The rows are counted while they are written, so the table need not be read again for it."""
+    seen = Observation()
+    counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("errorifexists").partitionBy(*folders).parquet(path)
+    return int(seen.get.get("rows", 0))
 
 
 def read_model_table(spark: SparkSession, model_root: str, table: str, run_id: str | None = None) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from spreadledger import schemas
 from spreadledger.operators import audits, model
+from spreadledger.operators.reports import login_counts_in_range
 from spreadledger.plans import warehouse_refresh
 from spreadledger.sinks import layout, model_store
 from tests.conftest import data_dir
@@ -121,6 +123,50 @@ def test_refresh_publishes_and_a_failed_run_keeps_the_previous_model(spark, scra
     assert "PartitionFilters: [isnotnull(event_date" in capsys.readouterr().out
 
 
+def test_each_fact_reads_only_its_own_numbered_rows(spark, capsys):
+    built = warehouse_refresh.build_model(warehouse_refresh.staging_snapshots(spark, f"{data_dir()}/odd"))
+    for name, table in {"deposit": "type", "withdrawal": "type", "event": "event_table", "login_event": "event_table"}.items():
+        capsys.readouterr()
+        built[name].explain()
+        assert f"PartitionFilters: [isnotnull({table}" in capsys.readouterr().out
+
+
+def test_tables_are_counted_while_they_are_written(spark, scratch):
+    deposits = spark.createDataFrame(
+        [(1, T(2020, 8, 20), "a", 1.0, "mxn", "ok"), (1, T(2020, 8, 20), "a", 1.0, "mxn", "ok"), (None, None, None, None, "mxn", "ok")],
+        schemas.DEPOSITS,
+    )
+    assert model_store.write_fact(model.deposit_fact(deposits), f"{scratch}/deposit") == 3
+    assert model_store.write_fact(model.deposit_fact(deposits.limit(0)), f"{scratch}/no_deposit") == 0
+    assert model_store.write_dimension(model.currency_dimension(deposits, deposits.limit(0)), f"{scratch}/currency") == 1
+
+
+def test_a_model_with_a_table_that_cannot_be_read_back_is_not_published(spark, scratch):
+    snaps = warehouse_refresh.staging_snapshots(spark, f"{data_dir()}/sf0.001")
+    snaps["user_events"] = snaps["user_events"].where(F.col("event_name") != "login")
+    built = warehouse_refresh.build_model(snaps)
+    assert built["login_event"].count() == 0 and built["event"].count() == snaps["user_events"].count()
+    # Without rows there are no day folders, and so no columns to read.
+    with pytest.raises(AnalysisException):
+        warehouse_refresh.refresh_model(spark, snaps, f"{scratch}/model")
+    with pytest.raises(AnalysisException):
+        model_store.current_run(spark, f"{scratch}/model")
+
+
+def test_login_counts_read_only_the_days_asked_for(spark, scratch, capsys):
+    logins = spark.createDataFrame(
+        [(1, T(2020, 8, 19, 23, 59, 59), "a", "login"), (2, T(2020, 8, 20), "a", "login"), (3, T(2020, 8, 21), "a", "login"),
+         (4, T(2020, 8, 21, 0, 0, 1), "a", "login"), (5, T(2020, 8, 20, 5), None, "login"), (6, None, "a", "login")],
+        schemas.USER_EVENTS,
+    )
+    model_store.write_fact(model.login_fact(logins), f"{scratch}/login_event")
+    counts = login_counts_in_range(spark.read.parquet(f"{scratch}/login_event"), "2020-08-20", "2020-08-21")
+    capsys.readouterr()
+    counts.explain()
+    assert "PartitionFilters: [isnotnull(event_date" in capsys.readouterr().out
+    assert {(r.user_id, r.login_count) for r in counts.collect()} == {("a", 2), (None, 1)}
+
+
 def test_hot_buckets_are_split_and_ids_stay_the_same(spark):
     deposits = spark.read.parquet(f"{data_dir()}/odd/deposits.parquet").withColumn("_table", F.lit(0))
     columns = ["user_id", "amount", "currency", "tx_status"]
