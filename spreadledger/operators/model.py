event_surrogate_ids: bucket rows by day and number them where they are ranked

Symptom: Numbering events and logins shuffled far more than it read: the rows went through three full shuffles, and lists of buckets nearly as long as the rows through four more.
Evidence: On 1.3 million events (ten times sf0.1) 385 MB were written to shuffles and 586 MB read. There was one bucket per second, so a quiet feed had about one bucket per row.
Fix: A bucket is a day; only days of more than 100,000 rows are split by second, and such seconds by exact time and id block. Ids are given in the task that ranks the rows; only rows repeated more than a million times are still dealt out afterwards.
Effect: at 1 GB of input CPU 665 -> 373 s, shuffle 4.03 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 470 -> 302 MB; at 6 GB of input CPU 2622 -> 1875 s, shuffle 23.55 -> 13.08 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.95 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 674 -> 366 s, shuffle 3.79 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -116,7 +116,7 @@ def with_dense_ids(
     rest: list[str],
     id_column: str = "id",
     block_bits: int = 20,
-    hot_rows: int = 1_000_000,
+    hot_rows: int = 100_000,
     chunk_rows: int = 1_000_000,
 ) -> DataFrame:
     """Number rows densely from 1 in the order (leading, ts, source_id, *rest), NULLs last.
@@ -125,72 +125,85 @@ def with_dense_ids(
 
     - Exact copies are collapsed first (a partial-then-final count), so a row repeated many times
       is ranked once and later expanded into a consecutive range of ids.
-    - Rows fall into buckets that follow the order: one per (leading, second of ``ts``), and for
-      rows without a time one per block of 2**block_bits source ids. A bucket holding more than
-      ``hot_rows`` rows is split further by exact time and source id block.
+    - Rows fall into buckets that follow the order: one per (leading, day of ``ts``), and for rows
+      without a time one per block of 2**block_bits source ids. A bucket holding more than
+      ``hot_rows`` rows is split by second, and a second that still does by exact time and source
+      id block. So there are few buckets, and the lists of them are small beside the rows.
     - Bucket sizes come from aggregates; a running sum over days (a few thousand rows) and, per
       day, over its buckets gives each bucket's offset, and a running sum of copies inside the
       bucket gives each row's first id.
-    - Ranked rows are cut into chunks of up to ``chunk_rows`` copies, which are spread over tasks
-      and expanded there.
+    - Ids are given where the rows are ranked. Only rows with more than ``chunk_rows`` copies are
+      cut into chunks of that size, which are spread over tasks and expanded there.
 
     Copies are interchangeable, so the output is the same on every run and under any partitioning.
     """
     order = [F.col(c).asc_nulls_last() for c in [*leading, ts, source_id, *rest]]
     columns = df.columns
     time = F.col(ts)
+    id_block = F.coalesce(F.shiftright(F.col(source_id), block_bits), F.lit(LAST_BLOCK))
     copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    keyed = copies.select(
+    placed = copies.select(
         "*",
         F.coalesce(F.to_date(time), F.lit(FAR_DATE)).alias("_day"),
-        # From the clock fields: truncating a time without a zone would go through the session's.
-        F.coalesce(F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time), F.lit(FAR_CLOCK)).alias("_second"),
-        F.when(time.isNull(), F.coalesce(F.shiftright(F.col(source_id), block_bits), F.lit(LAST_BLOCK)))
-        .otherwise(F.lit(0).cast("long"))
-        .alias("_block"),
+        # The far date can also be a row's own.
+        time.isNull().alias("_untimed"),
+        F.when(time.isNull(), id_block).otherwise(F.lit(0).cast("long")).alias("_block"),
     )
     day_key = [*leading, "_day"]
-    coarse_key = [*day_key, "_second", "_block"]
-    hot = (
-        keyed.groupBy(*coarse_key)
-        .agg(F.sum("_copies").alias("_rows"))
-        .where(F.col("_rows") > F.lit(hot_rows))
-        .select(*coarse_key, F.lit(True).alias("_hot"))
-    )
-    split = F.coalesce(F.col("_hot"), F.lit(False))
-    # At most one hot bucket per ``hot_rows`` rows: broadcast, so that the rows are not shuffled for it.
-    fine = keyed.join(F.broadcast(hot), coarse_key, "left").select(
-        *keyed.columns,
-        F.when(split, F.coalesce(time, ntz(FAR_SECOND))).otherwise(ntz(FAR_SECOND)).alias("_time"),
-        F.when(split, F.coalesce(F.shiftright(F.col(source_id), block_bits), F.lit(LAST_BLOCK)))
-        .otherwise(F.lit(0).cast("long"))
-        .alias("_id_block"),
-    )
-    fine_key = ["_second", "_block", "_time", "_id_block"]
-    bucket_key = [*day_key, *fine_key]
-    sizes = fine.groupBy(*bucket_key).agg(F.sum("_copies").alias("_rows"))
+    bucket_key = [*day_key, "_untimed", "_block"]
+    # From the clock fields: truncating a time without a zone would go through the session's.
+    second = F.coalesce(F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time), F.lit(FAR_CLOCK))
+    splits = [
+        {"_second": (second, F.lit(FAR_CLOCK))},
+        {"_time": (F.coalesce(time, ntz(FAR_SECOND)), ntz(FAR_SECOND)), "_id_block": (id_block, F.lit(0).cast("long"))},
+    ]
+    sizes = placed.groupBy(*bucket_key).agg(F.sum("_copies").alias("_rows"))
+    for split in splits:
+        whole = {name: unsplit for name, (_, unsplit) in split.items()}
+        # At most one hot bucket per ``hot_rows`` rows: broadcast, so that the rows are not shuffled for it.
+        hot = F.broadcast(sizes.where(F.col("_rows") > hot_rows).select(*bucket_key, F.lit(True).alias("_hot")))
+        parts = placed.join(hot, bucket_key).withColumns({name: value for name, (value, _) in split.items()})
+        placed = placed.join(hot, bucket_key, "left").withColumns(
+            {name: F.when(F.col("_hot"), value).otherwise(unsplit) for name, (value, unsplit) in split.items()}
+        ).drop("_hot")
+        bucket_key = [*bucket_key, *split]
+        sizes = sizes.where(F.col("_rows") <= hot_rows).withColumns(whole).unionByName(
+            parts.groupBy(*bucket_key).agg(F.sum("_copies").alias("_rows"))
+        )
     day_sizes = sizes.groupBy(*day_key).agg(F.sum("_rows").alias("_day_rows"))
     every_day = Window.orderBy(*day_key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     day_offsets = day_sizes.select(*day_key, (F.sum("_day_rows").over(every_day) - F.col("_day_rows")).alias("_day_offset"))
-    within_day = Window.partitionBy(*day_key).orderBy(*fine_key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within_day = Window.partitionBy(*day_key).orderBy(*bucket_key[len(day_key):]).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     offsets = sizes.select(*bucket_key, (F.sum("_rows").over(within_day) - F.col("_rows")).alias("_offset")).join(
         day_offsets, day_key
     )
     in_bucket = Window.partitionBy(*bucket_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = fine.join(offsets, bucket_key).select(
-        *columns,
-        "_copies",
-        (F.col("_day_offset") + F.col("_offset") + F.sum("_copies").over(in_bucket) - F.col("_copies") + F.lit(1)).alias(
-            "_first"
-        ),
-    )
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        earlier = rows.withColumn("_earlier", F.sum("_copies").over(in_bucket) - F.col("_copies"))
+        first = F.col("_day_offset") + F.col("_offset") + F.col("_earlier") + F.lit(1)
+        return earlier.join(offsets, bucket_key).select(*columns, "_copies", first.alias("_first"))
+
+    def numbered(rows: DataFrame, start: Column, end: Column) -> DataFrame:
+        return rows.select(*columns, F.explode(F.sequence(start, end)).alias(id_column))
+
+    after = F.col("_first") + F.col("_copies")
+    usual = ranked(placed).where(F.col("_copies") <= chunk_rows)
+    # Only the few buckets that are larger than a chunk can hold such a row; the others are not ranked again.
+    large = F.broadcast(sizes.where(F.col("_rows") > chunk_rows).select(*bucket_key))
     chunks = F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / F.lit(chunk_rows)).cast("long"))
-    spread = ranked.select(*columns, "_copies", "_first", F.explode(chunks).alias("_chunk")).repartition(
-        int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_first", "_chunk"
+    spread = (
+        ranked(placed.join(large, bucket_key, "left_semi"))
+        .where(F.col("_copies") > chunk_rows)
+        .select("*", F.explode(chunks).alias("_chunk"))
+        .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_first", "_chunk")
     )
     start = F.col("_first") + F.col("_chunk") * F.lit(chunk_rows)
-    end = F.least(start + F.lit(chunk_rows), F.col("_first") + F.col("_copies")) - 1
-    return spread.select(*columns, F.explode(F.sequence(start, end)).alias(id_column))
+    return numbered(usual, F.col("_first"), after - 1).unionByName(
+        numbered(spread, start, F.least(start + F.lit(chunk_rows), after) - 1)
+    )
 
 
 def transaction_surrogate_ids(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:

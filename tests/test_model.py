@@ -25,6 +25,25 @@ def _python_order(rows, columns):
     return sorted(rows, key=key)
 
 
+def _shuffled_rows(df):
+    """Rows written by each shuffle of the plan that ``df`` was collected with."""
+    plans, found = [df._jdf.queryExecution().executedPlan()], {}
+    while plans:
+        plan = plans.pop()
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        elif kind == "ReusedExchangeExec":
+            plans.append(plan.child())
+        elif kind == "ShuffleExchangeExec":
+            found[plan.id()] = plan.metrics().apply("shuffleRecordsWritten").value()
+        children = plan.children()
+        plans += [children.apply(i) for i in range(children.size())]
+    return list(found.values())
+
+
 def test_transaction_ids_are_a_dense_global_rank(spark):
     deposits = spark.read.parquet(f"{data_dir()}/odd/deposits.parquet")
     withdrawals = spark.read.parquet(f"{data_dir()}/odd/withdrawals.parquet")
@@ -177,6 +196,28 @@ def test_hot_buckets_are_split_and_ids_stay_the_same(spark):
     assert usual.exceptAll(split).count() == 0 and usual.count() == deposits.count()
 
 
+def test_crowded_days_seconds_and_rows_without_a_time_keep_the_order(spark):
+    at = [None, T(2020, 8, 20), T(2020, 8, 20, 0, 0, 0, 5), T(2020, 8, 20, 0, 0, 1), T(2020, 8, 21, 23, 59, 59, 999999), T(9999, 12, 31)]
+    rows = [(part, t, i, user) for part in (0, 1) for t in at for i in (None, -7, 1, 2, 9) for user in (None, "a", "b", "b")]
+    df = spark.createDataFrame(rows, "part int, t timestamp_ntz, id long, user string")
+    in_order = _python_order([dict(zip(df.columns, row)) for row in rows], df.columns)
+    expected = [(n, *row.values()) for n, row in enumerate(in_order, 1)]
+    for hot_rows, chunk_rows in ((100_000, 100_000), (30, 1), (6, 2), (1, 1)):
+        numbered = model.with_dense_ids(
+            df, ["part"], "t", "id", ["user"], id_column="rank", block_bits=2, hot_rows=hot_rows, chunk_rows=chunk_rows
+        )
+        found = [(r["rank"], r.part, r.t, r.id, r.user) for r in numbered.collect()]
+        assert sorted(found, key=lambda row: row[0]) == expected
+
+
+def test_numbering_shuffles_the_rows_twice(spark):
+    """Once to collapse copies, once to rank them; the lists of buckets are small when days are quiet."""
+    rows = spark.range(2000).selectExpr("2 * id AS id", "0 AS part", "TIMESTAMP_NTZ '2021-05-14 10:00:00' + make_dt_interval(0, 0, 0, id) AS t")
+    numbered = model.with_dense_ids(rows, ["part"], "t", "id", [], id_column="rank")
+    assert len(numbered.collect()) == 2000
+    assert sum(n for n in _shuffled_rows(numbered) if n >= 1000) == 4000
+
+
 def test_many_copies_expand_into_consecutive_ids(spark):
     row = (1, T(2020, 8, 20, 10, 0, 0), "a", 1.0, "mxn", "ok")
     other = (2, T(2020, 8, 20, 10, 0, 0), "b", 2.0, "mxn", "ok")
